@@ -41,6 +41,7 @@ BUSINESS_SCHEMA = """
     business_name string, address string, url string, gmap_id string, state string,
     description string, longitude double, latitude double, category string, avg_rating double,
     num_of_reviews bigint, price string, hours array<array<string>>"""
+SKIPPED_SCHEMA = "file_name string, line_no bigint, reason string, line_text string"
 
 # Of two delivered lines, the later one is the greater in these columns.
 DELIVERY_ORDER = ["landed_at", "file_name", "line_no"]

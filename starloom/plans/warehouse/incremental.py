@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from starloom.operators.joins import lookup
 from starloom.operators.keys import new_keyed_rows
 from starloom.operators.ranking import latest_per_key
 from starloom.operators.sizing import use_all_cores
-from starloom.plans.ingest.decode import DELIVERY_ORDER, Delivery, decode_businesses
+from starloom.plans.ingest.decode import DELIVERY_ORDER, SKIPPED_SCHEMA, Delivery, decode_businesses
 from starloom.plans.warehouse import star
 from starloom.plans.warehouse.records import typed_businesses, typed_reviews
 from starloom.session import run_together
+from starloom.sources import landing
 from starloom.sources.batch_tables import BATCH_NO, BatchTable
 from starloom.sources.scratch import materialize, new_folder
 from starloom.sources.tables import read_table, read_tables
@@ -49,6 +51,7 @@ class GrowingStar:
         fact_schema = f"{star.STAR_SCHEMAS['fact_review']}, gmap_id string"
         self.facts = table("fact_review", fact_schema)
         self.waiting = table("waiting_facts", fact_schema)
+        self.skipped_lines = table("skipped_lines", SKIPPED_SCHEMA)
 
     def tables(self) -> star.StarSchema:
         """The star schema as it stands."""
@@ -56,24 +59,48 @@ class GrowingStar:
         dimensions = (self.users.read(), self.dates.read(), self.businesses.read())
         return star.StarSchema(*dimensions, facts.drop("gmap_id"))
 
-    def load_new_files(self, lines: DataFrame) -> None:
-        """Run once per day on which files landed that are not loaded yet, oldest day first."""
-        files = lines.where(is_delivery()).groupBy("file_name")
+    def load_new_lines(self, lines: DataFrame) -> None:
+        """Load the files of a table of raw lines that are not loaded yet."""
+
+        def read(files: DataFrame) -> DataFrame:
+            return use_all_cores(lookup(lines, files, ["file_name"], "left_semi"))
+
+        self._load_new_files(lines, read)
+
+    def load_new_files(self, landing_dir: str) -> None:
+        """Load the files of a landing folder that are not loaded yet, opening no other."""
+
+        def read(files: DataFrame) -> DataFrame:
+            names = [row.file_name for row in files.toLocalIterator()]
+            return landing.read_deliveries(self.spark, landing_dir, names)
+
+        self._load_new_files(landing.list_files(self.spark, landing_dir), read)
+
+    def _load_new_files(self, arrivals: DataFrame, read: Callable[[DataFrame], DataFrame]) -> None:
+        """Run once per day on which new files landed, oldest day first."""
+        files = arrivals.where(is_delivery()).groupBy("file_name")
         dated = files.agg(F.max("landed_at").cast("date").alias("load_date"))
         pending = materialize(dated.join(self.loaded_files.read(), "file_name", "left_anti"))
         days = pending.select(F.unix_date("load_date")).distinct().collect()
         for (day,) in sorted(days):
             todays = pending.where(F.unix_date("load_date") == day)
-            todays_lines = lookup(lines, todays.select("file_name"), ["file_name"], "left_semi")
-            delivery = Delivery.decode(use_all_cores(todays_lines))
-            self.append(delivery.reviews(), delivery.businesses(), todays)
+            delivery = Delivery.decode(read(todays.select("file_name")))
+            self.append(delivery.reviews(), delivery.businesses(), todays, delivery.skipped_lines())
 
     def append(
-        self, reviews: DataFrame, businesses: DataFrame, files: DataFrame | None = None
+        self,
+        reviews: DataFrame,
+        businesses: DataFrame,
+        files: DataFrame | None = None,
+        skipped_lines: DataFrame | None = None,
     ) -> None:
         """One run: add the dimension rows not yet stored, then all ``reviews`` as facts."""
         batch_no = self._next_batch_no(_LOAD)
 
+        def add_skipped_lines() -> None:
+            if skipped_lines is not None:
+                self.skipped_lines.write(skipped_lines, batch_no)
+
         def add_users() -> None:
             new = new_keyed_rows(star.user_members(reviews), self.users.read(), "user_sk")
             self.users.write(new, batch_no)
@@ -88,7 +115,7 @@ class GrowingStar:
             facts = self.facts.write(star.review_facts(reviews, dimension, "gmap_id"), batch_no)
             self.waiting.write(facts.where(_IS_WAITING), batch_no)
 
-        run_together(self.spark, add_businesses_and_facts, add_users, add_dates)
+        run_together(self.spark, add_businesses_and_facts, add_users, add_dates, add_skipped_lines)
         self._commit(batch_no, files)
 
     def repair(self, lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.file_names import is_delivery
-from starloom.plans.ingest.decode import BUSINESS_SCHEMA, REVIEW_SCHEMA, Delivery
+from starloom.plans.ingest.decode import BUSINESS_SCHEMA, REVIEW_SCHEMA, SKIPPED_SCHEMA, Delivery
 from starloom.session import run_together
 from starloom.sources import folders, landing
 from starloom.sources.batch_tables import BatchTable
@@ -22,13 +22,13 @@ class IngestedTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, schema: str) -> BatchTable:
-            return BatchTable(spark, f"{folder}/{name}", f"file_name string, {schema}")
+            return BatchTable(spark, f"{folder}/{name}", schema)
 
         self.spark = spark
         self.folder = folder
-        self.reviews = table("reviews", REVIEW_SCHEMA)
-        self.businesses = table("businesses", BUSINESS_SCHEMA)
-        self.quarantine = table("quarantine", "line_no bigint, reason string, line_text string")
+        self.reviews = table("reviews", f"file_name string, {REVIEW_SCHEMA}")
+        self.businesses = table("businesses", f"file_name string, {BUSINESS_SCHEMA}")
+        self.quarantine = table("quarantine", SKIPPED_SCHEMA)
 
     def watch(self, landing_dir: str, max_files: int = 10_000, interval: str | None = None) -> None:
         """Decode each file that has not been decoded yet, ``max_files`` of them per batch."""

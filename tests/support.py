@@ -1,9 +1,11 @@
 """Building small input tables, and comparing results."""
 
 import gzip
+import itertools
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -99,3 +101,22 @@ def session_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def failing(owner, name, times=1, after=0, late=False):
+    """Make a function raise OSError ``times`` times, once it has worked ``after`` times.
+
+    With ``late`` it does its work before raising, like a job that dies ahead of its commit.
+    """
+    original, calls = getattr(owner, name), itertools.count()
+
+    def unreliable(*args, **kwargs):
+        if not after <= next(calls) < after + times:
+            return original(*args, **kwargs)
+        if late:
+            original(*args, **kwargs)
+        raise OSError("stopped by the test")
+
+    with mock.patch.object(owner, name, unreliable):
+        yield
