@@ -187,7 +187,7 @@ def star_schema_incremental_load(
 ) -> DataFrame:
     """Grow the star schema day by day from new files only, and show what each day added."""
     warehouse = GrowingStar(spark, output_dir or new_folder(spark, "growing-star"))
-    warehouse.load_new_files(read_table(spark, tables_dir, "raw_lines"))
+    warehouse.load_new_lines(read_table(spark, tables_dir, "raw_lines"))
     return warehouse.load_history()
 
 
