@@ -24,7 +24,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
             module = importlib.import_module(info.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 parameters = list(inspect.signature(function).parameters)
-                if parameters[:2] == ["spark", "tables_dir"] and not name.startswith("_"):
+                is_public = function.__module__ == info.name and not name.startswith("_")
+                if is_public and parameters[:2] == ["spark", "tables_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))
 

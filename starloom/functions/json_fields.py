@@ -1,16 +1,25 @@
 """Strict JSON parsing, and typed views of the loosely typed values in a parsed line.
 
-A line is parsed once into a VARIANT, which keeps each value's JSON type. That is what lets the
+A loosely typed value is parsed into a VARIANT, which keeps its JSON type. That is what lets the
 number 0 and the string "0", or 3 and 3.0, be told apart without leaving the JVM.
+
+Spark's parsers stop after the first value and ignore what trails it. A line is therefore *sealed*:
+it is parsed as an element of a list, followed by its own hash. The hash can end up as the next
+element only if the line is exactly one value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 _DECIMAL_NUMBER = r"r'\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z'"
 _STRING_LIST = "('ARRAY<STRING>', 'ARRAY<VOID>')"
 _STRING_LISTS = "('ARRAY<ARRAY<STRING>>', 'ARRAY<ARRAY<VOID>>', 'ARRAY<VOID>')"
@@ -23,25 +32,41 @@ def let_last_repeated_field_win(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_sealed(line: str) -> Column:
-    """Parse ``[<line>, <hash of line>]``, to be opened by :func:`unseal`.
+def parse_sealed_value(line: str) -> Column:
+    """Parse a line of any shape, to be opened by :func:`unseal_value`."""
+    return F.expr(f"try_parse_json(concat('[', {line}, ',', {_seal(line)}, ']'))")
+
+
+def unseal_value(sealed: Column, line: str) -> Column:
+    """The line's value as a VARIANT, or null unless the line is exactly one strict JSON value."""
+    is_intact = F.try_variant_get(sealed, "$[1]", "string") == F.expr(_seal(line))
+    return F.when(is_intact, F.variant_get(sealed, "$[0]", "variant"))
+
+
+def parse_sealed_object(line: str, field_types: Mapping[str, str]) -> Column:
+    """Parse only the given fields, to be opened by :func:`unseal_object`.
 
-    Spark's parser stops after the first value and ignores what trails it. The hash can end up as
-    the second element only if the line is exactly one value.
+    Each type is variant or string, which both take any value. In a string field, a value of another
+    type becomes compact JSON text.
     """
-    return F.expr(f"try_parse_json(concat('[', {line}, ',', string(xxhash64({line})), ']'))")
+    fields = "".join(f"`{name}`: {kind}, " for name, kind in field_types.items())
+    seal = f"""'{{"_seal":"', {_seal(line)}, '"}}'"""
+    # The list sits in an object, as Spark reports parse errors only for objects. The first seal
+    # catches a line that closes the list and opens another of the same name.
+    text = F.expr(f"""concat('{{"sealed":[', {seal}, ',', {line}, ',', {seal}, ']}}')""")
+    return F.from_json(text, f"sealed array<struct<{fields}_seal: string>>, broken string", _STRICT)
 
 
-def unseal(sealed: str, line: str) -> Column:
-    """The line's value as a VARIANT, or null unless the line is exactly one strict JSON value."""
+def unseal_object(parsed: str, line: str) -> Column:
+    """The fields as a struct, or null unless the line is exactly one strict JSON object."""
     return F.expr(f"""
-        CASE WHEN try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({line})
-             THEN variant_get({sealed}, '$[0]') END""")
+        CASE WHEN {parsed}.broken IS NULL AND get({parsed}.sealed, 0)._seal = {_seal(line)}
+                  AND get({parsed}.sealed, 2)._seal = get({parsed}.sealed, 0)._seal
+             THEN get({parsed}.sealed, 1) END""")
 
 
-def pick_fields(value: str, names: Sequence[str]) -> Column:
-    """The named fields as a struct of VARIANTs, or null unless the value is an object."""
-    return F.expr(f"try_cast({value} AS struct<{', '.join(f'`{n}`: variant' for n in names)}>)")
+def _seal(line: str) -> str:
+    return f"string(xxhash64({line}))"
 
 
 def json_type(value: str, name: str, line: str) -> Column:
@@ -57,7 +82,7 @@ def json_type(value: str, name: str, line: str) -> Column:
 
 
 class JsonField:
-    """One field of a line whose fields :func:`pick_fields` has put in the column ``fields``.
+    """One VARIANT field of a line, in the struct column ``fields`` from :func:`unseal_object`.
 
     The ``as_`` methods give null for a value they cannot use. The ``is_`` methods say whether the
     value is of an accepted type; they are true for a JSON null and null for an absent field.
@@ -71,12 +96,6 @@ class JsonField:
         self._text = f"try_cast({self._value} AS string)"
         self._list = f"try_cast({self._value} AS array<string>)"
 
-    def as_text(self) -> Column:
-        """A string as it is, and any other value as compact JSON."""
-        return F.expr(f"""
-            CASE WHEN {self._type} IN ('STRING', 'VOID', 'BIGINT', 'BOOLEAN') THEN {self._text}
-                 WHEN {self._value} IS NOT NULL THEN {self._as_written("string")} END""")
-
     def as_number(self) -> Column:
         """A number, true or a decimal string. Numeric zero means "not given", but "0" is zero."""
         return F.expr(f"""
@@ -89,11 +108,12 @@ class JsonField:
 
     def as_labels(self) -> Column:
         """A list's non-null elements joined by ", ", or a string whole; null if that is empty."""
+        # A mixed list is read from the line again: a VARIANT sorts keys and shortens 3.0 to 3.
+        as_written = f"from_json({self._line}, '`{self._name}` array<string>').`{self._name}`"
         joined = F.expr(f"""
             CASE WHEN {self._type} IN {_STRING_LIST} THEN array_join({self._list}, ', ')
                  WHEN {self._type} = 'STRING' THEN {self._text}
-                 WHEN {self._type} LIKE 'ARRAY%'
-                 THEN array_join({self._as_written("array<string>")}, ', ') END""")
+                 WHEN {self._type} LIKE 'ARRAY%' THEN array_join({as_written}, ', ') END""")
         return F.nullif(joined, F.lit(""))
 
     def as_string_lists(self) -> Column:
@@ -127,7 +147,3 @@ class JsonField:
 
     def is_string_lists(self) -> Column:
         return F.expr(f"{self._type} IN {_STRING_LISTS} OR {self._type} = 'VOID'")
-
-    def _as_written(self, data_type: str) -> str:
-        """Read the field from the line again: a VARIANT sorts keys and shortens 3.0 to 3."""
-        return f"from_json({self._line}, '`{self._name}` {data_type}').`{self._name}`"

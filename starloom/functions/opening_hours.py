@@ -28,5 +28,6 @@ def _length(time_range: Column) -> Column:
 
 
 def _minute_of_day(hour: Column, minute: Column, half: Column) -> Column:
-    hours = hour.try_cast("int") % 12 + F.when(half == "PM", 12).otherwise(0)
-    return hours * 60 + F.coalesce(minute.try_cast("int"), F.lit(0))
+    """Both numbers are digits or empty. An empty hour means that the range did not match."""
+    hours = F.when(hour != "", hour).cast("int") % 12 + F.when(half == "PM", 12).otherwise(0)
+    return hours * 60 + F.concat(F.lit("0"), minute).cast("int")

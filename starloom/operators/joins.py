@@ -21,16 +21,30 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     hot_rows: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys`` without sending a hot key's rows to one task.
 
     A table within the broadcast limit is joined as it is, and ``rows`` are not shuffled at all.
     Beyond the limit, the hot keys are salted. ``how`` is inner, left, left_semi or left_anti.
+
+    If ``rows`` are costly to compute, ``like`` names a cheaper frame with the same hot keys.
     """
-    hot = [] if fits_broadcast(table) else hot_keys(rows, keys, hot_rows)
+    hot = [] if fits_broadcast(table) else hot_keys(rows if like is None else like, keys, hot_rows)
     return salted_join(rows, table, keys, how, hot)
 
 
+def lookup_all(rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Left-join several tables by :func:`lookup`, each on the column that its argument names.
+
+    All hot keys are found in ``rows`` themselves, so no join is run just to plan the next.
+    """
+    joined = rows
+    for key, table in tables.items():
+        joined = lookup(joined, table, [key], like=rows)
+    return joined
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> list[int]:
     """Hashes of the most frequent keys of about ``hot_rows`` rows or more, found in a sample.
 
@@ -44,6 +58,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None)
     return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
+def is_hot(keys: Sequence[Column | str], hot: Sequence[int]) -> Column:
+    """Whether the row's key is among those that :func:`hot_keys` found."""
+    return F.xxhash64(*keys).isin(list(hot))
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -60,7 +79,7 @@ def salted_join(
     if not hot:
         return rows.join(table, list(keys), how)
     typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-    salts = F.when(F.xxhash64(*typed_keys).isin(*hot), task_count(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot(typed_keys, hot), task_count(rows.sparkSession)).otherwise(1)
     spread_by = F.spark_partition_id() if spread_by is None else spread_by
     dealt = rows.withColumn(_SALT, F.pmod(spread_by, salts).cast("int"))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_all
 from starloom.operators.sizing import task_count
 from starloom.sources.scratch import materialize
 
@@ -51,8 +51,9 @@ def shared_group_counts(
     not_left = F.slice("giants", max(min_shared, 1), F.size("giants"))
     meeting_only = giants.select("item", F.inline(not_left), F.lit(0).alias("weight"))
     pairs = materialize(_count_tiled(ordinary.unionByName(meeting_only), group))
-    for side in "ab":
-        pairs = lookup(pairs, giants.toDF(f"item_{side}", f"giants_{side}"), [f"item_{side}"])
+    pairs = lookup_all(
+        pairs, item_a=giants.toDF("item_a", "giants_a"), item_b=giants.toDF("item_b", "giants_b")
+    )
     shared = "shared + coalesce(array_size(array_intersect(giants_a, giants_b)), 0) AS shared"
     return pairs.selectExpr("item_a", "item_b", shared).where(enough)
 
@@ -81,7 +82,8 @@ def _tiles(links: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def _inside_tiles(tiles: DataFrame) -> DataFrame:
     firsts = tiles.selectExpr("explode(items) AS item_a", "items", "weight")
-    return firsts.selectExpr("item_a", "explode(items) AS item_b", "weight").where("item_a < item_b")
+    pairs = firsts.selectExpr("item_a", "explode(items) AS item_b", "weight")
+    return pairs.where("item_a < item_b")
 
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ class SiteIndex:
     """The sites of ``places``, which have an id, a latitude and a longitude.
 
     Only places with equal ``keys`` can be neighbours. ``sites`` has one row per position, named by
-    its smallest place id as ``site``, with the number of its places as ``weight`` and its ``patch``.
+    its smallest place id as ``site``, with its number of places as ``weight`` and its ``patch``.
     """
 
     def __init__(self, places: DataFrame, place_id: str, radius: float, keys: Sequence[str] = ()):
@@ -72,7 +72,8 @@ class SiteIndex:
         """
         outer, inner = (self._chord + _SLACK_METRES) ** 2, (self._chord - _SLACK_METRES) ** 2
         probes = self._bundles(self.sites, "own").withColumn("cell", F.explode(_cells_around()))
-        others = self._bundles(targets, "other").withColumn("cell", F.expr(_cell("other", (0,) * 3)))
+        own_cell = F.expr(_cell("other", (0, 0, 0)))
+        others = self._bundles(targets, "other").withColumn("cell", own_cell)
         meetings = lookup(probes, others, [*self._keys, "cell"], "inner", _HOT_CELL_TILES)
 
         # No site is nearest unless it is as near as the next one in the probe's own tile.

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
 from starloom.operators.running import OrderedSlices
 
 
@@ -15,14 +14,14 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: s
     """Per group, the values found at given places of its sorted non-null values.
 
     Each rank is a SQL expression counting from 1, in which ``n`` is the group's number of values:
-    ``median="(n + 1) DIV 2"``. Groups with a null key or without values give no row.
+    ``median="(n + 1) DIV 2"``. Groups without values give no row.
     """
     present = rows.select(*keys, value).where(F.col(value).isNotNull())
     histogram = present.groupBy(*keys, value).count()
-    sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("n"))
-    reached = OrderedSlices(present, keys, [value]).running_sums(histogram, reached=F.col("count"))
+    slices = OrderedSlices(present, keys, [value])
+    counted = slices.running_sum_and_total(histogram, F.col("count"), "reached", "n")
     picks = [
         F.expr(f"min({value}) FILTER (WHERE reached >= {rank})").alias(name)
         for name, rank in ranks.items()
     ]
-    return lookup(reached, sizes, keys, "inner").groupBy(*keys).agg(*picks)
+    return counted.groupBy(*keys).agg(*picks)

@@ -25,14 +25,15 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, task_bytes: int = _WORTHWHILE_TASK_BYTES) -> DataFrame:
     """Spread an input too small to give every core a split, ahead of costly per-row work.
 
-    Larger inputs are returned as they are and pay for no shuffle.
+    ``task_bytes`` is the least input worth a task. Larger inputs are returned as they are and pay
+    for no shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
+    tasks = min(cores, size // task_bytes)
     if tasks <= 1 or size > cores * _SMALL_INPUT_BYTES_PER_CORE:
         return rows
     return rows.repartition(tasks)

@@ -46,11 +46,13 @@ def cohort_retention(review_records: DataFrame) -> DataFrame:
         .select("user_id", F.trunc(epoch.to_date("review_time"), "month").alias("active"))
         .distinct()
     )
-    elapsed = F.expr("12 * (year(active) - year(cohort_month)) + month(active) - month(cohort_month)")
+    first_month = F.min("active").over(Window.partitionBy("user_id"))
+    years = F.year("active") - F.year("cohort_month")
+    elapsed = 12 * years + F.month("active") - F.month("cohort_month")
     # Everyone is active in their first month, so no month has more people than the cohort.
     cohort_size = F.max("active_reviewers").over(Window.partitionBy("cohort_month"))
     return (
-        active_months.withColumn("cohort_month", F.min("active").over(Window.partitionBy("user_id")))
+        active_months.withColumn("cohort_month", first_month)
         .groupBy("cohort_month", elapsed.alias("months_since"))
         .agg(F.count("*").alias("active_reviewers"))
         .withColumn("cohort_size", cohort_size)

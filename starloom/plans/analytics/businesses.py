@@ -33,7 +33,9 @@ def score_businesses(review_records: DataFrame, business_records: DataFrame) ->
         F.avg(has_response().cast("int")).alias("response_rate"),
         F.avg(has_picture().cast("int")).alias("picture_rate"),
     )
-    middle = values_at_ranks(reviews, ["gmap_id"], "rating", low="(n + 1) DIV 2", high="n DIV 2 + 1")
+    middle = values_at_ranks(
+        reviews, ["gmap_id"], "rating", low="(n + 1) DIV 2", high="n DIV 2 + 1"
+    )
     counts = ["review_count", "reviewer_count", "rated_count"]
     return (
         current_businesses(business_records, "name", "state")
@@ -69,8 +71,9 @@ def best_per_category(
         .withColumn("category", F.explode(F.array_distinct(F.array_compact("category"))))
     )
     order = [F.desc("avg_rating"), F.desc("rated_count"), "gmap_id"]
-    return top_per_group(entrants, ["state", "category"], order, places).selectExpr(
-        "state", "category", "place", "gmap_id", "name AS business_name", "rated_count", "avg_rating"
+    contest = ["state", "category"]
+    return top_per_group(entrants, contest, order, places).selectExpr(
+        *contest, "place", "gmap_id", "name AS business_name", "rated_count", "avg_rating"
     )
 
 
@@ -103,7 +106,8 @@ def monthly_trend(review_records: DataFrame) -> DataFrame:
     )
 
     def mean_over(first_month: int, last_month: int) -> Column:
-        span = Window.partitionBy("gmap_id").orderBy("month_no").rangeBetween(first_month, last_month)
+        by_month = Window.partitionBy("gmap_id").orderBy("month_no")
+        span = by_month.rangeBetween(first_month, last_month)
         return F.sum("stars").over(span) / F.sum("rated_count").over(span)
 
     return months.select(

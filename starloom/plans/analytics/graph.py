@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.bipartite import BipartiteGraph
 from starloom.operators.components import connected_components, edges_through
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_all
 from starloom.operators.overlap import shared_group_counts
 from starloom.operators.ranking import top_per_group
 from starloom.sources.scratch import materialize
@@ -25,10 +25,12 @@ def review_links(review_records: DataFrame) -> DataFrame:
 def similar_businesses(links: DataFrame, places: int = 5, min_shared: int = 2) -> DataFrame:
     """Per business, those whose audience is most like its own by Jaccard similarity."""
     links = materialize(links)
-    audiences = links.groupBy(BUSINESS).count()
-    pairs = materialize(shared_group_counts(links, BUSINESS, [USER], min_shared))
-    for side in "ab":
-        pairs = lookup(pairs, audiences.toDF(f"item_{side}", f"size_{side}"), [f"item_{side}"])
+    audiences = materialize(links.groupBy(BUSINESS).count())
+    pairs = lookup_all(
+        materialize(shared_group_counts(links, BUSINESS, [USER], min_shared)),
+        item_a=audiences.toDF("item_a", "size_a"),
+        item_b=audiences.toDF("item_b", "size_b"),
+    )
     both_ways = pairs.selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (gmap_id, other_gmap_id)",
         "shared AS shared_reviewers",

@@ -94,14 +94,15 @@ def group_duplicates(business_records: DataFrame) -> DataFrame:
         business_records, plain_name("name").alias("name"), "address", "latitude", "longitude"
     )
     # A null address stands for "same position", and a null position for "same address".
-    evidence = F.array(
-        F.when(F.col("address") != "", F.expr("struct(address, NULL AS latitude, NULL AS longitude)")),
-        F.when(has_position(), F.expr("struct(NULL AS address, latitude, longitude)")),
-    )
+    address = F.expr("struct(address, NULL AS latitude, NULL AS longitude)")
+    position = F.expr("struct(NULL AS address, latitude, longitude)")
+    evidence = F.array(F.when(F.col("address") != "", address), F.when(has_position(), position))
     claims = listings.where("name <> ''").select("gmap_id", "name", F.explode(evidence).alias("at"))
     edges = edges_through(claims.where("at IS NOT NULL"), "gmap_id", ["name", "at"]).toDF("a", "b")
     labels = connected_components(edges.where("a <> b")).toDF("gmap_id", "label")
-    groups = labels.groupBy("label").agg(F.min("gmap_id").alias("first"), F.count("*").alias("size"))
+    groups = labels.groupBy("label").agg(
+        F.min("gmap_id").alias("first"), F.count("*").alias("size")
+    )
     return listings.join(lookup(labels, groups, ["label"]), "gmap_id", "left").selectExpr(
         "gmap_id",
         "coalesce(first, gmap_id) AS canonical_gmap_id",

@@ -76,8 +76,10 @@ def heavy_businesses(review_records: DataFrame, min_share: float = 0.0025) -> Da
             F.expr(f"approx_top_k_accumulate(gmap_id, {_TRACKED_ITEMS}) AS sketch"),
         )
     )
-    merged = lanes.selectExpr(
-        "sum(reviews) AS total_reviews", f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"
+    # Spark cannot combine no sketches at all. Grouped by a constant, it is not asked to.
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.sum("reviews").alias("total_reviews"),
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"),
     )
     # Twice as many as can hold that share, which leaves room for the sketch's overestimates.
     candidates = min(math.ceil(2 / min_share), _TRACKED_ITEMS)

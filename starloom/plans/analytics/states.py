@@ -48,7 +48,8 @@ def roll_up_months(review_records: DataFrame) -> DataFrame:
     # How many grains, from the finest on, see this id here for the first time.
     new_in = F.when(F.isnull("id"), 0).when(F.row_number().over(in_order) == 1, len(_GRAINS))
     for depth, name in enumerate(place):
-        new_in = new_in.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), len(place) - depth)
+        has_changed = ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+        new_in = new_in.when(has_changed, len(place) - depth)
     cells = (
         sightings.withColumn("new_in", new_in)
         .groupBy("is_user", "new_in", *place)
@@ -57,7 +58,8 @@ def roll_up_months(review_records: DataFrame) -> DataFrame:
 
     def group_at(level: int, grain: str) -> Column:
         kept = [F.when(F.lit(name in _GRAINS[grain]), F.col(name)).alias(name) for name in place]
-        return F.struct(F.lit(grain).alias("grain"), *kept, (F.col("new_in") > level).alias("is_new"))
+        is_new = F.col("new_in") > level
+        return F.struct(F.lit(grain).alias("grain"), *kept, is_new.alias("is_new"))
 
     groups = F.inline(F.array(*[group_at(*grain) for grain in enumerate(_GRAINS)]))
     return (

@@ -32,7 +32,9 @@ META_FIELDS = [
     "price",
     "hours",
 ]
-ALL_FIELDS = list(dict.fromkeys(REVIEW_FIELDS + META_FIELDS))
+ALL_FIELDS = tuple(dict.fromkeys(REVIEW_FIELDS + META_FIELDS))
+# The fields that are kept as text whatever their JSON type.
+_TEXT_FIELDS = {"user_id", "name", "text", "gmap_id", "description", "address", "url", "price"}
 
 REVIEW_SCHEMA = """
     user_id string, name string, gmap_id string, text string, rating double, review_time bigint,
@@ -45,35 +47,40 @@ SKIPPED_SCHEMA = "file_name string, line_no bigint, reason string, line_text str
 
 # Of two delivered lines, the later one is the greater in these columns.
 DELIVERY_ORDER = ["landed_at", "file_name", "line_no"]
+# Where a line is from: a table of lines has its number, and a scan of files its position.
+_ORIGIN = ("file_name", "line_no", "first_line", "position")
 
 
-def with_json(lines: DataFrame, **views: Column) -> DataFrame:
-    """Add ``views``, which see each ``line_text`` parsed as the VARIANT column ``json``.
+def with_fields(lines: DataFrame, names: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """Add the struct ``fields`` of the named fields, which is null unless the line is an object."""
+    types = {name: "string" if name in _TEXT_FIELDS else "variant" for name in names}
+    parsed = json_fields.parse_sealed_object("line_text", types)
+    return _parse_once(lines, parsed, json_fields.unseal_object("_parsed", "line_text"), "fields")
 
-    They come out of a one-row generator. Filters do not move below a generator, so filtering on a
-    view does not parse the line a second time.
-    """
-    json_fields.let_last_repeated_field_win(lines.sparkSession)
-    sealed = lines.withColumn("_sealed", json_fields.parse_sealed("line_text"))
-    parsed = sealed.withColumn("json", json_fields.unseal("_sealed", "line_text"))
-    row = F.struct(*[view.alias(name) for name, view in views.items()])
-    return parsed.select(*lines.columns, F.inline(F.array(row)))
+
+def with_members(lines: DataFrame) -> DataFrame:
+    """Add the map ``members`` of all fields, which is null unless the line is an object."""
+    value = json_fields.unseal_value(F.col("_parsed"), "line_text")
+    members = value.try_cast("map<string, variant>")
+    return _parse_once(lines, json_fields.parse_sealed_value("line_text"), members, "members")
 
 
-def with_fields(lines: DataFrame, names: Sequence[str] = tuple(ALL_FIELDS)) -> DataFrame:
-    """Add ``is_json``, and the named ``fields``, which are null unless the line is an object."""
-    fields = json_fields.pick_fields("json", names)
-    return with_json(lines, is_json=F.col("json").isNotNull(), fields=fields)
+def _parse_once(lines: DataFrame, parsed: Column, view: Column, name: str) -> DataFrame:
+    """Filters do not move below a generator, so filtering on the view does not parse again."""
+    json_fields.let_last_repeated_field_win(lines.sparkSession)
+    parsing = use_all_cores(lines).withColumn("_parsed", parsed)
+    return parsing.select(*lines.columns, F.explode(F.array(view)).alias(name))
 
 
 def skip_reason() -> Column:
     """Why a line from :func:`with_fields` gives no record, or null if it gives one."""
-    return F.expr("CASE WHEN NOT is_json THEN 'malformed' WHEN fields IS NULL THEN 'not_object' END")
+    value = json_fields.unseal_value(json_fields.parse_sealed_value("line_text"), "line_text")
+    return F.when(F.isnull("fields"), F.when(value.isNull(), "malformed").otherwise("not_object"))
 
 
 def review_columns() -> list[Column]:
     return [
-        *[JsonField(name).as_text().alias(name) for name in ("user_id", "name", "gmap_id", "text")],
+        *_texts("user_id", "name", "gmap_id", "text"),
         JsonField("rating").as_number().alias("rating"),
         JsonField("time").as_integer().alias("review_time"),
         JsonField("resp").as_flag(member="text").alias("has_response"),
@@ -83,28 +90,32 @@ def review_columns() -> list[Column]:
 
 def business_columns() -> list[Column]:
     return [
-        JsonField("name").as_text().alias("business_name"),
-        *[JsonField(name).as_text().alias(name) for name in ("address", "url", "gmap_id")],
+        F.col("fields.name").alias("business_name"),
+        *_texts("address", "url", "gmap_id"),
         state_of_file().alias("state"),
-        JsonField("description").as_text().alias("description"),
+        *_texts("description"),
         *[JsonField(name).as_number().alias(name) for name in ("longitude", "latitude")],
         JsonField("category").as_labels().alias("category"),
         JsonField("avg_rating").as_number().alias("avg_rating"),
         JsonField("num_of_reviews").as_integer().alias("num_of_reviews"),
-        JsonField("price").as_text().alias("price"),
+        *_texts("price"),
         JsonField("hours").as_string_lists().alias("hours"),
     ]
 
 
+def _texts(*names: str) -> list[Column]:
+    return [F.col(f"fields.{name}").alias(name) for name in names]
+
+
 def decode_reviews(lines: DataFrame, *carried: str) -> DataFrame:
     """One typed review per JSON object of the review files, after the ``carried`` line columns."""
-    parsed = with_fields(use_all_cores(lines.where(is_review_file())), REVIEW_FIELDS)
+    parsed = with_fields(lines.where(is_review_file()), REVIEW_FIELDS)
     return parsed.where("fields IS NOT NULL").select(*carried, *review_columns())
 
 
 def decode_businesses(lines: DataFrame, *carried: str) -> DataFrame:
     """One typed business per JSON object of the metadata files, after the ``carried`` columns."""
-    parsed = with_fields(use_all_cores(lines.where(is_meta_file())), META_FIELDS)
+    parsed = with_fields(lines.where(is_meta_file()), META_FIELDS)
     return parsed.where("fields IS NOT NULL").select(*carried, *business_columns())
 
 
@@ -121,7 +132,7 @@ class Delivery:
     def decode(cls, lines: DataFrame, **more: Column) -> Delivery:
         """Decode into the working space; ``more`` columns may use those of :func:`with_fields`."""
         is_record = F.col("fields").isNotNull()
-        origin = [c for c in ("file_name", "line_no", "first_line", "position") if c in lines.columns]
+        origin = [name for name in _ORIGIN if name in lines.columns]
         decoded = with_fields(lines.where(is_delivery())).select(
             *origin,
             F.when(is_record & is_review_file(), F.struct(*review_columns())).alias("review"),

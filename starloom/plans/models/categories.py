@@ -16,16 +16,17 @@ from starloom.sources.tables import read_tables
 
 # A business is held out if its id ends in one of these characters.
 _HELD_OUT_ENDINGS = ("0", "1", "2")
-# A word is taken to occur in this many further businesses of unknown category.
+# A word is taken to occur in this many further businesses, drawn at random.
 _SMOOTHING = 3
 
 
 def business_words(businesses: DataFrame, review_records: DataFrame) -> DataFrame:
     """Per business and word, how many of its texts have the word. Name words are kept apart."""
     reviews = use_all_cores(review_records.select("gmap_id", "text").dropna())
-    texts = reviews.withColumn("in_name", F.lit(False)).unionByName(
-        businesses.selectExpr("gmap_id", "stack(2, name, true, description, false) AS (text, in_name)")
+    own_texts = businesses.selectExpr(
+        "gmap_id", "stack(2, name, true, description, false) AS (text, in_name)"
     )
+    texts = reviews.withColumn("in_name", F.lit(False)).unionByName(own_texts)
     word = F.explode(F.array_distinct(text.words("text"))).alias("word")
     return texts.select("gmap_id", "in_name", word).groupBy("gmap_id", "in_name", "word").count()
 
@@ -47,9 +48,11 @@ def predict_categories(labelled: DataFrame, unlabelled: DataFrame, words: DataFr
         .agg(F.count("*").alias("hits"))
         .groupBy(*term)
         .agg(F.expr("max(struct(hits, main_category)) AS top"), F.sum("hits").alias("uses"))
-        .selectExpr(*term, "top.main_category", f"top.hits / (uses + {_SMOOTHING}) AS share")
+        .selectExpr(*term, "top.main_category", "top.hits", "uses")
     )
-    strength = F.expr(f"share * ln(share * {total or 1} / size)").alias("strength")
+    overall_share = F.col("size") / (total or 1)
+    share = (F.col("hits") + _SMOOTHING * overall_share) / (F.col("uses") + _SMOOTHING)
+    strength = (share * F.log(share / overall_share)).alias("strength")
     model = lookup(favourites, sizes, ["main_category"]).select(*term, "main_category", strength)
     model = materialize(model.where("strength > 0"))
 

@@ -62,7 +62,8 @@ def _expected_orders() -> Column:
         exposure = integral(-growth - _FORGETTING, HISTORY_PERIODS)
         prior = (growth / _GROWTH_PRIOR_SPREAD) ** 2 / 2
         fit = f"-({growth}D * ages + {math.log(exposure)}D * orders + {prior}D)"
-        scenarios.append(f"struct({fit} AS fit, orders * {integral(growth, 1) / exposure}D AS next)")
+        per_order = integral(growth, 1) / exposure
+        scenarios.append(f"struct({fit} AS fit, orders * {per_order}D AS next)")
     # Sorted, the best fit comes first; weights are taken relative to it so that none overflows.
     return F.expr(f"""
         transform(array(sort_array(array({", ".join(scenarios)}), false)), grid ->

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.reviews import MIDDLE_RATING, clamp_rating, is_rated
 from starloom.operators.bipartite import BipartiteGraph
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup_all
 from starloom.plans.models.holdout import split_reviews
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
@@ -49,7 +49,7 @@ class OffsetModel:
         """Add ``predicted_rating``; an id that was not seen in training has no offset."""
         users = materialize(self.users.selectExpr("user_id", "offset AS of_user"))
         businesses = self.businesses.selectExpr("gmap_id", "offset AS of_business")
-        known = lookup(lookup(pairs, users, ["user_id"]), businesses, ["gmap_id"])
+        known = lookup_all(pairs, user_id=users, gmap_id=businesses)
         estimate = F.expr("coalesce(of_user, 0) + coalesce(of_business, 0)") + self.mean
         return known.select(*pairs.columns, clamp_rating(estimate).alias("predicted_rating"))
 

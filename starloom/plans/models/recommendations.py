@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_per_group
 from starloom.operators.running import OrderedSlices
+from starloom.operators.sizing import task_count
 from starloom.plans.models.holdout import split_reviews
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
@@ -68,10 +69,11 @@ def _charts(links: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _each_rank(readers: DataFrame, page: int = 10_000) -> DataFrame:
-    """One row per rank from 1 to ``depth``, by pages so that no list grows with a user's links."""
+    """One row per rank from 1 to ``depth``, by pages that share out a busy user's ranks."""
     pages = readers.withColumn("first", F.expr(f"explode(sequence(1L, depth, {page}))"))
     ranks = f"explode(sequence(first, least(first + {page - 1}, depth))) AS rank"
-    return pages.selectExpr("user_id", "chart", ranks)
+    dealt = pages.repartition(task_count(readers.sparkSession), "user_id", "first")
+    return dealt.selectExpr("user_id", "chart", ranks)
 
 
 def business_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def segment_users(habits: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     """
     habits = materialize(habits)
     axes = [F.log(_HABITS[0]), *map(F.col, _HABITS[1:])]
-    means, spreads = habits.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
+    moments = habits.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes)))
+    means, spreads = moments.first()
     standardised = [
         (axis - mean) / spread
         for axis, mean, spread in zip(axes, means, spreads)

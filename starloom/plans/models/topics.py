@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,22 +86,17 @@ def topic_mixes(
 
 def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
     spark = counts.sparkSession
-    numbered = F.posexplode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("index", "word")
-    indexed = counts.join(F.broadcast(spark.range(1, numPartitions=1).select(numbered)), "word")
+    word = F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word")
+    known = counts.join(F.broadcast(spark.range(1, numPartitions=1).select(word)), "word")
+    # Damping the counts keeps a much-reviewed business from getting topics of its own.
+    damped = F.expr("array_repeat(word, int(round(log2(1 + count))))")
     bags = (
-        indexed.repartition(task_count(spark), "gmap_id")
+        known.repartition(task_count(spark), "gmap_id")
         .groupBy("gmap_id")
-        .agg(
-            F.sum("count").alias("word_count"),
-            F.expr("map_from_entries(collect_list((index, count))) AS bag"),
-        )
+        .agg(F.sum("count").alias("word_count"), F.flatten(F.collect_list(damped)).alias("bag"))
     )
-    # Damping the counts keeps a much-reviewed business from getting topics of its own.
-    dense = F.expr(f"transform(sequence(0, {len(vocabulary) - 1}), i -> log2(1 + nvl(bag[i], 0)))")
-    to_sparse = VectorAssembler(inputCols=["dense"], outputCol="features")
-    sized = {"ml_attr": {"num_attrs": len(vocabulary)}}
-    vectors = bags.select("*", array_to_vector(dense).alias("dense", metadata=sized))
-    return to_sparse.transform(vectors).select("gmap_id", "word_count", "features")
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features")
+    return encoder.transform(bags).drop("bag")
 
 
 def review_topics(spark: SparkSession, tables_dir: str, topics: int = 12) -> DataFrame:

@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup_all
 from starloom.session import run_together
-from starloom.sources.scratch import new_folder
+from starloom.sources.scratch import materialize, new_folder
 from starloom.sources.tables import read_tables, replace_table
 
 
@@ -19,10 +19,16 @@ def delete_with_orders(
 
     ``output_dir`` gets the layout of a folder of input tables and must not be the one being read.
     """
-    gone_users = _requested(requests, "user_id", users)
-    gone_products = _requested(requests, "product_id", products)
-    marked = lookup(orders, gone_users.toDF("user_id", "user_request"), ["user_id"])
-    marked = lookup(marked, gone_products.toDF("product_id", "product_request"), ["product_id"])
+    gone_users, gone_products = run_together(
+        orders.sparkSession,
+        lambda: materialize(_requested(requests, "user_id", users)),
+        lambda: materialize(_requested(requests, "product_id", products)),
+    )
+    marked = lookup_all(
+        orders,
+        user_id=gone_users.toDF("user_id", "user_request"),
+        product_id=gone_products.toDF("product_id", "product_request"),
+    )
     stays = "user_request IS NULL AND product_request IS NULL"
 
     deletions = marked.where(f"NOT ({stays})").selectExpr(
@@ -42,7 +48,10 @@ def delete_with_orders(
         "shop_orders": marked.where(stays).select(*orders.columns),
         "deletions": deletions,
     }
-    writes = [partial(replace_table, rows, f"{output_dir}/{n}.parquet") for n, rows in outputs.items()]
+    writes = [
+        partial(replace_table, rows, f"{output_dir}/{name}.parquet")
+        for name, rows in outputs.items()
+    ]
     *_, stored_orders, stored_deletions = run_together(orders.sparkSession, *writes)
     if not dangling_references(stored_orders, stored_deletions).isEmpty():
         raise RuntimeError("A remaining order refers to a deleted user or product.")

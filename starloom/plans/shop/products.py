@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_all
 from starloom.operators.overlap import shared_group_counts
 from starloom.operators.running import OrderedSlices
 from starloom.plans.shop.sales import MONEY
@@ -20,10 +20,11 @@ def play_orders_against_stock(products: DataFrame, orders: DataFrame) -> DataFra
         "product_id", "created_at IS NULL AS is_undated", "created_at", "id", "quantity"
     )
     order = ["is_undated", "created_at", "id"]
-    so_far = OrderedSlices(moves, ["product_id"], order).running_sums(moves, taken=F.col("quantity"))
+    slices = OrderedSlices(moves, ["product_id"], order)
+    so_far = slices.running_sums(moves, taken=F.col("quantity"))
     is_short = F.col("taken") > F.col("stock")
     outcome = (
-        lookup(so_far, stocks, ["product_id"], "inner")
+        lookup(so_far, stocks, ["product_id"], "inner", like=moves)
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("ordered_quantity"),
@@ -53,9 +54,8 @@ def rank_by_revenue(products: DataFrame, orders: DataFrame) -> DataFrame:
         "id AS product_id", "name AS product_name", f"CAST(quantity * price AS {MONEY}) AS revenue"
     )
     earners = materialize(earned.where("revenue > 0")).withColumn("descending", -F.col("revenue"))
-    ranked = OrderedSlices(earners, [], ["descending", "product_id"]).running_sums(
-        earners, place=F.lit(1), so_far=F.col("revenue")
-    )
+    slices = OrderedSlices(earners, [], ["descending", "product_id"])
+    ranked = slices.running_sums(earners, place=F.lit(1), so_far=F.col("revenue"))
     total = earners.agg(F.sum("revenue").cast("double")).scalar()
     return ranked.withColumn("total", total).selectExpr(
         "product_id",
@@ -77,12 +77,13 @@ def pair_products(orders: DataFrame, min_checkouts: int = 3) -> DataFrame:
     contents = materialize(bought.distinct())
     popularity = contents.groupBy("product_id").count()
     pairs = shared_group_counts(contents, "product_id", checkout, min_checkouts)
-    pairs = pairs.toDF("product_a", "product_b", "pair_checkouts")
-    for side in "ab":
-        counts = popularity.toDF(f"product_{side}", f"checkouts_{side}")
-        pairs = lookup(pairs, counts, [f"product_{side}"], "inner")
-    all_checkouts = contents.agg(F.count_distinct(*checkout)).scalar()
-    lift = all_checkouts * F.expr("double(pair_checkouts)") / F.expr("1D * checkouts_a * checkouts_b")
+    pairs = lookup_all(
+        materialize(pairs.toDF("product_a", "product_b", "pair_checkouts")),
+        product_a=popularity.toDF("product_a", "checkouts_a"),
+        product_b=popularity.toDF("product_b", "checkouts_b"),
+    )
+    all_checkouts = contents.agg(F.count_distinct(*checkout).cast("double")).scalar()
+    lift = all_checkouts * F.col("pair_checkouts") / F.expr("double(checkouts_a) * checkouts_b")
     return pairs.select(
         "product_a", "product_b", "pair_checkouts", "checkouts_a", "checkouts_b", lift.alias("lift")
     )

@@ -1,4 +1,4 @@
-"""Checks of stored reviews and businesses, to be run before they are loaded."""
+"""Checks of stored reviews and businesses before a load, and of the star schema after it."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.reviews import HIGHEST_RATING, LOWEST_RATING, valid_rating, zero_as_null
 from starloom.operators import checks
-from starloom.plans.warehouse.records import current_businesses, typed_businesses
-from starloom.plans.warehouse.star import business_members
+from starloom.plans.warehouse.full_load import write_star_schema
+from starloom.plans.warehouse.records import current_businesses, typed_businesses, typed_reviews
+from starloom.plans.warehouse.star import StarSchema, business_members
 from starloom.sources.scratch import new_folder
 from starloom.sources.tables import read_tables, replace_table
 
@@ -37,6 +38,30 @@ def check_records(review_records: DataFrame, business_records: DataFrame) -> Dat
     )
 
 
+def check_star_schema(tables: StarSchema) -> DataFrame:
+    """Count what would make a join between the four tables lose or multiply facts.
+
+    A sound load repeats no key and leaves no reference dangling. Repeated natural ids, times
+    outside the calendar and facts without a business come from the data, and are counted too.
+    """
+    users, dates, businesses, facts = tables
+    business_checks = [checks.unique("business_sk"), checks.unique("business_gmap_id")]
+    fact_checks = [
+        checks.not_null("business_sk"),
+        checks.foreign_key("business_sk", businesses.select("business_sk")),
+        checks.foreign_key("user_id", users.select("user_id")),
+        checks.foreign_key("date_id", dates.select("date_id")),
+    ]
+    return checks.run_checks(
+        {
+            "dim_user": (users, [checks.unique("user_sk"), checks.unique("user_id")]),
+            "dim_date": (dates, [checks.unique("date_id"), checks.not_null("review_date")]),
+            "dim_business": (businesses, business_checks),
+            "fact_review": (facts, fact_checks),
+        }
+    )
+
+
 def audit_fact_join(review_records: DataFrame, business_records: DataFrame) -> DataFrame:
     """The reviewed ids without exactly one dimension row, found from counts and not by joining."""
     reviewed = review_records.groupBy("gmap_id").agg(F.count("*").alias("review_rows"))
@@ -94,6 +119,16 @@ def review_quality_report(
     return replace_table(report, f"{output_dir or new_folder(spark, 'quality')}/quality_report")
 
 
+def star_schema_integrity(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the records' star schema, and check the keys and references of what was written."""
+    reviews, businesses = read_tables(spark, tables_dir, *_INPUTS)
+    folder = output_dir or new_folder(spark, "star")
+    tables = write_star_schema(typed_reviews(reviews), typed_businesses(businesses), folder)
+    return check_star_schema(tables)
+
+
 def fact_join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The businesses for which the review fact loses its key or multiplies reviews."""
     return audit_fact_join(*read_tables(spark, tables_dir, *_INPUTS))

@@ -54,7 +54,7 @@ def listing_versions(business_records: DataFrame) -> DataFrame:
 
 
 def reviews_with_listing(review_records: DataFrame, business_records: DataFrame) -> DataFrame:
-    """Each review once, with the newest record of its business loaded by the time it was written."""
+    """Each review once, with its business's newest record loaded by the time it was written."""
     reviews = review_records.select(
         "gmap_id", "user_id", "review_time", "rating", epoch.to_timestamp("review_time").alias("at")
     )

@@ -12,7 +12,6 @@ from starloom.functions.file_names import is_delivery
 from starloom.operators.joins import lookup
 from starloom.operators.keys import new_keyed_rows
 from starloom.operators.ranking import latest_per_key
-from starloom.operators.sizing import use_all_cores
 from starloom.plans.ingest.decode import DELIVERY_ORDER, SKIPPED_SCHEMA, Delivery, decode_businesses
 from starloom.plans.warehouse import star
 from starloom.plans.warehouse.records import typed_businesses, typed_reviews
@@ -63,7 +62,7 @@ class GrowingStar:
         """Load the files of a table of raw lines that are not loaded yet."""
 
         def read(files: DataFrame) -> DataFrame:
-            return use_all_cores(lookup(lines, files, ["file_name"], "left_semi"))
+            return lookup(lines, files, ["file_name"], "left_semi")
 
         self._load_new_files(lines, read)
 
@@ -111,7 +110,8 @@ class GrowingStar:
             self.dates.write(star.with_calendar(new), batch_no)
 
         def add_businesses_and_facts() -> None:
-            dimension = self.businesses.read().unionByName(self._add_businesses(businesses, batch_no))
+            new = self._add_businesses(businesses, batch_no)
+            dimension = self.businesses.read().unionByName(new)
             facts = self.facts.write(star.review_facts(reviews, dimension, "gmap_id"), batch_no)
             self.waiting.write(facts.where(_IS_WAITING), batch_no)
 
@@ -128,7 +128,8 @@ class GrowingStar:
         delivered = decode_businesses(lines, *DELIVERY_ORDER)
         latest = latest_per_key(delivered, ["gmap_id"], DELIVERY_ORDER)
         awaited = latest.join(waiting.select("gmap_id").distinct(), "gmap_id", "left_semi")
-        late = self._add_businesses(awaited, batch_no).withColumn("gmap_id", F.col("business_gmap_id"))
+        added = self._add_businesses(awaited, batch_no)
+        late = added.withColumnRenamed("business_gmap_id", "gmap_id")
 
         keyed = lookup(waiting, late.select("gmap_id", "business_sk"), ["gmap_id"])
         resolved, unresolved = run_together(
@@ -160,7 +161,7 @@ class GrowingStar:
             "new_facts": facts,
             "orphan_facts": facts.where("business_sk IS NULL"),
         }
-        labelled = [rows.select(BATCH_NO, F.lit(name).alias("kind")) for name, rows in added.items()]
+        labelled = [rows.selectExpr(BATCH_NO, f"'{name}' AS kind") for name, rows in added.items()]
         counts = reduce(DataFrame.unionByName, labelled).groupBy(BATCH_NO, "kind").count()
         return (
             counts.join(files.select(BATCH_NO, "load_date").distinct(), BATCH_NO)

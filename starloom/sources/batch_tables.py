@@ -18,6 +18,8 @@ from starloom.sources import folders
 from starloom.sources.tables import replace_table
 
 BATCH_NO = "batch_no"
+# So many batches of changes may pile up before they are folded into a snapshot.
+MAX_BATCHES = 16
 _FOLDER_NAME = re.compile(r"(\d+)-(batch|snapshot)")
 
 
@@ -107,7 +109,7 @@ class KeyedTable(BatchTable):
         schema: StructType | str,
         keys: Sequence[str],
         committed_by: BatchTable | None = None,
-        max_batches: int = 16,
+        max_batches: int = MAX_BATCHES,
     ):
         super().__init__(spark, path, schema, committed_by)
         self.keys = list(keys)

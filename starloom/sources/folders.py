@@ -11,6 +11,17 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path in full and with its scheme, for code that reaches it without Hadoop."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is reached as a plain file, and not through HDFS or an object store."""
+    return uri(spark, path).startswith("file:")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.exists(location)

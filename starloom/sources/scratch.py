@@ -12,6 +12,9 @@ from starloom.sources import folders
 from starloom.sources.tables import replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Without dictionaries a short-lived table is written faster, and its size on disk is a better
+# guide to whether it may be broadcast.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
@@ -54,4 +57,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Later steps also gain column
     pruning, and a true size for choosing join strategies.
     """
-    return replace_table(rows, new_folder(rows.sparkSession, "step"))
+    return replace_table(rows, new_folder(rows.sparkSession, "step"), **SHORT_LIVED)

@@ -50,7 +50,7 @@ def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` as the only content of ``path`` and return what is stored there."""
-    replacing_writer(rows).parquet(path)
+    replacing_writer(rows).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -35,7 +35,8 @@ class IngestedTables:
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files)
         # A file may arrive with an old modification time and must still be picked up.
         reader = reader.option("maxFileAge", "36500d")
-        lines = landing.scan_lines(reader, landing_dir, landing.is_in_parts(self.spark, landing_dir))
+        in_parts = landing.is_in_parts(self.spark, landing_dir)
+        lines = landing.scan_lines(reader, landing_dir, in_parts)
         run_stream(lines.where(is_delivery()), self._append, self.folder, interval=interval)
 
     def file_totals(self) -> DataFrame:

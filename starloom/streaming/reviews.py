@@ -113,8 +113,8 @@ def stream_review_dedup(
 ) -> DataFrame:
     """Each version of a review once, from a stream of the stored reviews."""
     folder = output_dir or new_folder(spark, "stream")
-    reviews = replay(read_table(spark, tables_dir, "review_records"), f"{folder}/arrivals")
-    return append_new_versions(reviews, folder)
+    stored = read_table(spark, tables_dir, "review_records").select(*_VERSION)
+    return append_new_versions(replay(stored, f"{folder}/arrivals"), folder)
 
 
 def stream_daily_ratings(
@@ -122,8 +122,9 @@ def stream_daily_ratings(
 ) -> DataFrame:
     """Daily counts and ratings per state, from a stream of the stored reviews."""
     folder = output_dir or new_folder(spark, "stream")
-    reviews = replay(read_table(spark, tables_dir, "review_records"), f"{folder}/arrivals")
-    return keep_daily_ratings(reviews, folder)
+    stored = read_table(spark, tables_dir, "review_records")
+    needed = stored.select("state", "review_time", "rating", "resp", "loaded_at")
+    return keep_daily_ratings(replay(needed, f"{folder}/arrivals"), folder)
 
 
 def stream_business_current(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources import folders
+from starloom.sources.scratch import SHORT_LIVED
 from starloom.sources.tables import replacing_writer
 
 REPLAY_BATCHES = 3
@@ -21,6 +23,18 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition for a join of two streams, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a mounted file system, Spark's default way of committing a checkpoint file starts several
+# shell commands. A plain rename is atomic there, and Hadoop already keeps a checksum per file.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _settings_lock = threading.Lock()
 
@@ -40,20 +54,28 @@ def run_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
-    conf = stream.sparkSession.conf
+    spark = stream.sparkSession
+    for_folder = _MOUNTED_FOLDER_SETTINGS if folders.is_mounted(spark, folder) else {}
+    with _default_settings(spark, _STATE_SETTINGS | for_folder):
+        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open. A query keeps what it started with."""
     with _settings_lock:
-        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                conf.set(name, _STATE_SETTINGS[name])
-            query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+                spark.conf.set(name, settings[name])
+            yield
         finally:
             for name in unset:
-                conf.unset(name)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+                spark.conf.unset(name)
 
 
 def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -64,7 +86,7 @@ def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataF
     """
     if not folders.is_complete(rows.sparkSession, folder):
         dealt = rows.withColumn("arrival", F.monotonically_increasing_id() % batches)
-        replacing_writer(dealt).partitionBy("arrival").parquet(folder)
+        replacing_writer(dealt).options(**SHORT_LIVED).partitionBy("arrival").parquet(folder)
     reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     files = folders.count_matches(rows.sparkSession, f"{folder}/*/*.parquet")
     return reader.option("maxFilesPerTrigger", files_per_batch(files, batches)).parquet(folder)

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import epoch
-from starloom.operators.joins import lookup
-from starloom.sources.batch_tables import BatchTable, KeyedTable
+from starloom.operators.joins import hot_keys, is_hot, lookup
+from starloom.sources.batch_tables import BATCH_NO, MAX_BATCHES, BatchTable
 from starloom.sources.scratch import new_folder
 from starloom.sources.tables import read_table
 from starloom.streaming.runner import replay, run_stream
 
 SESSION_GAP_MS = 30 * epoch.MINUTE_MS
+_REVIEW_COLUMNS = ["user_id", "gmap_id", "review_time"]
 _VISIT_SCHEMA = """
     user_id string, slot bigint, gmap_id string, first_time bigint, last_time bigint,
     reviews bigint"""
@@ -39,50 +40,71 @@ def count_visits(reviews: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
-def sessions_of(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Join visits into sessions. However much a user writes, their window has one row per slot."""
-    slot = ["user_id", "slot"]
-    spans = visits.groupBy(*slot).agg(
+def sessions_of(visits: DataFrame, users: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """The sessions of ``users`` and of all very busy users, each with its visits' last batch.
+
+    A busy user's visits never meet in one task: their window has one row per slot, and the visits
+    then look up their slot's session.
+    """
+    busy_users = hot_keys(visits, ["user_id"])
+    is_busy = is_hot(["user_id"], busy_users)
+    ordinary = visits.where(~is_busy).join(users, "user_id", "left_semi")
+    sessions = _summed_up(_with_start_time(ordinary, gap_ms))
+    if not busy_users:
+        return sessions
+    busy, slot = visits.where(is_busy), ["user_id", "slot"]
+    spans = busy.groupBy(*slot).agg(
         F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
     )
-    in_time = Window.partitionBy("user_id").orderBy("slot")
-    silence = F.col("first_time") - F.lag("last_time").over(in_time)
-    opening = F.when(F.coalesce(silence > gap_ms, F.lit(True)), F.col("first_time"))
-    starts = spans.withColumn("opening", opening).select(
-        *slot, F.max("opening").over(in_time).alias("start_time")
-    )
-    return (
-        lookup(visits, starts, slot, "inner")
-        .groupBy("user_id", "start_time")
-        .agg(
-            F.max("last_time").alias("end_time"),
-            F.sum("reviews").alias("review_count"),
-            F.count_distinct("gmap_id").alias("business_count"),
-        )
+    starts = _with_start_time(spans, gap_ms).select(*slot, "start_time")
+    return sessions.unionByName(_summed_up(lookup(busy, starts, slot, "inner")))
+
+
+def _with_start_time(spans: DataFrame, gap_ms: int) -> DataFrame:
+    in_time = Window.partitionBy("user_id").orderBy("first_time")
+    heard_last = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    is_opening = F.coalesce(F.col("first_time") - heard_last > gap_ms, F.lit(True))
+    openings = spans.withColumn("opening", F.when(is_opening, F.col("first_time")))
+    return openings.withColumn("start_time", F.max("opening").over(in_time))
+
+
+def _summed_up(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("user_id", "start_time").agg(
+        F.max("last_time").alias("end_time"),
+        F.sum("reviews").alias("review_count"),
+        F.count_distinct("gmap_id").alias("business_count"),
+        F.max(BATCH_NO).alias(BATCH_NO),
     )
 
 
+def without_outgrown(sessions: DataFrame) -> DataFrame:
+    """Sessions only grow, so a stored one is out of date exactly if another one covers it."""
+    widest_first = ["start_time", F.desc("end_time"), F.desc("review_count")]
+    ahead = Window.partitionBy("user_id").orderBy(*widest_first)
+    covered_until = F.max("end_time").over(ahead.rowsBetween(Window.unboundedPreceding, -1))
+    marked = sessions.withColumn("is_covered", F.col("end_time") <= covered_until)
+    return marked.where("is_covered IS NOT TRUE").drop("is_covered")
+
+
 def keep_sessions(
     reviews: DataFrame, folder: str, gap_ms: int = SESSION_GAP_MS, interval: str | None = None
 ) -> DataFrame:
     """Keep every user's sessions in a stored table, those still open included."""
-    spark, key = reviews.sparkSession, ["user_id", "start_time"]
-    visits = BatchTable(spark, f"{folder}/visits", _VISIT_SCHEMA)
-    sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, key)
-    # A session that now starts earlier, or was absorbed, stays behind as a key without figures.
-    is_live = F.isnotnull("review_count")
+    visits = BatchTable(reviews.sparkSession, f"{folder}/visits", _VISIT_SCHEMA)
+    sessions = BatchTable(reviews.sparkSession, f"{folder}/sessions", _SESSION_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         touched = visits.write(count_visits(batch, gap_ms), batch_no).select("user_id").distinct()
-        history = lookup(visits.read(before=batch_no + 1), touched, ["user_id"], "left_semi")
-        stored = lookup(sessions.read(batch_no).where(is_live), touched, ["user_id"], "left_semi")
-        before = stored.selectExpr(*key, "review_count AS count_before")
-        compared = sessions_of(history, gap_ms).join(before, key, "full")
-        sessions.upsert(compared.where("NOT review_count <=> count_before"), batch_no)
+        rebuilt = sessions_of(visits.read_numbered(before=batch_no + 1), touched, gap_ms)
+        grown = rebuilt.where(F.col(BATCH_NO) == batch_no).drop(BATCH_NO)
+        if (batch_no + 1) % MAX_BATCHES:
+            sessions.write(grown, batch_no)
+        else:
+            current = without_outgrown(sessions.read(before=batch_no).unionByName(grown))
+            sessions.write_snapshot(current, batch_no)
 
-    needed = reviews.select("user_id", "gmap_id", "review_time")
-    run_stream(needed, write_batch, folder, interval=interval)
-    return sessions.read().where(is_live)
+    run_stream(reviews.select(*_REVIEW_COLUMNS), write_batch, folder, interval=interval)
+    return without_outgrown(sessions.read())
 
 
 def stream_reviewer_sessions(
@@ -90,5 +112,5 @@ def stream_reviewer_sessions(
 ) -> DataFrame:
     """Each author's reviews in sessions parted by half an hour of silence, from a stream."""
     folder = output_dir or new_folder(spark, "stream")
-    reviews = replay(read_table(spark, tables_dir, "review_records"), f"{folder}/arrivals")
-    return keep_sessions(reviews, folder)
+    stored = read_table(spark, tables_dir, "review_records").select(*_REVIEW_COLUMNS)
+    return keep_sessions(replay(stored, f"{folder}/arrivals"), folder)

@@ -15,7 +15,7 @@ from starloom.streaming.runner import replay, run_stream
 def keep_daily_sales(
     orders: DataFrame, products: DataFrame, folder: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep sales per product and day. Only the totals that a batch changes are priced and stored."""
+    """Keep sales per product and day. Only totals that a batch changes are priced and stored."""
     path = f"{folder}/daily_sales"
     table = KeyedTable(orders.sparkSession, path, sales.DAILY_REPORT_SCHEMA, sales.REPORT_KEYS)
 
@@ -23,7 +23,8 @@ def keep_daily_sales(
         # The join may look at its input twice, and state must be updated only once per batch.
         table.upsert(sales.price_quantities(materialize(changed), products), batch_no)
 
-    run_stream(sales.sum_quantities(orders, sales.order_day()), write_batch, folder, "update", interval)
+    quantities = sales.sum_quantities(orders, sales.order_day())
+    run_stream(quantities, write_batch, folder, "update", interval)
     return table.read()
 
 
@@ -46,7 +47,8 @@ def append_first_day_orders(
     )
     signed_up = (
         users.where("created_at IS NOT NULL")
-        .selectExpr("id AS user_id", "created_at AS signed_up_at", "unix_date(date(created_at)) day")
+        .selectExpr("id AS user_id", "created_at AS signed_up_at")
+        .withColumn("day", F.expr("unix_date(date(signed_up_at))"))
         .withColumn("day", F.expr("explode(array(day, day + 1))"))
         .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
     )

@@ -194,7 +194,8 @@ def listing_pages():
 def shop_tables(dice):
     def moment():
         hours = dice.choice([0, 0, 0, 1, 24, 25, 144, 168])
-        base = dice.choice(MOMENTS[:2]) + timedelta(hours=hours, microseconds=dice.choice([0, 0, 1]))
+        base = dice.choice(MOMENTS[:2])
+        base += timedelta(hours=hours, microseconds=dice.choice([0, 0, 1]))
         return None if dice.random() < 0.1 else base
 
     def reference(count):
@@ -209,7 +210,7 @@ def shop_tables(dice):
     prices = [None, "", " 12 ", "+.5", "7.", "-4.005", "0.004999", "99999999.994", "99999999.995"]
     prices += ["1e3", "1,5", "$3", ".", "1.2.3", "٣", "5\n", "\t5", "0" * 50 + "1", "9" * 50]
     counts = [None, 0, -3, 1, 2, 5, INT_MAX, INT_MAX + 1, -INT_MAX - 1, -INT_MAX - 2]
-    stored_prices = [Decimal(text) for text in ("0.00", "0.01", "9.99", "9.99", "99999999.99", "-2")]
+    stored_prices = list(map(Decimal, ("0.00", "0.01", "9.99", "9.99", "99999999.99", "-2")))
     quantities = [1, 1, 1, 2, 3, 5, 0, -2] * 9 + [INT_MAX, INT_MAX, -INT_MAX - 1]
     requests = [(n, reference(60), reference(50), MOMENTS[0]) for n in numbers(10)]
     return {
@@ -219,9 +220,12 @@ def shop_tables(dice):
             for n in [*range(25), 77]
         ],
         "shop_orders": [
-            (n, reference(30), reference(25), dice.choice(quantities), moment()) for n in numbers(900)
+            (n, reference(30), reference(25), dice.choice(quantities), moment())
+            for n in numbers(900)
+        ],
+        "user_inserts": [
+            (n, dice.choice(names), dice.choice(emails), moment()) for n in numbers(200)
         ],
-        "user_inserts": [(n, dice.choice(names), dice.choice(emails), moment()) for n in numbers(200)],
         "product_inserts": [
             (n, dice.choice(names), dice.choice(prices), dice.choice(counts), moment())
             for n in numbers(300)

@@ -3,11 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from starloom.operators import joins, overlap, proximity
 from starloom.session import build_session
-from starloom.sources import landing
 from tests import awkward
-from tests.support import session_settings, write_tables
+from tests.support import plans_for_large_data, write_tables
+
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+SHORT_JOB_FLAGS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +21,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": f"{SHORT_JOB_FLAGS} -Dderby.system.home={home}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -55,16 +57,6 @@ def empty_tables(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Make small inputs take the paths of large ones, in a session far from UTC."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(overlap, "TILE_ITEMS", 4)
-    monkeypatch.setattr(proximity, "TILE_SITES", 3)
-    monkeypatch.setattr(landing, "MIN_PART_LINES", 40)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with session_settings(spark, settings):
+def at_scale(spark):
+    with plans_for_large_data(spark):
         yield

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.operators import joins, overlap, proximity
+from starloom.sources import landing
 from starloom.sources.tables import SCHEMAS
 
 
@@ -103,6 +105,24 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_for_large_data(spark):
+    """Make small inputs take the paths of large ones, in a session far from UTC."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    with (
+        mock.patch.object(joins, "HOT_KEY_ROWS", 20),
+        mock.patch.object(overlap, "TILE_ITEMS", 4),
+        mock.patch.object(proximity, "TILE_SITES", 3),
+        mock.patch.object(landing, "MIN_PART_LINES", 40),
+        session_settings(spark, settings),
+    ):
+        yield
+
+
 @contextmanager
 def failing(owner, name, times=1, after=0, late=False):
     """Make a function raise OSError ``times`` times, once it has worked ``after`` times.

@@ -1,9 +1,11 @@
 """Every job that has a SQL file returns that statement's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starloom import catalog
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plans_for_large_data, run_sql
 
 JOBS = catalog.jobs()
 STATED = sorted(set(JOBS) & set(catalog.sql_files()))
@@ -20,16 +22,40 @@ def check(spark, name, tables_dir):
     return expected
 
 
+def check_selected(spark, request, tables_dir):
+    """Check the selected jobs several at a time, as one small job leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, tables_dir) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(spark, request, sample_tables):
+    return check_selected(spark, request, sample_tables)
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(spark, request, awkward_tables):
+    with plans_for_large_data(spark):
+        return check_selected(spark, request, awkward_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(spark, request, empty_tables):
+    return check_selected(spark, request, empty_tables)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_tables, name):
-    assert check(spark, name, sample_tables)
+def test_on_the_sample_tables(sample_checks, name):
+    assert sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_tables, at_scale, name):
-    assert check(spark, name, awkward_tables)
+def test_on_awkward_rows_with_the_plans_for_large_data(awkward_checks, name):
+    assert awkward_checks[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()

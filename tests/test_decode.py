@@ -28,7 +28,8 @@ def decoded(spark, field, column, written_values):
 
 def test_numbers(spark):
     expected = {"5": 5, "4.5": 4.5, "1e2": 100, "true": 1, '"0"': 0, '" -.5e1 "': -5, '"+4."': 4}
-    unusable = ["0", "-0.0", "0e5", "false", "null", '""', '"five"', '"4d"', '"NaN"', '"0x1"', "[4]"]
+    unusable = ["0", "-0.0", "0e5", "false", "null", "[4]"]
+    unusable += ['""', '"five"', '"4d"', '"NaN"', '"0x1"']
     expected |= dict.fromkeys(unusable)
     assert decoded(spark, "rating", "rating", expected) == expected
 
@@ -68,11 +69,20 @@ def test_labels_and_hours(spark):
 def test_a_line_is_parsed_once_and_in_the_jvm(spark, small_tables, capsys):
     decode.review_projection(spark, small_tables).where("rating > 3").explain("formatted")
     plan = capsys.readouterr().out
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count("parseJson") + plan.count("from_json") == 1 and "Python" not in plan
+
+
+def test_no_line_can_pass_for_a_record_by_imitating_the_seal(spark):
+    forged = ['{},{"_seal":"1"}]}', '{}],"x":[1', '{},"x":2', '{"a":[1,]}', '{"text":tru}']
+    forged += ['{}],"sealed":[{}', '{"unknown":"\\x"}', '{"unknown":[NaN]}', '{"pics":{"a" 1}}']
+    sound = ['{"_seal":[1],"broken":2,"sealed":3}', '{"resp":{"a":1,"a":2}}']
+    lines = lines_of(spark, review_Ohio=forged + sound)
+    records = decode.decode_reviews(lines, "line_text").select("line_text")
+    assert_same_rows(records, [(line,) for line in sound])
 
 
 def test_integers_beyond_64_bits_are_still_profiled_as_integers(spark):
-    lines = [f'{{"n": {"9" * 25}}}', f'{{"n": {"9" * 50}}}', f'{{"n": {"9" * 25}.0}}', '{"n": 1e30}']
+    lines = [f'{{"n": {number}}}' for number in ("9" * 25, "9" * 50, "9" * 25 + ".0", "1e30")]
     profile = validation.profile_fields(lines_of(spark, review_Ohio=lines))
     assert_same_rows(profile.select("json_type", "line_count"), [("integer", 2), ("float", 2)])
 

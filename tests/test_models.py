@@ -18,6 +18,7 @@ from starloom.plans.models.topics import review_topics
 from tests.support import assert_same_rows, read_rows, sql_rows, tuples, write_tables
 
 RATED = "rating BETWEEN 1 AND 5"
+RATED_WITH_TEXT = f"{RATED} AND text <> ''"
 LINKED = "user_id IS NOT NULL AND gmap_id IS NOT NULL"
 MODELS = [
     bias_adjusted_ratings,
@@ -91,7 +92,7 @@ def topic_purity(mixes, tables):
 
 def test_words_predict_stars(spark, sample_tables):
     predictions = rating_from_text(spark, sample_tables)
-    assert error_against_the_mean(predictions, sample_tables, f"{RATED} AND text <> ''") <= 0.8
+    assert error_against_the_mean(predictions, sample_tables, RATED_WITH_TEXT) <= 0.8
 
 
 def test_offsets_predict_stars(spark, sample_tables):
@@ -135,7 +136,7 @@ def test_topics_recover_the_categories_they_were_never_shown(spark, sample_table
 @pytest.mark.parametrize(
     ("model", "columns", "condition", "low", "high"),
     [
-        (rating_from_text, "gmap_id, user_id, review_time, rating", f"{RATED} AND text <> ''", 1, 5),
+        (rating_from_text, "gmap_id, user_id, review_time, rating", RATED_WITH_TEXT, 1, 5),
         (rating_prediction, "user_id, gmap_id, review_time, rating", f"{RATED} AND {LINKED}", 1, 5),
         (
             owner_response_propensity,
@@ -160,7 +161,9 @@ def test_every_held_out_row_is_scored_without_its_answer(
             is_about_answers = model is owner_response_propensity
             row.update({"resp": None} if is_about_answers else {"rating": flipped})
     again = tuples(model(spark, write_tables(tmp_path, review_records=rows)))
-    before, after = ({row[:3]: row[4] for row in sorted(r, key=lambda x: x[4])} for r in (scored, again))
+    before, after = (
+        {row[:3]: row[4] for row in sorted(run, key=lambda row: row[4])} for run in (scored, again)
+    )
     assert after == pytest.approx(before, abs=1e-6)
 
 
@@ -176,7 +179,9 @@ def test_recommendations_are_the_best_unseen_businesses(spark, awkward_tables, a
     expected = []
     for user, visited in states.items():
         unseen = overall.keys() - visited.keys()
-        scores = {b: float(at_home[homes[user], b] or overall[b] / (overall[b] + 1)) for b in unseen}
+        scores = {
+            b: float(at_home[homes[user], b] or overall[b] / (overall[b] + 1)) for b in unseen
+        }
         best = sorted(scores, key=lambda business: (-scores[business], business))[:10]
         expected += [(user, place, b, scores[b]) for place, b in enumerate(best, 1)]
     assert len(overall) - len(states["u0"]) < 10
@@ -243,7 +248,8 @@ def test_topic_shares_add_up_for_every_business(spark, awkward_tables):
 def test_forecast_periods_include_their_start_and_not_their_end(spark, tmp_path):
     times = [datetime(2023, 1, 1, 23, 59, 59, 999_999), datetime(2023, 1, 2), None]
     times += [datetime(2023, 12, 3, 23, 59, 59, 999_999)]
-    later = [datetime(2023, 12, 4), datetime(2023, 12, 31, 23, 59, 59, 999_999), datetime(2024, 1, 1)]
+    later = [datetime(2023, 12, 4), datetime(2023, 12, 31, 23, 59, 59, 999_999)]
+    later += [datetime(2024, 1, 1)]
     placed = [(1, time) for time in times + later] + [(2, time) for time in times]
     tables = write_tables(
         tmp_path,

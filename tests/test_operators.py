@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, frame, tuples
 def hot_rows(spark):
     """Half of the rows have the key 0, and some have none."""
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 101 END AS key"
-    return spark.range(0, 6000, numPartitions=32).selectExpr("id", key, "nullif(id % 9 - 3, 2) AS v")
+    value = "nullif(id % 9 - 3, 2) AS v"
+    return spark.range(0, 6000, numPartitions=32).selectExpr("id", key, value)
 
 
 def largest_task_share(rows):
@@ -50,6 +51,9 @@ def test_running_values_equal_a_plain_window(hot_rows, at_scale, group):
     sums = slices.running_sums(hot_rows, out=value)
     assert_same_rows(sums, hot_rows.withColumn("out", F.sum(value).over(window)))
     assert largest_task_share(sums) < 0.3
+    totals = slices.running_sum_and_total(hot_rows, value, "so_far", "out").drop("so_far")
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    assert_same_rows(totals, hot_rows.withColumn("out", F.sum(value).over(whole)))
     known = slices.last_known(hot_rows, out=rare)
     assert_same_rows(known, hot_rows.withColumn("out", F.last(rare, True).over(window)))
     previous = slices.previous(hot_rows, out=value)
@@ -64,6 +68,12 @@ def test_cuts_taken_from_other_rows_give_the_same_sums(hot_rows):
         assert_same_rows(sums, expected)
 
 
+def test_rows_of_one_microsecond_are_still_shared_out(hot_rows, at_scale):
+    rows = hot_rows.withColumn("moment", F.expr("TIMESTAMP_NTZ '2023-05-01 10:00:00.000123'"))
+    counted = OrderedSlices(rows, [], ["moment", "id"]).running_sums(rows, out=F.lit(1))
+    assert largest_task_share(counted) < 0.3
+
+
 def test_top_rows_are_cut_before_the_shuffle(hot_rows, capsys):
     top_per_group(hot_rows, ["key"], [F.desc("id")], 3).explain()
     below_the_shuffle = capsys.readouterr().out.partition("Exchange")[2]
@@ -87,7 +97,8 @@ def test_shared_groups_are_counted_exactly(spark, at_scale, giants, min_shared):
     groups = [sorted(dice.sample(range(90), size)) for size in sizes]
     members = [(item, number) for number, group in enumerate(groups) for item in group]
     counts = Counter(pair for group in groups for pair in itertools.combinations(group, 2))
-    found = overlap.shared_group_counts(frame(spark, members, "x int, g int"), "x", ["g"], min_shared)
+    memberships = frame(spark, members, "x int, g int")
+    found = overlap.shared_group_counts(memberships, "x", ["g"], min_shared)
     assert_same_rows(found, [(*pair, n) for pair, n in counts.items() if n >= min_shared])
 
 

@@ -47,7 +47,7 @@ def test_a_later_feed_continues_the_ids_and_respects_earlier_emails(spark, tmp_p
     ]
 
 
-def test_inserts_count_once_in_the_report_despite_stops_and_repeats(spark, awkward_tables, tmp_path):
+def test_inserts_count_once_despite_stops_and_repeats(spark, awkward_tables, tmp_path):
     with failing(BatchTable, "write", after=2, late=True), pytest.raises(OSError):
         sales.sales_report_incremental(spark, awkward_tables, str(tmp_path))
     expected = sql_rows(awkward_tables, catalog.expected_sql("sales_report_incremental"))

@@ -38,7 +38,8 @@ def test_distinct_authors(spark, tables, tmp_path):
 
 
 def test_arrival_delays(spark, tables):
-    query = """SELECT state, list_sort(list(floor(epoch_us(loaded_at) / 1000)::BIGINT - review_time))
+    query = """SELECT state,
+                      list_sort(list(floor(epoch_us(loaded_at) / 1000)::BIGINT - review_time))
                FROM dated_reviews WHERE written_at IS NOT NULL GROUP BY state"""
     delays = dict(exact(tables, query))
     rows = tuples(sketches.approx_arrival_delay_quantiles(spark, tables))
@@ -81,4 +82,5 @@ def test_bounds_hold_once_the_sketches_overflow(spark):
     heavy = {row[0]: row[1] for row in tuples(sketches.heavy_businesses(reviews))}
     assert heavy == pytest.approx({"early": 3600, "steady": 3988}, abs=1200)
     [(_, _, union, shared)] = tuples(sketches.audience_overlap(reviews))
-    assert union == pytest.approx(900_000, rel=0.05) and shared == pytest.approx(300_000, abs=18_000)
+    assert union == pytest.approx(900_000, rel=0.05)
+    assert shared == pytest.approx(300_000, abs=18_000)
