@@ -4,8 +4,7 @@ A loosely typed value is parsed into a VARIANT, which keeps its JSON type. That
 number 0 and the string "0", or 3 and 3.0, be told apart without leaving the JVM.
 
 Spark's parsers stop after the first value and ignore what trails it. A line is therefore *sealed*:
-it is parsed as an element of a list, followed by its own hash. The hash can end up as the next
-element only if the line is exactly one value.
+its own hash is put at its end, where the parser finds it only if the line is exactly one value.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_JSON_SPACE = r"' \t\r\n'"
 _DECIMAL_NUMBER = r"r'\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z'"
 _STRING_LIST = "('ARRAY<STRING>', 'ARRAY<VOID>')"
 _STRING_LISTS = "('ARRAY<ARRAY<STRING>>', 'ARRAY<ARRAY<VOID>>', 'ARRAY<VOID>')"
@@ -49,20 +49,20 @@ def parse_sealed_object(line: str, field_types: Mapping[str, str]) -> Column:
     Each type is variant or string, which both take any value. In a string field, a value of another
     type becomes compact JSON text.
     """
-    fields = "".join(f"`{name}`: {kind}, " for name, kind in field_types.items())
-    seal = f"""'{{"_seal":"', {_seal(line)}, '"}}'"""
-    # The list sits in an object, as Spark reports parse errors only for objects. The first seal
-    # catches a line that closes the list and opens another of the same name.
-    text = F.expr(f"""concat('{{"sealed":[', {seal}, ',', {line}, ',', {seal}, ']}}')""")
-    return F.from_json(text, f"sealed array<struct<{fields}_seal: string>>, broken string", _STRICT)
+    fields = "".join(f"`{name}` {kind}, " for name, kind in field_types.items())
+    trimmed = f"if(endswith({line}, '}}'), {line}, trim(TRAILING {_JSON_SPACE} FROM {line}))"
+    # The seal becomes the object's last field. Only an empty object has no quote in it.
+    sealed = F.expr(f"""
+        CASE WHEN endswith({trimmed}, '}}') THEN concat(
+            string(left(binary({trimmed}), octet_length({trimmed}) - 1)),
+            if(contains({line}, '"'), ',', ''), '"_seal":"', {_seal(line)}, '"}}') END""")
+    return F.from_json(sealed, f"{fields}_seal string, broken string", _STRICT)
 
 
 def unseal_object(parsed: str, line: str) -> Column:
     """The fields as a struct, or null unless the line is exactly one strict JSON object."""
-    return F.expr(f"""
-        CASE WHEN {parsed}.broken IS NULL AND get({parsed}.sealed, 0)._seal = {_seal(line)}
-                  AND get({parsed}.sealed, 2)._seal = get({parsed}.sealed, 0)._seal
-             THEN get({parsed}.sealed, 1) END""")
+    is_intact = F.expr(f"{parsed}.broken IS NULL AND {parsed}._seal = {_seal(line)}")
+    return F.when(is_intact, F.col(parsed))
 
 
 def _seal(line: str) -> str:

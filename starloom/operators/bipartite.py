@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import hot_keys, salted_join
+from starloom.operators.joins import SaltedRows, hot_keys
 from starloom.operators.sizing import fits_broadcast
 from starloom.sources.scratch import materialize
 
@@ -15,33 +15,45 @@ STEPS_PER_PLAN = 5
 class BipartiteGraph:
     """A stored table with one row per linked pair of the columns ``left`` and ``right``.
 
-    Hub nodes are found once, and their links are dealt over all tasks in every step.
+    Hub nodes are found once, and their links are dealt over all tasks. Within a ``with`` block,
+    links too large to broadcast are cached in the order of either side, so no step shuffles them.
     """
 
     def __init__(self, links: DataFrame, left: str, right: str):
         self.links = materialize(links)
         self._opposite = {left: right, right: left}
-        is_small = fits_broadcast(self.links)
-        self._hubs = {s: [] if is_small else hot_keys(self.links, [s]) for s in (left, right)}
-
-    def attach(self, values: DataFrame, side: str, links: DataFrame | None = None) -> DataFrame:
+        self._is_large = not fits_broadcast(self.links)
+        self._by_side = {}
+        for side, opposite in self._opposite.items():
+            hubs = hot_keys(self.links, [side]) if self._is_large else []
+            self._by_side[side] = SaltedRows(self.links, [side], hubs, F.xxhash64(opposite))
+
+    def __enter__(self) -> BipartiteGraph:
+        if self._is_large:
+            for links in self._by_side.values():
+                links.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        for links in self._by_side.values():
+            links.rows.unpersist()
+
+    def attach(self, values: DataFrame, side: str) -> DataFrame:
         """The links of the nodes in ``values``, each with its node's columns."""
-        links = self.links if links is None else links
-        spread_by = F.xxhash64(self._opposite[side])
-        return salted_join(links, values, [side], "inner", self._hubs[side], spread_by)
+        return self._by_side[side].join(values, "inner")
 
     def send(self, values: DataFrame, side: str, *aggregates: Column) -> DataFrame:
         """Aggregate, for each node opposite ``side``, over its links and its neighbours' values."""
         return self.attach(values, side).groupBy(self._opposite[side]).agg(*aggregates)
 
     def bounce(self, values: DataFrame, side: str, steps: int, *aggregates: Column) -> DataFrame:
-        """Send ``steps`` times, changing sides each time.
+        """Send ``steps`` times, changing sides each time, and return the stored result.
 
-        Steps in one plan share the shuffles of the links. The lineage is cut between plans, which
-        bounds both the planning time and what a lost executor makes Spark compute again.
+        The lineage is cut every few steps, which bounds both the planning time and what a lost
+        executor makes Spark compute again.
         """
         for step in range(steps):
             if step and step % STEPS_PER_PLAN == 0:
                 values = materialize(values)
             values, side = self.send(values, side, *aggregates), self._opposite[side]
-        return values
+        return materialize(values)

@@ -31,7 +31,7 @@ def lookup(
     If ``rows`` are costly to compute, ``like`` names a cheaper frame with the same hot keys.
     """
     hot = [] if fits_broadcast(table) else hot_keys(rows if like is None else like, keys, hot_rows)
-    return salted_join(rows, table, keys, how, hot)
+    return SaltedRows(rows, keys, hot).join(table, how)
 
 
 def lookup_all(rows: DataFrame, **tables: DataFrame) -> DataFrame:
@@ -58,29 +58,42 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None)
     return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
-def is_hot(keys: Sequence[Column | str], hot: Sequence[int]) -> Column:
+def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
     """Whether the row's key is among those that :func:`hot_keys` found."""
-    return F.xxhash64(*keys).isin(list(hot))
+    if not hot:
+        return F.lit(False)
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot: Sequence[int],
-    spread_by: Column | None = None,
-) -> DataFrame:
-    """Join with the rows of the ``hot`` keys dealt over all tasks, and their table rows copied.
+class SaltedRows:
+    """The left side of a join, with the rows of its ``hot`` keys dealt over all tasks.
 
     Rows are dealt by the integer ``spread_by``. Its default, the input partition, separates even
     identical rows and does not depend on the order in which a retried task meets them.
     """
-    if not hot:
-        return rows.join(table, list(keys), how)
-    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-    salts = F.when(is_hot(typed_keys, hot), task_count(rows.sparkSession)).otherwise(1)
-    spread_by = F.spark_partition_id() if spread_by is None else spread_by
-    dealt = rows.withColumn(_SALT, F.pmod(spread_by, salts).cast("int"))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        hot: Sequence[int],
+        spread_by: Column | None = None,
+    ):
+        self.rows, self._on, self._salts = rows, list(keys), None
+        if hot:
+            typed = [f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+            self._salts = F.when(is_hot(typed, hot), task_count(rows.sparkSession)).otherwise(1)
+            spread_by = F.spark_partition_id() if spread_by is None else spread_by
+            self.rows = rows.withColumn(_SALT, F.pmod(spread_by, self._salts).cast("int"))
+            self._on.append(_SALT)
+
+    def persist(self) -> None:
+        """Cache the rows partitioned and sorted, so that repeated joins move only their tables."""
+        partitioned = self.rows.repartition(task_count(self.rows.sparkSession), *self._on)
+        self.rows = partitioned.sortWithinPartitions(*self._on).persist()
+
+    def join(self, table: DataFrame, how: str) -> DataFrame:
+        """Join ``table``, whose rows of hot keys are copied once per salt."""
+        if self._salts is not None:
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return self.rows.join(table, self._on, how).drop(_SALT)

@@ -6,29 +6,26 @@ Positions become points in space, which does away with the date line and the pol
 * space is cut into *patches* so small that any two sites of a patch are neighbours;
 * a crowded patch is cut along a Z-order curve into compact *tiles* of bounded size.
 
-Nearby tiles meet through an equi-join on grid cells. A tile whose bounding box lies wholly inside
-or outside a site's circle is settled in one step; only tiles on the circle's edge are opened.
+Nearby tiles meet through an equi-join on grid cells. Their bounding boxes settle the tiles that lie
+wholly inside or outside each other's reach; only those on its edge are compared site by site.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.distances import EARTH_RADIUS_METRES, SLACK_METRES, compare_tiles
 from starloom.operators.joins import lookup
 from starloom.operators.running import OrderedSlices
 from starloom.operators.sizing import task_count
 from starloom.sources.scratch import materialize
 
-EARTH_RADIUS_METRES = 6_371_000
-TILE_SITES = 128
-
-# Straight-line distances this close to a limit are decided by the great-circle formula.
-_SLACK_METRES = 1e-6
+TILE_SITES = 256
 _CURVE_BITS = 20
 _HOT_CELL_TILES = 200
 
@@ -48,7 +45,6 @@ class SiteIndex:
     """
 
     def __init__(self, places: DataFrame, place_id: str, radius: float, keys: Sequence[str] = ()):
-        self._radius = radius
         self._chord = 2 * EARTH_RADIUS_METRES * math.sin(radius / EARTH_RADIUS_METRES / 2)
         self._keys = list(keys)
         self._position = [*keys, "latitude", "longitude"]
@@ -66,40 +62,28 @@ class SiteIndex:
     def within_reach(self, targets: DataFrame, find_nearest: bool = False) -> DataFrame:
         """What every site finds within the radius among ``targets``, a subset of ``sites``.
 
-        A row (site, other_patch, other_weight) stands for one target or for a whole tile of them,
-        and is meant to be aggregated at once. A site finds itself. With ``find_nearest``, the rows
-        of the few other sites that may be the nearest have a ``candidate`` (metres, site).
+        Each row, as :func:`compare_tiles` gives it, covers one tile of targets and is meant to be
+        aggregated at once. A site finds itself, but is not its own nearest.
         """
-        outer, inner = (self._chord + _SLACK_METRES) ** 2, (self._chord - _SLACK_METRES) ** 2
         probes = self._bundles(self.sites, "own").withColumn("cell", F.explode(_cells_around()))
         own_cell = F.expr(_cell("other", (0, 0, 0)))
         others = self._bundles(targets, "other").withColumn("cell", own_cell)
         meetings = lookup(probes, others, [*self._keys, "cell"], "inner", _HOT_CELL_TILES)
 
-        # No site is nearest unless it is as near as the next one in the probe's own tile.
-        rival = f"pow(sqrt({_squared('probe.# - own.sites[abs(nth - 1)].#')}) + {_SLACK_METRES}, 2)"
-        nearest_limit = f"if(size(own.sites) > 1, {rival}, {outer}D)" if find_nearest else "-1D"
-        to_box = _squared("greatest(other.low_# - probe.#, probe.# - other.high_#, 0D)")
-        to_corner = _squared("greatest(probe.# - other.low_#, other.high_# - probe.#)")
-        box_gap = _squared("greatest(other.low_# - own.high_#, own.low_# - other.high_#, 0D)")
-        is_settled = f"{to_corner} <= {inner}D AND {to_box} > nearest_limit"
-        apart, metres = _squared("probe.# - target.#"), _great_circle("probe", "target")
-        return (
-            meetings.where(f"{box_gap} <= {outer}D")
-            .selectExpr("own", "other", "posexplode(own.sites) AS (nth, probe)")
-            .where(f"{to_box} <= {outer}D")
-            .selectExpr("probe", "other", f"{nearest_limit} AS nearest_limit")
-            .selectExpr("*", f"explode_outer(if({is_settled}, NULL, other.sites)) AS target")
-            .where(f"""target IS NULL OR {apart} <= {inner}D
-                       OR ({apart} <= {outer}D AND {metres} <= {self._radius})""")
-            .selectExpr(
-                "probe.site",
-                "other.patch AS other_patch",
-                "coalesce(target.weight, other.weight) AS other_weight",
-                f"""if({apart} <= nearest_limit AND target.site <> probe.site,
-                       struct({metres} AS metres, target.site), NULL) AS candidate""",
-            )
+        gap = _length(F.greatest(*_ends(axis, "low", "high"), F.lit(0.0)) for axis in "xyz")
+        span = _length(F.greatest(*_ends(axis, "high", "low")) for axis in "xyz")
+        is_settled = span < self._chord - SLACK_METRES
+        if find_nearest:
+            # A tile further off than the own tile is wide holds nobody's nearest.
+            width = _length(F.expr(f"own.high_{axis} - own.low_{axis}") for axis in "xyz")
+            is_settled &= (F.size("own.sites") > 1) & (gap > width + SLACK_METRES)
+        as_one_site = F.array(F.col("other.sites")[0].withField("weight", F.col("other.weight")))
+        within_reach = meetings.where(gap <= self._chord + SLACK_METRES).select(
+            F.col("own.sites").alias("own"),
+            F.when(is_settled, as_one_site).otherwise(F.col("other.sites")).alias("other"),
+            F.to_json("other.patch").alias("other_patch"),
         )
+        return compare_tiles(within_reach, self._chord, find_nearest)
 
     def _in_space(self, sites: DataFrame) -> DataFrame:
         """Add the point in metres, and its patch: a cube whose diagonal is shorter than a chord."""
@@ -129,7 +113,7 @@ class SiteIndex:
     def _bundles(self, sites: DataFrame, name: str) -> DataFrame:
         """One row per tile: the keys, and a struct of its sites, weight and bounding box."""
         tile = [*self._keys, "patch", "tile"]
-        site = "struct(curve, site, weight, latitude, longitude, x, y, z)"
+        site = "struct(site, weight, latitude, longitude, x, y, z)"
         box = ", ".join(f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}" for axis in "xyz")
         bundle = f"patch, sort_array(collect_list({site})) AS sites, sum(weight) AS weight, {box}"
         spread = sites.repartition(task_count(sites.sparkSession), *tile)
@@ -137,18 +121,14 @@ class SiteIndex:
         return bundled.select(*self._keys, name)
 
 
-def _squared(difference: str) -> str:
-    """The squared length of a vector, given a component with ``#`` in place of the axis."""
-    terms = [difference.replace("#", axis) for axis in "xyz"]
-    return f"({' + '.join(f'({term}) * ({term})' for term in terms)})"
+def _length(components: Iterable[Column]) -> Column:
+    return F.sqrt(sum(component**2 for component in components))
 
 
-def _great_circle(one: str, other: str) -> str:
-    haversine = f"""
-        pow(sin(radians({other}.latitude - {one}.latitude) / 2), 2)
-        + cos(radians({one}.latitude)) * cos(radians({other}.latitude))
-          * pow(sin(radians({other}.longitude - {one}.longitude) / 2), 2)"""
-    return f"{2 * EARTH_RADIUS_METRES} * asin(sqrt(least({haversine}, 1D)))"
+def _ends(axis: str, to_end: str, from_end: str) -> list[Column]:
+    """Along an axis, from one end of either tile's box to an end of the opposite tile's."""
+    sides = itertools.permutations(("own", "other"))
+    return [F.expr(f"{one}.{to_end}_{axis} - {two}.{from_end}_{axis}") for one, two in sides]
 
 
 def _cell(tile: str, shift: Sequence[int]) -> str:

@@ -54,13 +54,14 @@ def dense_core(links: DataFrame, min_links: int = 5) -> DataFrame:
 
     businesses = graph.links.groupBy(BUSINESS).count().where(F.col("count") >= min_links)
     count_before = None
-    while True:
-        users = standing(businesses, BUSINESS, "reviewer_links")
-        businesses = materialize(standing(users, USER, "business_links"))
-        if (count := businesses.count()) == count_before:
-            break
-        count_before = count
-    core = graph.attach(businesses, BUSINESS, graph.attach(users, USER))
+    with graph:
+        while True:
+            users = standing(businesses, BUSINESS, "reviewer_links")
+            businesses = materialize(standing(users, USER, "business_links"))
+            if (count := businesses.count()) == count_before:
+                break
+            count_before = count
+    core = lookup(graph.attach(users, USER), businesses, [BUSINESS], "inner", like=graph.links)
     return core.select(USER, BUSINESS, "reviewer_links", "business_links")
 
 
@@ -93,7 +94,8 @@ def page_rank(links: DataFrame, iterations: int = 10) -> DataFrame:
     degree = F.count("*").alias("degree")
     start = graph.links.groupBy(first_side).agg(degree, F.lit(1.0).alias("score"))
     score = (1 - _DAMPING) + _DAMPING * F.sum(F.col("score") / F.col("degree"))
-    scores = graph.bounce(start, first_side, iterations, degree, score.alias("score"))
+    with graph:
+        scores = graph.bounce(start, first_side, iterations, degree, score.alias("score"))
     return scores.withColumnRenamed("degree", "reviewer_count")
 
 

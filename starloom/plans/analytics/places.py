@@ -36,10 +36,11 @@ def find_competitors(business_records: DataFrame, radius_metres: float = 1000) -
     index = SiteIndex(places, "gmap_id", radius_metres, keys=["main_category"])
     around = (
         index.within_reach(index.sites, find_nearest=True)
-        .groupBy("site", "candidate")
-        .agg(F.sum("other_weight").alias("places"))
         .groupBy("site")
-        .agg(F.sum("places").alias("places"), F.min("candidate").alias("nearest"))
+        .agg(
+            F.sum("other_weight").alias("places"),
+            F.expr("min(struct(metres, nearest)) FILTER (WHERE metres < double('inf')) AS best"),
+        )
     )
     # At a shared position everyone's nearest is the smallest id, whose own is the second smallest.
     placed = index.places_by_site()
@@ -49,8 +50,8 @@ def find_competitors(business_records: DataFrame, radius_metres: float = 1000) -
         "gmap_id",
         "main_category",
         "places - 1 AS competitor_count",
-        "if(gmap_id = site, coalesce(second, nearest.site), site) AS nearest_gmap_id",
-        "if(second IS NULL, nearest.metres, 0D) AS nearest_metres",
+        "if(gmap_id = site, coalesce(second, best.nearest), site) AS nearest_gmap_id",
+        "if(second IS NULL, best.metres, 0D) AS nearest_metres",
     )
 
 
@@ -70,8 +71,8 @@ def find_districts(
     is_core = F.col("neighbour_count") >= min_neighbours
     cores = sites.where(is_core)
 
-    touched = index.within_reach(cores).select("site", "other_patch").distinct()
-    touched = materialize(touched.selectExpr("site", "to_json(other_patch) AS node"))
+    touched = index.within_reach(cores).selectExpr("site", "other_patch AS node")
+    touched = materialize(touched.distinct())
     core_patches = cores.selectExpr("site", "to_json(patch) AS node")
     edges = core_patches.withColumnRenamed("node", "own").join(touched, "site").drop("site")
     labels = connected_components(edges.distinct())

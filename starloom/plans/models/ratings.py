@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.reviews import MIDDLE_RATING, clamp_rating, is_rated
 from starloom.operators.bipartite import BipartiteGraph
-from starloom.operators.joins import lookup_all
+from starloom.operators.joins import lookup, lookup_all
 from starloom.plans.models.holdout import split_reviews
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
@@ -41,8 +41,10 @@ class OffsetModel:
             (F.sum(unexplained) / (F.sum("rows") + damping)).alias("offset"),
         ]
         first = graph.links.withColumn("offset", F.lit(0.0)).groupBy("gmap_id").agg(*fitted)
-        businesses = materialize(graph.bounce(first, "gmap_id", 2 * (iterations - 1), *fitted))
-        users = graph.send(businesses.select("gmap_id", "offset"), "gmap_id", *fitted)
+        with graph:
+            businesses = graph.bounce(first, "gmap_id", 2 * (iterations - 1), *fitted)
+        explained = lookup(graph.links, businesses.select("gmap_id", "offset"), ["gmap_id"])
+        users = explained.groupBy("user_id").agg(*fitted)
         return cls(mean, businesses, users)
 
     def predict(self, pairs: DataFrame) -> DataFrame:

@@ -65,7 +65,9 @@ def topic_mixes(
     if vocabulary := telling_words(counts, vocabulary_size):
         documents = materialize(_documents(counts, vocabulary))
         model = LDA(k=topics, maxIter=iterations, learningOffset=1.0, seed=seed)
-        model.setSubsamplingRate(min(1.0, _BUSINESSES_PER_UPDATE / documents.count()))
+        # The mini-batches add up to at least one pass over all businesses.
+        share_per_update = max(_BUSINESSES_PER_UPDATE / documents.count(), 1 / iterations)
+        model.setSubsamplingRate(min(share_per_update, 1.0))
         model = model.fit(documents)
         strongest = (-model.topicsMatrix().toArray().T).argsort(kind="stable")[:, :_TOP_WORDS]
         labels = [", ".join(vocabulary[index] for index in row) for row in strongest]

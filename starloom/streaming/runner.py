@@ -24,8 +24,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One store per partition for a join of two streams, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # On a mounted file system, Spark's default way of committing a checkpoint file starts several
 # shell commands. A plain rename is atomic there, and Hadoop already keeps a checksum per file.

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
 from starloom.plans.shop import sales
+from starloom.session import run_together
 from starloom.sources.batch_tables import BatchTable, KeyedTable
 from starloom.sources.scratch import materialize, new_folder
 from starloom.sources.tables import read_table
 from starloom.streaming.runner import replay, run_stream
 
+_SIGN_UP_SCHEMA = "user_id bigint, signed_up_at timestamp_ntz"
+_ORDER_COLUMNS = "order_id bigint, user_id bigint, product_id bigint, quantity int"
+_ORDER_SCHEMA = f"{_ORDER_COLUMNS}, ordered_at timestamp_ntz"
+_MATCH_SCHEMA = f"{_ORDER_COLUMNS}, signed_up_at timestamp_ntz, ordered_at timestamp_ntz"
+_ON_FIRST_DAY = "ordered_at - signed_up_at BETWEEN INTERVAL 0 HOURS AND INTERVAL 24 HOURS"
+
 
 def keep_daily_sales(
     orders: DataFrame, products: DataFrame, folder: str, interval: str | None = None
@@ -29,37 +36,38 @@ def keep_daily_sales(
 
 
 def append_first_day_orders(
-    users: DataFrame, orders: DataFrame, folder: str, lanes: int = 4, interval: str | None = None
+    users: DataFrame, orders: DataFrame, folder: str, interval: str | None = None
 ) -> DataFrame:
     """Store each order placed within 24 hours of its user's sign-up, whichever arrives first.
 
-    The streams meet on user, day and lane, so a busy user's orders are spread over many state
-    partitions. A sign-up waits in every lane of the two days that it can match.
+    Either side may come any time later, so a join of the two streams would keep every order in its
+    state for good, a busy user's all in one partition. A user signs up only once, however. An order
+    therefore waits only until its user is known, and is then matched or forgotten.
     """
+    spark = orders.sparkSession
+    sign_ups = BatchTable(spark, f"{folder}/sign_ups", _SIGN_UP_SCHEMA)
+    waiting = BatchTable(spark, f"{folder}/waiting_orders", _ORDER_SCHEMA)
+    matches = BatchTable(spark, f"{folder}/first_day_orders", _MATCH_SCHEMA)
+
+    def write_batch(events: DataFrame, batch_no: int) -> None:
+        sign_ups.write(events.where("order_id IS NULL"), batch_no)
+        arrived = events.where("order_id IS NOT NULL").drop("signed_up_at")
+        undecided = arrived.unionByName(waiting.read(before=batch_no))
+        known = sign_ups.read(before=batch_no + 1).selectExpr("*", "true AS is_known")
+        met = lookup(undecided, known, ["user_id"])
+        run_together(
+            events.sparkSession,
+            lambda: matches.write(met.where(_ON_FIRST_DAY), batch_no),
+            lambda: waiting.write_snapshot(met.where("is_known IS NULL"), batch_no),
+        )
+
     placed = orders.where("user_id IS NOT NULL AND created_at IS NOT NULL").selectExpr(
-        "id AS order_id",
-        "user_id",
-        "product_id",
-        "quantity",
-        "created_at AS ordered_at",
-        "unix_date(date(created_at)) AS day",
-        f"pmod(hash(id), {lanes}) AS lane",
+        "id AS order_id", "user_id", "product_id", "quantity", "created_at AS ordered_at"
     )
-    signed_up = (
-        users.where("created_at IS NOT NULL")
-        .selectExpr("id AS user_id", "created_at AS signed_up_at")
-        .withColumn("day", F.expr("unix_date(date(signed_up_at))"))
-        .withColumn("day", F.expr("explode(array(day, day + 1))"))
-        .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
-    )
-    matches = (
-        placed.join(signed_up, ["user_id", "day", "lane"])
-        .where("ordered_at - signed_up_at BETWEEN INTERVAL 0 HOURS AND INTERVAL 24 HOURS")
-        .select("order_id", "user_id", "product_id", "quantity", "signed_up_at", "ordered_at")
-    )
-    table = BatchTable(orders.sparkSession, f"{folder}/first_day_orders", matches.schema)
-    run_stream(matches, table.write, folder, interval=interval)
-    return table.read()
+    signed_up = users.selectExpr("id AS user_id", "created_at AS signed_up_at")
+    both = placed.unionByName(signed_up, allowMissingColumns=True)
+    run_stream(both, write_batch, folder, interval=interval)
+    return matches.read()
 
 
 def stream_sales_report(

@@ -7,8 +7,8 @@ from starloom.session import build_session
 from tests import awkward
 from tests.support import plans_for_large_data, write_tables
 
-# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
-SHORT_JOB_FLAGS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms2g"
+# The tests run thousands of tiny jobs, each with generated code of its own.
+JVM_FLAGS = "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms4g"
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": f"{SHORT_JOB_FLAGS} -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{JVM_FLAGS} -Dderby.system.home={home}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,6 +1,7 @@
 """Typed values from loose JSON. The broken lines are made up for these tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -73,14 +74,36 @@ def test_a_line_is_parsed_once_and_in_the_jvm(spark, small_tables, capsys):
 
 
 def test_no_line_can_pass_for_a_record_by_imitating_the_seal(spark):
-    forged = ['{},{"_seal":"1"}]}', '{}],"x":[1', '{},"x":2', '{"a":[1,]}', '{"text":tru}']
-    forged += ['{}],"sealed":[{}', '{"unknown":"\\x"}', '{"unknown":[NaN]}', '{"pics":{"a" 1}}']
-    sound = ['{"_seal":[1],"broken":2,"sealed":3}', '{"resp":{"a":1,"a":2}}']
+    forged = ['{"_seal":"1"}}', '{"a":{"b":1}', '{"a":"}', '[{"a":1}', '{"a":[1,]}', "{,}", "}"]
+    forged += ['{"text":tru}', '{"unknown":"\\x"}', '{"unknown":[NaN]}', '{"pics":{"a" 1}}']
+    sound = ['{"_seal":[1],"broken":2}', '{"resp":{"a":1,"a":2}}', " { \t} \r", '{"a":"é}"}']
     lines = lines_of(spark, review_Ohio=forged + sound)
     records = decode.decode_reviews(lines, "line_text").select("line_text")
     assert_same_rows(records, [(line,) for line in sound])
 
 
+def test_randomly_damaged_lines_are_judged_as_the_standard_parser_judges_them(spark):
+    def verdict(line):
+        try:
+            value = json.loads(line, parse_constant=int)
+        except ValueError:
+            return "malformed"
+        return None if isinstance(value, dict) else "not_object"
+
+    dice = random.Random(5)
+    review = {"name": 'é"}', "time": 10, "x": [{"y": "\\"}, -1.5e-9], "resp": {"text": True}}
+    sound, damaged = [json.dumps(review, ensure_ascii=False), "{}", "[{}]", "null"], []
+    for line in dice.choices(sound, [9, 1, 1, 1], k=5000):
+        for _ in range(dice.randint(1, 2)):
+            start = dice.randint(0, len(line))
+            inserted = dice.choice(["", "", "NaN", *'{}[]",:\\\' \t\x0c0.e-'])
+            line = line[:start] + inserted + line[start + dice.choice([0, 1, 1, 9, 99]) :]
+        damaged.append(line)
+    judged = decode.with_fields(lines_of(spark, review_Ohio=damaged))
+    expected = [(line, verdict(line)) for line in damaged]
+    assert_same_rows(judged.select("line_text", decode.skip_reason()), expected)
+
+
 def test_integers_beyond_64_bits_are_still_profiled_as_integers(spark):
     lines = [f'{{"n": {number}}}' for number in ("9" * 25, "9" * 50, "9" * 25 + ".0", "1e30")]
     profile = validation.profile_fields(lines_of(spark, review_Ohio=lines))

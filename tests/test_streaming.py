@@ -1,5 +1,7 @@
 """Streams that are stopped and resumed, and rows that arrive late."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,10 +12,15 @@ from starloom.sources.tables import SCHEMAS
 from starloom.streaming.ingest import IngestedTables
 from starloom.streaming.runner import REPLAY_BATCHES
 from starloom.streaming.sessions import keep_sessions
+from starloom.streaming.shop import append_first_day_orders
 from tests.support import assert_same_rows, failing, frame, sql_rows, tuples, write_gzip
 
 STREAMS = {name: job for name, job in catalog.jobs().items() if name.startswith("stream_")}
-WRITES_PER_BATCH = {"stream_raw_ingest": 3, "stream_reviewer_sessions": 2}
+WRITES_PER_BATCH = {
+    "stream_raw_ingest": 3,
+    "stream_reviewer_sessions": 2,
+    "stream_signup_orders": 2,
+}
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -44,6 +51,24 @@ def test_a_late_review_unites_two_sessions(spark, tmp_path, monkeypatch, batches
     assert arrive((-30, "a"), (-30, "a")) == [(-30, 60, 5, 2), (91, 91, 1, 0)]
 
 
+def test_an_order_waits_only_until_its_user_is_known(spark, tmp_path):
+    def arrive(**tables):
+        streams = []
+        for name in ("shop_users", "shop_orders"):
+            folder = f"{tmp_path}/{name}"
+            frame(spark, tables.get(name, []), name).write.mode("append").parquet(folder)
+            streams.append(spark.readStream.schema(SCHEMAS[name]).parquet(folder))
+        matches = append_first_day_orders(*streams, str(tmp_path))
+        waiting = BatchTable(spark, f"{tmp_path}/waiting_orders", "order_id bigint").read()
+        return [sorted(row.order_id for row in rows.collect()) for rows in (matches, waiting)]
+
+    monday, tuesday, wednesday = (datetime(2024, 1, day) for day in (1, 2, 3))
+    orders = [(1, 7, None, 1, tuesday), (2, 7, None, 1, wednesday), (3, 8, None, 1, monday)]
+    assert arrive(shop_orders=orders) == [[], [1, 2, 3]]
+    assert arrive(shop_users=[{"id": 7, "created_at": monday}]) == [[1], [3]]
+    assert arrive(shop_users=[{"id": 8}], shop_orders=[(4, 7, 1, 1, monday)]) == [[1, 4], []]
+
+
 def test_files_are_picked_up_once_as_they_land(spark, tmp_path):
     landing_dir = tmp_path / "landing"
     tables = IngestedTables(spark, str(tmp_path / "tables"))
