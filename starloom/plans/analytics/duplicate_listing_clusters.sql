@@ -1,6 +1,7 @@
 -- uses: current_businesses
 WITH RECURSIVE named AS (
-    SELECT *, regexp_replace(trim(lower(name), ' '), ' +', ' ', 'g') AS plain FROM current_businesses
+    SELECT *, regexp_replace(trim(lower(name), ' '), ' +', ' ', 'g') AS plain
+    FROM current_businesses
 ), matches AS MATERIALIZED (
     SELECT a.gmap_id AS one, b.gmap_id AS other
     FROM named a JOIN named b USING (plain)

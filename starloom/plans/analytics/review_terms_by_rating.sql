@@ -7,7 +7,8 @@ SELECT word, low_reviews, high_reviews,
        ((low_reviews + 1) / (SELECT count(*) + 2 FROM used WHERE is_low))
        / ((high_reviews + 1) / (SELECT count(*) + 2 FROM used WHERE NOT is_low)) AS complaint_ratio
 FROM (
-    SELECT word, count(*) FILTER (is_low) AS low_reviews, count(*) FILTER (NOT is_low) AS high_reviews
+    SELECT word, count(*) FILTER (is_low) AS low_reviews,
+           count(*) FILTER (NOT is_low) AS high_reviews
     FROM (SELECT is_low, unnest(words) AS word FROM used)
     GROUP BY word
     HAVING count(*) >= 20

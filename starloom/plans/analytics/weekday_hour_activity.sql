@@ -10,5 +10,6 @@ SELECT c.state, dayname(moment) AS day_of_week_name, hour(moment)::INT AS hour,
        avg(stars) AS avg_rating
 FROM cells c
 LEFT JOIN dated_reviews r
-    ON r.state = c.state AND dayname(written_at) = dayname(moment) AND hour(written_at) = hour(moment)
+    ON r.state = c.state AND dayname(written_at) = dayname(moment)
+       AND hour(written_at) = hour(moment)
 GROUP BY c.state, moment, total

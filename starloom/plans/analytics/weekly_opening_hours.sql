@@ -15,7 +15,8 @@ WITH entries AS (
     SELECT *,
            try_cast(r.h1 AS INT) % 12 * 60 + ('0' || r.m1)::INT
                + if((r.half1 || r.half2)[1] = 'P', 720, 0) AS opens,
-           try_cast(r.h2 AS INT) % 12 * 60 + ('0' || r.m2)::INT + if(r.half2 = 'PM', 720, 0) AS closes
+           try_cast(r.h2 AS INT) % 12 * 60 + ('0' || r.m2)::INT
+               + if(r.half2 = 'PM', 720, 0) AS closes
     FROM ranges
 )
 SELECT gmap_id, entry_no, day_name, span,

@@ -10,12 +10,14 @@ SELECT file_name, line_no, landed_at,
        number['latitude'] AS latitude,
        nullif(CASE field['category'][1]
                   WHEN '"' THEN json_extract_string(field['category'], '$')
-                  WHEN '[' THEN array_to_string(json_extract_string(field['category'], '$[*]'), ', ')
+                  WHEN '['
+                  THEN array_to_string(json_extract_string(field['category'], '$[*]'), ', ')
               END, '') AS category,
        number['avg_rating'] AS avg_rating,
        try_cast(regexp_extract(field['num_of_reviews'], '^-?\d+$') AS BIGINT) AS num_of_reviews,
        field['price'] ->> '$' AS price,
-       CASE WHEN regexp_full_match(field['hours'], '\[((null|\[((null|"(\\.|[^"\\])*"),?)*\]),?)*\]')
+       CASE WHEN regexp_full_match(field['hours'],
+                                   '\[((null|\[((null|"(\\.|[^"\\])*"),?)*\]),?)*\]')
             THEN field['hours'] END AS hours
 FROM parsed_lines
 WHERE is_meta AND is_object

@@ -18,7 +18,7 @@ from starloom.plans.warehouse.records import typed_businesses, typed_reviews
 from starloom.session import run_together
 from starloom.sources import landing
 from starloom.sources.batch_tables import BATCH_NO, BatchTable
-from starloom.sources.scratch import materialize, new_folder
+from starloom.sources.scratch import cleared_afterwards, materialize, new_folder
 from starloom.sources.tables import read_table, read_tables
 
 _IS_WAITING = "business_sk IS NULL AND gmap_id IS NOT NULL"
@@ -83,8 +83,10 @@ class GrowingStar:
         days = pending.select(F.unix_date("load_date")).distinct().collect()
         for (day,) in sorted(days):
             todays = pending.where(F.unix_date("load_date") == day)
-            delivery = Delivery.decode(read(todays.select("file_name")))
-            self.append(delivery.reviews(), delivery.businesses(), todays, delivery.skipped_lines())
+            with cleared_afterwards(self.spark):
+                decoded = Delivery.decode(read(todays.select("file_name")))
+                skipped = decoded.skipped_lines()
+                self.append(decoded.reviews(), decoded.businesses(), todays, skipped)
 
     def append(
         self,

@@ -9,6 +9,7 @@ SELECT state, was_reloaded, count(*) AS review_count, count(DISTINCT user_id) AS
 FROM (
     SELECT * FROM reloaded
     UNION ALL
-    SELECT state, false, user_id, gmap_id, rating FROM typed_reviews ANTI JOIN reloaded USING (state)
+    SELECT state, false, user_id, gmap_id, rating
+    FROM typed_reviews ANTI JOIN reloaded USING (state)
 )
 GROUP BY ALL

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Returns their results in order. All actions end before the first failure is raised.
     """
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [future.result() for future in futures]

@@ -7,7 +7,7 @@ A job that was stopped can therefore repeat its last batch without losing or dou
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +36,13 @@ class BatchTable:
         path: str,
         schema: StructType | str,
         committed_by: BatchTable | None = None,
+        max_batches: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.committed_by = committed_by
+        self.max_batches = max_batches or MAX_BATCHES
 
     def batch_numbers(self) -> list[int]:
         """The batches that make up the table, oldest first."""
@@ -57,6 +59,20 @@ class BatchTable:
         """Make ``rows`` the whole content. Older folders are no longer read and may be expired."""
         return self._write(rows, batch_no, "snapshot")
 
+    def add(
+        self,
+        rows: DataFrame,
+        batch_no: int,
+        fold: Callable[[DataFrame, DataFrame], DataFrame] = DataFrame.unionByName,
+    ) -> DataFrame:
+        """Like :meth:`write`, for a table that is read often and must not splinter.
+
+        Once ``max_batches`` have piled up, a snapshot of ``fold(content, rows)`` is written.
+        """
+        if len(self._live_folders(batch_no)) < self.max_batches:
+            return self.write(rows, batch_no)
+        return self.write_snapshot(fold(self.read(batch_no), rows.to(self.schema)), batch_no)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content, or its content as it was before the given batch."""
         return self.read_numbered(before).drop(BATCH_NO)
@@ -98,8 +114,6 @@ class KeyedTable(BatchTable):
     """A table with one row per key: the one from the newest batch that holds the key.
 
     A batch stores only the rows it changes, so its cost follows the change and not the table.
-    Once ``max_batches`` have piled up, the next upsert folds them into a snapshot, which keeps
-    reads cheap.
     """
 
     def __init__(
@@ -109,18 +123,14 @@ class KeyedTable(BatchTable):
         schema: StructType | str,
         keys: Sequence[str],
         committed_by: BatchTable | None = None,
-        max_batches: int = MAX_BATCHES,
+        max_batches: int | None = None,
     ):
-        super().__init__(spark, path, schema, committed_by)
+        super().__init__(spark, path, schema, committed_by, max_batches)
         self.keys = list(keys)
-        self.max_batches = max_batches
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Insert or replace ``rows``, which hold no key twice. Null is a key like any other."""
-        if len(self._live_folders(batch_no)) < self.max_batches:
-            self.write(rows, batch_no)
-        else:
-            self.write_snapshot(self._overlay(self.read(batch_no), rows), batch_no)
+        self.add(rows, batch_no, self._overlay)
 
     def read_numbered(self, before: int | None = None) -> DataFrame:
         paths = list(self._live_folders(before).values())

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,7 @@ SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +52,24 @@ def _run_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the working space, valid until the application ends."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def cleared_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Give a block a working space of its own, which is made here and removed when it ends.
+
+    A job that runs batch after batch would otherwise fill the shared folder.
+    """
+    path = new_folder(spark, "block")
+    file_system, location = folders.resolve(spark, path)
+    file_system.mkdirs(location)
+    token = _block_folder.set(path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources import folders
-from starloom.sources.scratch import SHORT_LIVED
+from starloom.sources.scratch import SHORT_LIVED, cleared_afterwards
 from starloom.sources.tables import replacing_writer
 
 REPLAY_BATCHES = 3
@@ -50,9 +50,14 @@ def run_stream(
     replaces by batch number stores every row exactly once. The call returns when all input that
     has arrived is processed, unless an ``interval`` such as "1 minute" asks it to keep watching.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
     spark = stream.sparkSession
+
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
+        with cleared_afterwards(spark):
+            write_batch(batch, batch_no)
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
     for_folder = _MOUNTED_FOLDER_SETTINGS if folders.is_mounted(spark, folder) else {}
     with _default_settings(spark, _STATE_SETTINGS | for_folder):
         query = writer.start(checkpointLocation=f"{folder}/checkpoint")

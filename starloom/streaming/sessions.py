@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import epoch
 from starloom.operators.joins import hot_keys, is_hot, lookup
-from starloom.sources.batch_tables import BATCH_NO, MAX_BATCHES, BatchTable
+from starloom.sources.batch_tables import BATCH_NO, BatchTable
 from starloom.sources.scratch import new_folder
 from starloom.sources.tables import read_table
 from starloom.streaming.runner import replay, run_stream
@@ -94,14 +94,10 @@ def keep_sessions(
     sessions = BatchTable(reviews.sparkSession, f"{folder}/sessions", _SESSION_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        touched = visits.write(count_visits(batch, gap_ms), batch_no).select("user_id").distinct()
+        touched = visits.add(count_visits(batch, gap_ms), batch_no).select("user_id").distinct()
         rebuilt = sessions_of(visits.read_numbered(before=batch_no + 1), touched, gap_ms)
         grown = rebuilt.where(F.col(BATCH_NO) == batch_no).drop(BATCH_NO)
-        if (batch_no + 1) % MAX_BATCHES:
-            sessions.write(grown, batch_no)
-        else:
-            current = without_outgrown(sessions.read(before=batch_no).unionByName(grown))
-            sessions.write_snapshot(current, batch_no)
+        sessions.add(grown, batch_no, lambda old, new: without_outgrown(old.unionByName(new)))
 
     run_stream(reviews.select(*_REVIEW_COLUMNS), write_batch, folder, interval=interval)
     return without_outgrown(sessions.read())

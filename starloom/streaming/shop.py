@@ -50,7 +50,7 @@ def append_first_day_orders(
     matches = BatchTable(spark, f"{folder}/first_day_orders", _MATCH_SCHEMA)
 
     def write_batch(events: DataFrame, batch_no: int) -> None:
-        sign_ups.write(events.where("order_id IS NULL"), batch_no)
+        sign_ups.add(events.where("order_id IS NULL"), batch_no)
         arrived = events.where("order_id IS NOT NULL").drop("signed_up_at")
         undecided = arrived.unionByName(waiting.read(before=batch_no))
         known = sign_ups.read(before=batch_no + 1).selectExpr("*", "true AS is_known")

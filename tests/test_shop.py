@@ -1,14 +1,24 @@
 """What the shop jobs store, and how they behave when repeated or stopped."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from starloom import catalog
 from starloom.plans.shop import deletes, loads, sales
 from starloom.sources.batch_tables import BatchTable
+from starloom.sources.database import Database
 from starloom.sources.tables import read_table
-from tests.support import assert_same_rows, failing, read_rows, sql_rows, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    failing,
+    frame,
+    read_rows,
+    sql_rows,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize("kind", ["user", "product", "order"])
@@ -47,6 +57,31 @@ def test_a_later_feed_continues_the_ids_and_respects_earlier_emails(spark, tmp_p
     ]
 
 
+def test_a_new_shop_from_its_first_inserts_to_its_report(spark, tmp_path):
+    def load(kind, offers, judge):
+        inserts = frame(spark, [(n, *offer) for n, offer in enumerate(offers)], f"{kind}_inserts")
+        table = loads.ShopTable(spark, str(tmp_path), f"shop_{kind}s")
+        table.load(inserts, judge, "2024-03-01 12:00:00")
+        return table.rows.read()
+
+    # Made-up people and goods.
+    people = [("Al", "al@example.org"), ("Bo", "bo@example.org")]
+    goods = [("Desk", "999.99", 10), ("Chair", "499.99", 25), ("Lamp", "79.99", 50)]
+    placed = [(1, 1, 3), (1, 2, 2), (1, 3, 2), (2, 2, 1), (2, 2, 1)]
+    users = load("user", people, lambda new: loads.judge_users(new, frame(spark, [], "shop_users")))
+    products = load("product", goods, loads.judge_products)
+    orders = load("order", placed, lambda new: loads.judge_orders(new, users, products))
+
+    database = Database.embedded(spark, str(tmp_path))
+    database.replace(products, "products")
+    database.replace(orders, "orders")
+    assert tuples(sales.refresh_database_report(spark, database)) == [
+        (datetime(2024, 3, 1, 12), 1, "Desk", 3, Decimal("2999.97")),
+        (datetime(2024, 3, 1, 12), 2, "Chair", 4, Decimal("1999.96")),
+        (datetime(2024, 3, 1, 12), 3, "Lamp", 2, Decimal("159.98")),
+    ]
+
+
 def test_inserts_count_once_despite_stops_and_repeats(spark, awkward_tables, tmp_path):
     with failing(BatchTable, "write", after=2, late=True), pytest.raises(OSError):
         sales.sales_report_incremental(spark, awkward_tables, str(tmp_path))

@@ -1,9 +1,11 @@
 """Batch tables and the shared working space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from starloom.session import run_together
 from starloom.sources import scratch
 from starloom.sources.batch_tables import BatchTable, KeyedTable
 from tests.support import assert_same_rows, frame, tuples
@@ -43,6 +45,19 @@ def test_steps_are_written_to_the_folder_the_session_names(spark):
     assert spark.conf.get(scratch.SHARED_FOLDER_SETTING) in file
 
 
+def test_a_block_removes_its_own_steps_and_no_others(spark):
+    def stored_step():
+        [file] = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    before = stored_step()
+    with scratch.cleared_afterwards(spark):
+        inside = [stored_step(), *run_together(spark, stored_step)]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and stored_step().exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

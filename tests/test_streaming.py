@@ -35,9 +35,9 @@ def test_a_stream_stopped_before_its_commit_resumes_exactly(spark, awkward_table
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize("batches_per_snapshot", [2, 16])
+@pytest.mark.parametrize("batches_per_snapshot", [1, 16])
 def test_a_late_review_unites_two_sessions(spark, tmp_path, monkeypatch, batches_per_snapshot):
-    monkeypatch.setattr("starloom.streaming.sessions.MAX_BATCHES", batches_per_snapshot)
+    monkeypatch.setattr("starloom.sources.batch_tables.MAX_BATCHES", batches_per_snapshot)
 
     def arrive(*visits):
         rows = [{"user_id": "u", "review_time": m * MINUTE_MS, "gmap_id": b} for m, b in visits]
