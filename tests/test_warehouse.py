@@ -103,6 +103,8 @@ def test_a_stopped_daily_run_resumes_without_fetching_again(spark, awkward_table
     status = spark.read.json(f"{tmp_path}/runs/monday/status").where("stage = 'transform'")
     attempts = [(1, "failed"), (1, "failed"), (2, "failed"), (2, "succeeded")]
     assert_same_rows(status.select("attempt", "status"), attempts)
+    with pytest.raises(daily_run.OtherStatesError):
+        daily_run.daily_ingest_run(spark, awkward_tables, str(tmp_path), ["Ohio"], "monday")
 
 
 def test_an_empty_manifest_changes_no_table(spark, awkward_tables, tmp_path):
