@@ -78,12 +78,12 @@ class SiteIndex:
             width = _length(F.expr(f"own.high_{axis} - own.low_{axis}") for axis in "xyz")
             is_settled &= (F.size("own.sites") > 1) & (gap > width + SLACK_METRES)
         as_one_site = F.array(F.col("other.sites")[0].withField("weight", F.col("other.weight")))
-        within_reach = meetings.where(gap <= self._chord + SLACK_METRES).select(
+        close = meetings.where(gap <= self._chord + SLACK_METRES).select(
             F.col("own.sites").alias("own"),
             F.when(is_settled, as_one_site).otherwise(F.col("other.sites")).alias("other"),
             F.to_json("other.patch").alias("other_patch"),
         )
-        return compare_tiles(within_reach, self._chord, find_nearest)
+        return compare_tiles(close, self._chord, find_nearest)
 
     def _in_space(self, sites: DataFrame) -> DataFrame:
         """Add the point in metres, and its patch: a cube whose diagonal is shorter than a chord."""
