@@ -78,11 +78,11 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks[codes] = np.concatenate([batch[f"rank_{end}"] for end in "ab" for batch in chunk])
         by_rank = np.argsort(ranks)
         nodes = ends.dictionary.take(by_rank)
-        roots = _smallest_reachable(len(nodes), *np.split(np.argsort(by_rank)[codes], 2))
+        roots = smallest_reachable(len(nodes), *np.split(np.argsort(by_rank)[codes], 2))
         yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
 
-def _smallest_reachable(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def smallest_reachable(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Union-find on all edges at once: hook the larger root to the smaller, then flatten."""
     root = np.arange(node_count)
     while len(a):

@@ -33,6 +33,14 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def create_empty(spark: SparkSession, path: str) -> str:
+    """Make a folder to be filled with files, and return its URI. One that is in use is refused."""
+    if children(spark, path):
+        raise FileExistsError(f"{path} is not empty.")
+    create(spark, path)
+    return uri(spark, path)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of what lies directly in a folder; none if the folder is absent."""
     file_system, location = resolve(spark, path)

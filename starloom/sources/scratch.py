@@ -6,11 +6,13 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.session import session_settings
 from starloom.sources import folders
 from starloom.sources.tables import replace_table
 
@@ -18,8 +20,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Without dictionaries a short-lived table is written faster, and its size on disk is a better
 # guide to whether it may be broadcast.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
@@ -72,10 +76,32 @@ def cleared_afterwards(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def shuffles_cleared(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop each query's shuffle files as soon as it ends, for the length of a block.
+
+    In a chain of materialized steps nothing reads them again, and they would fill executors' disks.
+    """
+    return session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"})
+
+
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into the working space and return the written table.
 
     This cuts the lineage in a way that survives lost executors. Later steps also gain column
-    pruning, and a true size for choosing join strategies.
+    pruning, and a true size for choosing join strategies. ``options`` go to the Parquet writer.
+    """
+    path = new_folder(rows.sparkSession, "step")
+    step = replace_table(rows, path, **SHORT_LIVED, **options)
+    _step_folders[step] = path
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again.
+
+    Any other frame is left alone.
     """
-    return replace_table(rows, new_folder(rows.sparkSession, "step"), **SHORT_LIVED)
+    for step in steps:
+        if path := _step_folders.pop(step, None):
+            file_system, location = folders.resolve(step.sparkSession, path)
+            file_system.delete(location, True)

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.operators import joins, overlap, proximity
+from starloom.session import session_settings
 from starloom.sources import landing
 from starloom.sources.tables import SCHEMAS
 
@@ -90,21 +91,6 @@ def _agree(got, wanted):
     return got == wanted
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def plans_for_large_data(spark):
     """Make small inputs take the paths of large ones, in a session far from UTC."""
