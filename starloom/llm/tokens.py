@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -11,23 +12,36 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm.buffers import binary_cells, bounds_of, flat_bytes, portions
 from starloom.llm.corpus import spread
+from starloom.llm.word_hashes import hash_spans, lowered_bytes
 from starloom.operators.sizing import estimated_bytes
 
 DEFAULT_FILE = "word_bpe_49k.json"
 DEFAULT_END_ID = 2
 
 _TASK_BYTES = 128 << 20
-_PORTION_BYTES = 16 << 20
-_ENCODED_AT_ONCE_BYTES = 64 << 10
-_REMEMBERED_WORDS = 1_500_000
-_PROBE = "  It's a\ttest,\n\nof 12 3 wörds!\r\n\x0b\x0c ΟΔΟΣ ́x . . "
+_PORTION_BYTES = 256 << 10
+_STRINGS_AT_ONCE = 256
+_TABLE_BITS = 22
+_POOL_BYTES = 32 << 20
+_REMEMBERED = np.dtype([("hash", "u8"), ("start", "i4"), ("count", "i4")])
+
+_OTHER, _BLANK, _LETTER, _PUNCTUATION = range(4)
+_KINDS = {
+    _BLANK: string.whitespace,
+    _LETTER: string.ascii_letters,
+    _PUNCTUATION: string.punctuation,
+}
+_KIND_OF_BYTE = bytes(
+    next((kind for kind, members in _KINDS.items() if chr(byte) in members), _OTHER)
+    for byte in range(256)
+)
+_PROBE = "  It's A\ttest\n\nof 12 3 wörds \r\n\x0b\x0c " + "Ab".join(string.punctuation)
 
 
 @dataclass(frozen=True)
@@ -94,7 +108,12 @@ def ids_crc32(ids: str, id_type: str) -> Column:
 
 
 class _Encoder:
-    """One task's tokenizer. If it drops white space, each distinct word is encoded only once."""
+    """One task's tokenizer.
+
+    Many tokenizers ignore case and white space and never join a letter to the punctuation after it.
+    If a probe shows this one to be such, texts are cut there and each piece is encoded only once.
+    Pieces are remembered by a 64-bit hash in a table of fixed size.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         # Spark already runs one task per core.
@@ -102,38 +121,71 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = vocabulary.id_type
-        self._end = np.array([vocabulary.end_id], self._id_type).tobytes()
-        self._forget()
-        probe = pa.array([_PROBE])
-        self._drops_blanks = self._encode_by_words(probe) == self._encode(probe)
+        self._end_id, self._id_type = vocabulary.end_id, vocabulary.id_type
+        self._table = np.zeros(1 << _TABLE_BITS, _REMEMBERED)
+        self._pool = bytearray()
+        whole, _ = self._encode([_PROBE])
+        self._works_by_pieces = np.array_equal(whole, self._encode_by_pieces(pa.array([_PROBE]))[0])
 
     def encode_documents(self, texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("").cast(pa.string())
-        ids = self._encode_by_words(texts) if self._drops_blanks else self._encode(texts)
-        return pc.binary_join_element_wise(ids, self._end, b"")
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for portion in portions(texts, _ENCODED_AT_ONCE_BYTES):
-            strings = texts[portion].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(chain.from_iterable(lists), self._id_type)
-            parts.append(binary_cells(ids, ids.itemsize * bounds_of(list(map(len, lists)))))
-        return pa.concat_arrays(parts)
-
-    def _encode_by_words(self, texts: pa.Array) -> pa.Array:
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 4 * _PORTION_BYTES:
-            self._forget()
-        words = pc.ascii_split_whitespace(texts)
-        known = len(self._words)
-        # A dictionary lists values as it first meets them, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode(self._words[known:])])
-        ids, word_bounds = flat_bytes(self._word_ids.take(numbered.indices[known:]))
-        return binary_cells(ids, word_bounds[words.offsets.to_numpy()])
-
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        if self._works_by_pieces and not self._may_hold_special_tokens(texts):
+            ids, bounds = self._encode_by_pieces(texts)
+        else:
+            ids, bounds = self._encode(texts.fill_null("").to_pylist())
+        ended = np.insert(ids, bounds[1:], self._end_id)
+        return binary_cells(ended, ended.itemsize * (bounds + np.arange(len(bounds))))
+
+    def _may_hold_special_tokens(self, texts: pa.Array) -> bool:
+        lowered = lowered_bytes(texts)[0].tobytes()
+        special = self._tokenizer.get_added_tokens_decoder().values()
+        return any(token.content.encode().lower() in lowered for token in special)
+
+    def _encode(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the strings, and the bounds of each string among them."""
+        lists = []
+        for first in range(0, len(strings), _STRINGS_AT_ONCE):
+            some = strings[first : first + _STRINGS_AT_ONCE]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists += [encoding.ids for encoding in encodings]
+        ids = np.fromiter(chain.from_iterable(lists), self._id_type)
+        return ids, bounds_of(list(map(len, lists)))
+
+    def _encode_by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._pool) > _POOL_BYTES:
+            self._table[:], self._pool = 0, bytearray()
+        data, text_bounds = lowered_bytes(texts)
+        starts, ends = _pieces(data)
+        hashes = hash_spans(data, starts, ends)
+        slots = (hashes >> 64 - _TABLE_BITS).view(np.int64)
+        entries = self._table.take(slots)
+
+        missed = np.flatnonzero(entries["hash"] != hashes)
+        _, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new, text = missed[firsts], data.tobytes()
+        spans = zip(starts[new].tolist(), ends[new].tolist())
+        learnt = self._remember([text[a:b].decode(errors="replace") for a, b in spans], hashes[new])
+        entries[missed], self._table[slots[new]] = learnt[which], learnt
+
+        bounds = bounds_of(entries["count"])
+        places = np.repeat(entries["start"] - bounds[:-1], entries["count"]) + np.arange(bounds[-1])
+        ids = np.frombuffer(self._pool, self._id_type).take(places)
+        return ids, bounds[np.searchsorted(starts, text_bounds)]
+
+    def _remember(self, pieces: list[str], hashes: np.ndarray) -> np.ndarray:
+        """Add the pieces' ids to the pool, and return their entries for the table."""
+        ids, bounds = self._encode(pieces)
+        entries = np.empty(len(pieces), _REMEMBERED)
+        entries["hash"], entries["count"] = hashes, np.diff(bounds)
+        entries["start"] = len(self._pool) // ids.itemsize + bounds[:-1]
+        self._pool += ids.tobytes()
+        return entries
+
+
+def _pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where pieces start and end: at blanks, and between a letter and punctuation."""
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    is_cut = np.diff(kinds != _BLANK, prepend=False)
+    is_cut[1:] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
+    cuts = np.flatnonzero(is_cut)
+    opening = np.flatnonzero(kinds.take(cuts) != _BLANK)
+    return cuts.take(opening), cuts.take(opening + 1)

@@ -29,20 +29,33 @@ _NOT_BLANK = bytes_matching(WORD)
 
 def hash_words(texts: pa.Array, in_word: np.ndarray = _NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words with A-Z lowered, and the bounds of each text among them."""
-    # Blanks after each text part it from the next, and let a word be read eight bytes at a time.
-    lowered = pc.ascii_lower(texts.fill_null("").cast(pa.string()))
-    data, text_bounds = flat_bytes(pc.binary_join_element_wise(lowered, "", " " * 8))
+    data, text_bounds = lowered_bytes(texts)
     edges = np.flatnonzero(np.diff(in_word.take(data), prepend=False))
     starts, ends = edges[::2], edges[1::2]
+    return hash_spans(data, starts, ends), np.searchsorted(starts, text_bounds)
+
+
+def lowered_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with A-Z lowered, and their bounds. Eight blanks part each from the next."""
+    lowered = pc.ascii_lower(texts.fill_null("").cast(pa.string()))
+    return flat_bytes(pc.binary_join_element_wise(lowered, "", " " * 8))
+
 
-    n_chunks = (ends - starts + 7) >> 3
-    at = np.repeat(starts, n_chunks) + 8 * count_up(n_chunks)
-    bytes_left = np.repeat(ends, n_chunks) - at
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash non-empty spans of :func:`lowered_bytes`, reading them eight bytes at a time."""
     eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-    chunks = eight_bytes_from[at] & _LOW_BYTES.take(bytes_left, mode="clip")
-    running = np.cumsum(scramble(chunks + bytes_left.view(np.uint64) * GOLDEN))
-    hashes = np.diff(running[np.cumsum(n_chunks) - 1], prepend=np.uint64(0))
-    return hashes, np.searchsorted(starts, text_bounds)
+
+    def hash_chunks(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        chunks = eight_bytes_from[at] & _LOW_BYTES.take(np.minimum(bytes_left, 8))
+        return scramble(chunks + bytes_left.view(np.uint64) * GOLDEN)
+
+    lengths = ends - starts
+    hashes = hash_chunks(starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    further_chunks = (lengths[longer] - 1) >> 3
+    owner, skipped = np.repeat(longer, further_chunks), 8 + 8 * count_up(further_chunks)
+    np.add.at(hashes, owner, hash_chunks(starts[owner] + skipped, lengths[owner] - skipped))
+    return hashes
 
 
 def word_sequences(texts: pa.Array) -> Iterator[np.ndarray]:

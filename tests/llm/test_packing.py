@@ -1,4 +1,5 @@
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -28,14 +29,19 @@ def pieces(ids, max_length):
 
 @pytest.mark.parametrize("file, end_id", [("word_bpe_49k.json", 2), ("byte_bpe_50k.json", 70_000)])
 def test_ids_are_those_of_the_whole_text(spark, monkeypatch, file, end_id):
-    monkeypatch.setattr(tokens, "_PORTION_BYTES", 4000)
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 1000)
+    monkeypatch.setattr(tokens, "_PORTION_BYTES", 400)
+    monkeypatch.setattr(tokens, "_TABLE_BITS", 6)
+    monkeypatch.setattr(tokens, "_POOL_BYTES", 1000)
+    rng = random.Random(1)
+    parts = [*"aEsT'.,=<|1 \n\x1cÉİΣ\u0301\u0338\xa0", "ll", "re"]
+    documents = [(n, "".join(rng.choices(parts, k=n % 30))) for n in range(2000)]
+    documents += [(0, "<|ENDOFTEXT|>"), *odd_documents()]
     path = str(Path(os.environ["TOKENIZER_DIR"], file))
     vocabulary, tokenizer = Vocabulary.load(path, end_id), Tokenizer.from_file(path)
-    encoded = tuples(tokenize(documents_frame(spark, odd_documents()).coalesce(1), vocabulary))
+    encoded = tuples(tokenize(documents_frame(spark, documents).coalesce(1), vocabulary))
     expected = [
         (doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id])
-        for doc_id, text, *_ in odd_documents()
+        for doc_id, text, *_ in documents
     ]
     actual = [(i, n, np.frombuffer(ids, vocabulary.id_type).tolist()) for i, n, ids in encoded]
     assert_same_rows(actual, [(doc_id, len(ids), ids) for doc_id, ids in expected])
