@@ -48,7 +48,7 @@ SKIPPED_SCHEMA = "file_name string, line_no bigint, reason string, line_text str
 # Of two delivered lines, the later one is the greater in these columns.
 DELIVERY_ORDER = ["landed_at", "file_name", "line_no"]
 # Where a line is from: a table of lines has its number, and a scan of files its position.
-_ORIGIN = ("file_name", "line_no", "first_line", "position")
+_ORIGIN = ("file_name", "line_no", "first_line", "stated_line_no", "position")
 
 
 def with_fields(lines: DataFrame, names: Sequence[str] = ALL_FIELDS) -> DataFrame:
