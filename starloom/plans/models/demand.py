@@ -17,7 +17,7 @@ from starloom.sources.tables import read_tables
 
 DEFAULT_CUT_OFF = "2023-12-04 00:00:00"
 HORIZON_DAYS = 28
-HISTORY_PERIODS = 12
+BASELINE_PERIODS = 12
 
 # Times and rates below are per period of HORIZON_DAYS.
 _FORGETTING = 0.2
@@ -31,14 +31,15 @@ def forecast_demand(
     """Per product: the forecast for the horizon after ``cut_off``, a baseline and the outcome."""
     until_cut_off = F.lit(cut_off).cast("timestamp_ntz") - F.col("created_at")
     age = until_cut_off.cast("decimal(20,6)").cast("double") / (HORIZON_DAYS * 86_400)
-    in_history = f"age > 0 AND age <= {HISTORY_PERIODS}"
-    weight = f"if({in_history}, exp(-{_FORGETTING}D * age), 0D)"
+    history_periods = max(orders.agg(F.max(age)).first()[0] or 0, 1)
+    in_baseline = f"age > 0 AND age <= {BASELINE_PERIODS}"
+    weight = f"if(age > 0, exp(-{_FORGETTING}D * age), 0D)"
     sums = (
         orders.select("product_id", age.alias("age"))
         .groupBy("product_id")
         .agg(
             F.expr("count_if(age <= 0 AND age > -1) AS actual_orders"),
-            F.expr(f"count_if({in_history}) / {HISTORY_PERIODS} AS baseline_orders"),
+            F.expr(f"count_if({in_baseline}) / {BASELINE_PERIODS} AS baseline_orders"),
             F.expr(f"sum({weight}) AS orders"),
             F.expr(f"sum({weight} * age) AS ages"),
         )
@@ -46,23 +47,26 @@ def forecast_demand(
     per_product = products.selectExpr("id AS product_id").join(sums, "product_id", "left").fillna(0)
     # The median of a Poisson count, which is the guess with the least absolute error.
     median = F.expr("if(expected < ln(2), 0D, greatest(expected - 1 / 6, 1D))")
-    return per_product.withColumn("expected", _expected_orders()).select(
+    return per_product.withColumn("expected", _expected_orders(history_periods)).select(
         "product_id", "actual_orders", "baseline_orders", median.alias("forecast_orders")
     )
 
 
-def _expected_orders() -> Column:
+def _expected_orders(history_periods: float) -> Column:
     """The next period's orders for each growth on the grid, averaged by how well it fits."""
 
-    def integral(rate: float, length: float) -> float:
-        return math.expm1(rate * length) / rate if abs(rate) > 1e-9 else length
+    def log_integral(rate: float, length: float) -> float:
+        """Of exp(rate * t) up to ``length``, in a form that no length overflows."""
+        if abs(rate) < 1e-9:
+            return math.log(length)
+        return max(rate, 0) * length + math.log(-math.expm1(-abs(rate) * length) / abs(rate))
 
     scenarios = []
     for growth in _GROWTH_GRID:
-        exposure = integral(-growth - _FORGETTING, HISTORY_PERIODS)
+        log_exposure = log_integral(-growth - _FORGETTING, history_periods)
         prior = (growth / _GROWTH_PRIOR_SPREAD) ** 2 / 2
-        fit = f"-({growth}D * ages + {math.log(exposure)}D * orders + {prior}D)"
-        per_order = integral(growth, 1) / exposure
+        fit = f"-({growth}D * ages + {log_exposure}D * orders + {prior}D)"
+        per_order = math.exp(log_integral(growth, 1) - log_exposure)
         scenarios.append(f"struct({fit} AS fit, orders * {per_order}D AS next)")
     # Sorted, the best fit comes first; weights are taken relative to it so that none overflows.
     return F.expr(f"""

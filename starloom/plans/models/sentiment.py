@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +14,27 @@ from starloom.plans.models.holdout import split_reviews
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
 
-_RIDGE_PENALTY = 0.05
+_RIDGE_PENALTY = 0.002
+_ITERATIONS = 20
 
 
 def predict_from_text(
-    training: DataFrame, reviews: DataFrame, vocabulary_size: int = 1000, min_reviews: int = 10
+    training: DataFrame, reviews: DataFrame, n_features: int = 1 << 16
 ) -> DataFrame:
     """Add ``predicted_rating`` to ``reviews``, by ridge regression on the words they contain.
 
-    Up to 4,096 words are fitted in a single pass over the data, and more by L-BFGS.
+    Words are hashed into ``n_features``, so every word counts and no vocabulary is gathered.
     """
     words = F.array_distinct(text.words(F.coalesce("text", F.lit(""))))
     examples = use_all_cores(training.select("rating", "text"))
     examples = materialize(examples.select("rating", words.alias("words")))
-    encoder = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=vocabulary_size, minDF=min_reviews
-    ).fit(examples)
-    if not encoder.vocabulary:
-        mean = examples.agg(F.avg("rating")).first()[0] or MIDDLE_RATING
-        return reviews.withColumn("predicted_rating", F.lit(mean))
-
-    regression = LinearRegression(labelCol="rating", regParam=_RIDGE_PENALTY)
+    if examples.isEmpty():
+        return reviews.withColumn("predicted_rating", F.lit(float(MIDDLE_RATING)))
+
+    encoder = HashingTF(numFeatures=n_features, inputCol="words", outputCol="features")
+    regression = LinearRegression(
+        labelCol="rating", regParam=_RIDGE_PENALTY, standardization=False, maxIter=_ITERATIONS
+    )
     model = regression.fit(encoder.transform(examples))
     scored = model.transform(encoder.transform(reviews.withColumn("words", words)))
     predicted = clamp_rating(F.col("prediction")).alias("predicted_rating")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
 
 _TOP_WORDS = 8
-_BUSINESSES_PER_UPDATE = 50_000
+# Words are hashed into features, so the model has a bounded size and still hears every word.
+_FEATURES_PER_WORD = 8
+_MAX_FEATURES = 1 << 18
 
 
 def count_words(review_records: DataFrame) -> DataFrame:
@@ -25,15 +28,15 @@ def count_words(review_records: DataFrame) -> DataFrame:
     return reviews.select("gmap_id", word).groupBy("gmap_id", "word").count()
 
 
-def telling_words(counts: DataFrame, vocabulary_size: int) -> list[str]:
-    """The most used words among those that belong to some businesses and not to all.
+def telling_words(counts: DataFrame) -> DataFrame:
+    """(word, uses) for the words that belong to some businesses and not to all.
 
     A word belongs if, once it is in one review of a business, the business's other reviews use it
     at least twice as much as reviews at large. That leaves out filler and praise in any language.
     Where no word does, all are used.
     """
     lengths = counts.groupBy("gmap_id").agg(F.sum("count").alias("length"))
-    ranked = (
+    judged = materialize(
         lookup(counts, lengths, ["gmap_id"])
         .groupBy("word")
         .agg(
@@ -42,35 +45,27 @@ def telling_words(counts: DataFrame, vocabulary_size: int) -> list[str]:
         )
         .withColumn("all_uses", counts.agg(F.sum("count")).scalar())
         .withColumn("belongs", F.expr("local_rate >= 2 * uses / all_uses AND uses >= 5"))
-        .orderBy(F.desc("belongs"), F.desc("uses"), "word")
-        .take(vocabulary_size)
     )
-    return [row.word for row in ranked if row.belongs] or [row.word for row in ranked]
+    belonging = judged.where("belongs")
+    return (judged if belonging.isEmpty() else belonging).select("word", "uses")
 
 
 def topic_mixes(
-    review_records: DataFrame,
-    topics: int = 12,
-    vocabulary_size: int = 2000,
-    iterations: int = 12,
-    seed: int = 1,
+    review_records: DataFrame, topics: int = 12, iterations: int = 12, seed: int = 1
 ) -> DataFrame:
     """One row per reviewed business and topic, with its ``share`` and the topic's ``top_words``.
 
-    A business's shares add up to 1. They are even if its ``word_count``, the uses of vocabulary
-    words in its reviews, is 0. Each business is one document of at most ``vocabulary_size`` counts.
+    A business's shares add up to 1. They are even if its ``word_count``, the uses of telling words
+    in its reviews, is 0. Each business is one document, and every iteration reads all of them.
     """
     counts = materialize(count_words(review_records))
     businesses = review_records.select("gmap_id").dropna().distinct()
-    if vocabulary := telling_words(counts, vocabulary_size):
-        documents = materialize(_documents(counts, vocabulary))
-        model = LDA(k=topics, maxIter=iterations, learningOffset=1.0, seed=seed)
-        # The mini-batches add up to at least one pass over all businesses.
-        share_per_update = max(_BUSINESSES_PER_UPDATE / documents.count(), 1 / iterations)
-        model.setSubsamplingRate(min(share_per_update, 1.0))
-        model = model.fit(documents)
-        strongest = (-model.topicsMatrix().toArray().T).argsort(kind="stable")[:, :_TOP_WORDS]
-        labels = [", ".join(vocabulary[index] for index in row) for row in strongest]
+    vocabulary = telling_words(counts)
+    if n_features := min(_FEATURES_PER_WORD * vocabulary.count(), _MAX_FEATURES):
+        documents = materialize(_documents(counts, vocabulary, n_features))
+        lda = LDA(k=topics, maxIter=iterations, learningOffset=1.0, subsamplingRate=1.0, seed=seed)
+        model = lda.fit(documents)
+        labels = _top_words(model.topicsMatrix().toArray().T, vocabulary)
         mixes = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
         mixed = businesses.join(mixes, "gmap_id", "left")
     else:
@@ -86,18 +81,27 @@ def topic_mixes(
     )
 
 
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
+def _top_words(weights: np.ndarray, vocabulary: DataFrame) -> list[str]:
+    """For each topic's strongest features, the most used word that is hashed there."""
+    strongest = (-weights).argsort(kind="stable")[:, :_TOP_WORDS]
+    # HashingTF hashes an integer term just as the SQL function does.
+    placed = vocabulary.withColumn("feature", F.pmod(F.hash(F.hash("word")), weights.shape[1]))
+    named = placed.where(F.col("feature").isin(strongest.ravel().tolist())).groupBy("feature")
+    word_at = dict(named.agg(F.max(F.struct("uses", "word"))["word"]).collect())
+    return [", ".join(word_at[at] for at in row if at in word_at) for row in strongest]
+
+
+def _documents(counts: DataFrame, vocabulary: DataFrame, n_features: int) -> DataFrame:
     spark = counts.sparkSession
-    word = F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word")
-    known = counts.join(F.broadcast(spark.range(1, numPartitions=1).select(word)), "word")
+    known = lookup(counts, vocabulary.select("word"), ["word"], "left_semi")
     # Damping the counts keeps a much-reviewed business from getting topics of its own.
-    damped = F.expr("array_repeat(word, int(round(log2(1 + count))))")
+    damped = F.expr("array_repeat(hash(word), int(round(log2(1 + count))))")
     bags = (
         known.repartition(task_count(spark), "gmap_id")
         .groupBy("gmap_id")
         .agg(F.sum("count").alias("word_count"), F.flatten(F.collect_list(damped)).alias("bag"))
     )
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features")
+    encoder = HashingTF(numFeatures=n_features, inputCol="bag", outputCol="features")
     return encoder.transform(bags).drop("bag")
 
 

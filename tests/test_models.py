@@ -1,5 +1,6 @@
 """The models are judged on held-out rows, and must not depend on those rows' answers."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -13,9 +14,9 @@ from starloom.plans.models.ratings import bias_adjusted_ratings, rating_predicti
 from starloom.plans.models.recommendations import business_recommendations
 from starloom.plans.models.responses import owner_response_propensity
 from starloom.plans.models.segments import reviewer_segments
-from starloom.plans.models.sentiment import rating_from_text
-from starloom.plans.models.topics import review_topics
-from tests.support import assert_same_rows, read_rows, sql_rows, tuples, write_tables
+from starloom.plans.models.sentiment import predict_from_text, rating_from_text
+from starloom.plans.models.topics import review_topics, topic_mixes
+from tests.support import assert_same_rows, frame, read_rows, sql_rows, tuples, write_tables
 
 RATED = "rating BETWEEN 1 AND 5"
 RATED_WITH_TEXT = f"{RATED} AND text <> ''"
@@ -245,6 +246,26 @@ def test_topic_shares_add_up_for_every_business(spark, awkward_tables):
     assert_same_rows(totals, sql_rows(awkward_tables, query))
 
 
+def test_a_telling_word_counts_however_many_are_commoner(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmn", repeat=3)]
+    rows = [(f"b{n}", " ".join(words[n::4]), 4.0) for n in range(4) for _ in range(30)]
+    rows += [("rare", "mouldy", 1.0)] * 10 + [("silent", "", 4.0)] * 10
+    reviews = frame(spark, rows, "gmap_id string, text string, rating double")
+    predicted = dict(tuples(predict_from_text(reviews, reviews).drop("text", "rating")))
+    assert predicted["rare"] < 2 and predicted["silent"] > 3
+    heard = dict(tuples(topic_mixes(reviews, 5, iterations=2).select("gmap_id", "word_count")))
+    assert heard["rare"] == 10 and heard["b0"] == 30 * len(words) // 4
+
+
+def test_the_forecast_learns_from_orders_older_than_the_baseline(spark, tmp_path):
+    orders = [(n, None, 1, 1, datetime(2022, 12, 30)) for n in range(20)]
+    orders += [(20 + n, None, 1 + n % 2, 1, datetime(2023, 11, 1)) for n in range(100)]
+    tables = write_tables(tmp_path, shop_products=[{"id": 1}, {"id": 2}], shop_orders=orders)
+    old_seller, new_seller = sorted(product_demand_forecast(spark, tables).collect())
+    assert old_seller.baseline_orders == new_seller.baseline_orders
+    assert old_seller.forecast_orders != pytest.approx(new_seller.forecast_orders)
+
+
 def test_forecast_periods_include_their_start_and_not_their_end(spark, tmp_path):
     times = [datetime(2023, 1, 1, 23, 59, 59, 999_999), datetime(2023, 1, 2), None]
     times += [datetime(2023, 12, 3, 23, 59, 59, 999_999)]
