@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import SaltedRows, hot_keys
 from starloom.operators.sizing import fits_broadcast
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, release
 
 STEPS_PER_PLAN = 5
 
@@ -52,8 +52,13 @@ class BipartiteGraph:
         The lineage is cut every few steps, which bounds both the planning time and what a lost
         executor makes Spark compute again.
         """
+        stored = []
         for step in range(steps):
             if step and step % STEPS_PER_PLAN == 0:
                 values = materialize(values)
+                release(*stored)
+                stored = [values]
             values, side = self.send(values, side, *aggregates), self._opposite[side]
-        return materialize(values)
+        result = materialize(values)
+        release(*stored)
+        return result

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.operators.sizing import in_large_partitions
+from starloom.sources.scratch import materialize, release
 
 # Tasks receive the contraction code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     passes = []
     for seed in itertools.count():
-        merged = materialize(_contract(edges, seed))
+        merged = materialize(_contract(in_large_partitions(edges), seed))
         labels = merged.select("node", "label")
         passes.append(labels)
         if merged.where("is_disputed").isEmpty():
@@ -50,12 +51,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             relabelled = lookup(edges, labels.withColumnRenamed("node", end), [end], "inner")
             edges = relabelled.drop(end).withColumnRenamed("label", end)
         between = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(between.distinct())
+        before, edges = edges, materialize(between.distinct())
+        release(before)
+    release(edges)
 
     labels = passes.pop()
     for earlier in reversed(passes):
         followed = lookup(earlier, labels.toDF("label", "final"), ["label"])
+        later = labels
         labels = materialize(followed.selectExpr("node", "coalesce(final, label) AS label"))
+        release(later)
     return labels
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.sizing import fits_broadcast, task_count
+from starloom.operators.sizing import fits_broadcast, fits_one_task, task_count
 
 HOT_KEY_ROWS = 10_000
 _MAX_HOT_KEYS = 1_000
@@ -26,11 +26,13 @@ def lookup(
     """Join ``rows`` to ``table`` on ``keys`` without sending a hot key's rows to one task.
 
     A table within the broadcast limit is joined as it is, and ``rows`` are not shuffled at all.
-    Beyond the limit, the hot keys are salted. ``how`` is inner, left, left_semi or left_anti.
+    Beyond the limit, the hot keys are salted, unless all ``rows`` together are no burden to a task.
+    ``how`` is inner, left, left_semi or left_anti.
 
     If ``rows`` are costly to compute, ``like`` names a cheaper frame with the same hot keys.
     """
-    hot = [] if fits_broadcast(table) else hot_keys(rows if like is None else like, keys, hot_rows)
+    like = rows if like is None else like
+    hot = [] if fits_broadcast(table) or fits_one_task(like) else hot_keys(like, keys, hot_rows)
     return SaltedRows(rows, keys, hot).join(table, how)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SMALL_INPUT_BYTES_PER_CORE = 64 << 20
 _WORTHWHILE_TASK_BYTES = 128 << 10
+# So little that one task deals with it at once, however its keys are distributed.
+ONE_TASK_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,6 +21,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) < ONE_TASK_BYTES
+
+
+def in_large_partitions(rows: DataFrame) -> DataFrame:
+    """Merge the splits of a table of many small files, for work that gains from seeing more."""
+    return rows.coalesce(min(estimated_bytes(rows) // ONE_TASK_BYTES + 1, 1 << 30))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.operators import joins, overlap, proximity
+from starloom.operators import joins, overlap, proximity, sizing
 from starloom.session import session_settings
 from starloom.sources import landing
 from starloom.sources.tables import SCHEMAS
@@ -101,6 +101,7 @@ def plans_for_large_data(spark):
     }
     with (
         mock.patch.object(joins, "HOT_KEY_ROWS", 20),
+        mock.patch.object(sizing, "ONE_TASK_BYTES", 1),
         mock.patch.object(overlap, "TILE_ITEMS", 4),
         mock.patch.object(proximity, "TILE_SITES", 3),
         mock.patch.object(landing, "MIN_PART_LINES", 40),
