@@ -5,6 +5,9 @@ tasks. A *giant* group, one whose pairs would outnumber all memberships, is norm
 all. Two items that share ``k`` groups still meet after each has left its ``k - 1`` largest groups,
 because neither leaves the smallest group they share. The giants they share are added afterwards by
 intersecting two short lists. This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
+
+Pairs that qualify through giants alone are found between *classes*, the items with equal lists of
+giants, and only those that do qualify are turned into pairs of items.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup, lookup_all
+from starloom.operators.joins import lookup
+from starloom.operators.ranking import top_per_group
 from starloom.operators.sizing import task_count
 from starloom.sources.scratch import materialize
 
@@ -23,11 +27,12 @@ TILE_ITEMS = 256
 
 
 def shared_group_counts(
-    members: DataFrame, item: str, group: Sequence[str], min_shared: int
+    members: DataFrame, item: str, group: Sequence[str], min_shared: int, top: int | None = None
 ) -> DataFrame:
     """(item_a, item_b, shared) for item_a < item_b sharing ``min_shared`` groups or more.
 
-    ``members`` is a stored table of distinct, non-null memberships.
+    ``members`` is a stored table of distinct, non-null memberships. With ``top``, pairs may be left
+    out that are not among either item's ``top`` by Jaccard similarity, then ``shared``, then id.
     """
     links = members.select(F.col(item).alias("item"), *group)
     sizes = links.groupBy(*group).agg(F.count("*").alias("size"))
@@ -42,23 +47,51 @@ def shared_group_counts(
     sized = sized.fillna({"size": 1})
     ordinary = sized.where(F.col("size") <= giant_size).withColumn("weight", F.lit(1))
     if largest <= giant_size:
-        return _count_tiled(ordinary, group).where(enough)
+        return _count_pairs(_tiled_pairs(ordinary, group)).where(enough)
 
     # An item lists fewer than sqrt(total) giants, since no more of them fit in the table.
     largest_first = F.sort_array(F.collect_list(F.struct("size", *group)), asc=False)
     giants = sized.where(F.col("size") > giant_size).groupBy("item")
     giants = materialize(giants.agg(largest_first.alias("giants")))
+    through_giants = _pairs_sharing_giants(links, giants, group, min_shared, top)
+    pairs = _count_pairs(_tiled_pairs(ordinary, group).unionByName(through_giants))
+    return _add_shared_giants(pairs, giants).where(enough)
+
+
+def _pairs_sharing_giants(
+    links: DataFrame, giants: DataFrame, group: Sequence[str], min_shared: int, top: int | None
+) -> DataFrame:
+    """Pairs of weight 0 for the items that share ``min_shared`` giants or more."""
+    giants = giants.where(F.size("giants") >= min_shared)
+    classes = materialize(giants.groupBy("giants").agg(F.min("item").alias("item")))
     not_left = F.slice("giants", max(min_shared, 1), F.size("giants"))
-    meeting_only = giants.select("item", F.inline(not_left), F.lit(0).alias("weight"))
-    pairs = materialize(_count_tiled(ordinary.unionByName(meeting_only), group))
-    pairs = lookup_all(
-        pairs, item_a=giants.toDF("item_a", "giants_a"), item_b=giants.toDF("item_b", "giants_b")
+    met = _tiled_pairs(classes.select("item", F.inline(not_left), F.lit(0).alias("weight")), group)
+    related = _add_shared_giants(_count_pairs(met), classes).where(F.col("shared") >= min_shared)
+    related = related.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (own, theirs)")
+    related = materialize(related.union(classes.select("item", "item")))
+
+    named = classes.withColumnRenamed("item", "own")
+    items = partners = materialize(lookup(giants, named, ["giants"], "inner").drop("giants"))
+    if top is not None:
+        # Giants alone make an item most similar to those of a class that have the fewest groups.
+        sized = items.join(links.groupBy("item").count(), "item")
+        partners = materialize(top_per_group(sized, ["own"], ["count", "item"], top + 1))
+    visits = lookup(items, related, ["own"], "inner").repartition(task_count(links.sparkSession))
+    pairs = lookup(visits, partners.selectExpr("own theirs", "item other"), ["theirs"], "inner")
+    return pairs.where("item < other" if top is None else "item <> other").selectExpr(
+        "least(item, other) AS item_a", "greatest(item, other) AS item_b", "0 AS weight"
     )
+
+
+def _add_shared_giants(pairs: DataFrame, giants: DataFrame) -> DataFrame:
+    for side in "ab":
+        lists = giants.selectExpr(f"item AS item_{side}", f"giants AS giants_{side}")
+        pairs = pairs.join(lists, f"item_{side}", "left")
     shared = "shared + coalesce(array_size(array_intersect(giants_a, giants_b)), 0) AS shared"
-    return pairs.selectExpr("item_a", "item_b", shared).where(enough)
+    return pairs.selectExpr("item_a", "item_b", shared)
 
 
-def _count_tiled(sized: DataFrame, group: Sequence[str]) -> DataFrame:
+def _tiled_pairs(sized: DataFrame, group: Sequence[str]) -> DataFrame:
     tile = F.expr(f"int(pmod(xxhash64(item), ceil(size / {TILE_ITEMS})))")
     tiles = _tiles(sized.withColumn("tile", tile), [*group, "size"])
     split = tiles.where(F.col("size") > TILE_ITEMS)
@@ -71,7 +104,7 @@ def _count_tiled(sized: DataFrame, group: Sequence[str]) -> DataFrame:
         .selectExpr("one", "explode(others) AS other", "weight")
         .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b", "weight")
     )
-    return _count_pairs(_inside_tiles(tiles).unionByName(across))
+    return _inside_tiles(tiles).unionByName(across)
 
 
 def _tiles(links: DataFrame, group: Sequence[str]) -> DataFrame:

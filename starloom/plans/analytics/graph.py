@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from starloom.operators.components import connected_components, edges_through
 from starloom.operators.joins import lookup, lookup_all
 from starloom.operators.overlap import shared_group_counts
 from starloom.operators.ranking import top_per_group
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, release
 from starloom.sources.tables import read_table
 
 USER, BUSINESS = "user_id", "gmap_id"
 _DAMPING = 0.85
+_PASSES_PER_COLLAPSE = 5
 
 
 def review_links(review_records: DataFrame) -> DataFrame:
@@ -26,11 +29,11 @@ def similar_businesses(links: DataFrame, places: int = 5, min_shared: int = 2) -
     """Per business, those whose audience is most like its own by Jaccard similarity."""
     links = materialize(links)
     audiences = materialize(links.groupBy(BUSINESS).count())
-    pairs = lookup_all(
-        materialize(shared_group_counts(links, BUSINESS, [USER], min_shared)),
-        item_a=audiences.toDF("item_a", "size_a"),
-        item_b=audiences.toDF("item_b", "size_b"),
-    )
+    pairs = shared_group_counts(links, BUSINESS, [USER], min_shared, places)
+    for side in "ab":
+        item, size = f"item_{side}", f"size_{side}"
+        much_reviewed = links.withColumnRenamed(BUSINESS, item)
+        pairs = lookup(pairs, audiences.toDF(item, size), [item], like=much_reviewed)
     both_ways = pairs.selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (gmap_id, other_gmap_id)",
         "shared AS shared_reviewers",
@@ -44,25 +47,38 @@ def similar_businesses(links: DataFrame, places: int = 5, min_shared: int = 2) -
 def dense_core(links: DataFrame, min_links: int = 5) -> DataFrame:
     """The largest set of links in which every user and every business keeps ``min_links``.
 
-    The links are stored once. Each pass only rewrites the list of businesses still standing.
+    Each pass removes the nodes with too few links, and the next works on what is left. Every few
+    passes, whole chains that would fall one node at a time are removed at once.
     """
-    graph = BipartiteGraph(links, USER, BUSINESS)
+    edges = materialize(links.selectExpr(f"'u' || {USER} AS a", f"'b' || {BUSINESS} AS b"))
+    for passes in itertools.count(1):
+        nodes = edges.selectExpr("explode(array(a, b)) AS node")
+        degrees = materialize(nodes.groupBy("node").agg(F.count("*").alias("degree")))
+        falling = degrees.where(F.col("degree") < min_links).select("node")
+        if falling.isEmpty():
+            break
+        if passes % _PASSES_PER_COLLAPSE == 0:
+            fragile = degrees.where(F.col("degree") <= min_links).select("node")
+            falling = _with_dependants(falling, _by_both_ends(edges, fragile, "left_semi"))
+        before, edges = edges, materialize(_by_both_ends(edges, falling, "left_anti"))
+        release(before, degrees, falling)
+    counted = lookup_all(
+        edges, a=degrees.toDF("a", "reviewer_links"), b=degrees.toDF("b", "business_links")
+    )
+    ids = [f"substr(a, 2) AS {USER}", f"substr(b, 2) AS {BUSINESS}"]
+    return counted.selectExpr(*ids, "reviewer_links", "business_links")
 
-    def standing(neighbours: DataFrame, side: str, degree: str) -> DataFrame:
-        counted = graph.send(neighbours.select(side), side, F.count("*").alias(degree))
-        return counted.where(F.col(degree) >= min_links)
 
-    businesses = graph.links.groupBy(BUSINESS).count().where(F.col("count") >= min_links)
-    count_before = None
-    with graph:
-        while True:
-            users = standing(businesses, BUSINESS, "reviewer_links")
-            businesses = materialize(standing(users, USER, "business_links"))
-            if (count := businesses.count()) == count_before:
-                break
-            count_before = count
-    core = lookup(graph.attach(users, USER), businesses, [BUSINESS], "inner", like=graph.links)
-    return core.select(USER, BUSINESS, "reviewer_links", "business_links")
+def _by_both_ends(edges: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    by_first = lookup(edges, nodes.toDF("a"), ["a"], how)
+    return lookup(by_first, nodes.toDF("b"), ["b"], how, like=edges).select("a", "b")
+
+
+def _with_dependants(falling: DataFrame, fragile_edges: DataFrame) -> DataFrame:
+    """A node with no link to spare falls with any neighbour, and so does all that it connects."""
+    labels = connected_components(materialize(fragile_edges))
+    struck = materialize(labels.join(falling, "node").select("label").distinct())
+    return materialize(lookup(labels, struck, ["label"], "left_semi").select("node").union(falling))
 
 
 def business_components(review_records: DataFrame) -> DataFrame:

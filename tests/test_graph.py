@@ -46,13 +46,23 @@ def test_core_with_hubs(spark, awkward_tables, at_scale, minimum):
     assert_same_rows(found, peeled(links_of(awkward_tables), minimum))
 
 
-def test_a_tail_unravels_link_by_link(spark):
+def test_a_long_tail_falls_without_a_pass_for_each_link(spark):
     square = [(u, b) for u in "xy" for b in ("0", "corner")]
-    tail = [(f"u{n}", str(n + step)) for n in range(6) for step in (0, 1)]
+    tail = [(f"u{n}", str(n + step)) for n in range(1000) for step in (0, 1)]
     core = graph.dense_core(frame(spark, square + tail, "user_id string, gmap_id string"), 2)
     assert_same_rows(core, [(*link, 2, 2) for link in square])
 
 
+def test_two_users_of_the_same_many_businesses_give_the_exact_top_five(spark):
+    """Their five billion pairs would never finish."""
+    users = "array_compact(array('x', 'y', if(id IN (0, 70000), 'z', NULL)))"
+    links = spark.range(100_000).selectExpr(f"explode({users}) AS user_id", "id AS gmap_id")
+    best = graph.similar_businesses(links).toPandas().sort_values("place")
+    assert len(best) == 500_000
+    others = {n: best.other_gmap_id[best.gmap_id == n].tolist() for n in (0, 3, 99_999)}
+    assert others == {0: [70_000, 1, 2, 3, 4], 3: [1, 2, 4, 5, 6], 99_999: [1, 2, 3, 4, 5]}
+
+
 def test_components_of_the_sample_tables(spark, sample_tables):
     found = graph.review_graph_components(spark, sample_tables)
     assert_same_rows(found, flooded(links_of(sample_tables)))
