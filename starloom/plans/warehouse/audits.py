@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.reviews import HIGHEST_RATING, LOWEST_RATING, valid_rating, zero_as_null
 from starloom.operators import checks
-from starloom.plans.warehouse.full_load import write_star_schema
-from starloom.plans.warehouse.records import current_businesses, typed_businesses, typed_reviews
+from starloom.plans.warehouse.full_load import read_star_schema
+from starloom.plans.warehouse.records import current_businesses, typed_businesses
 from starloom.plans.warehouse.star import StarSchema, business_members
 from starloom.sources.scratch import new_folder
 from starloom.sources.tables import read_tables, replace_table
@@ -120,13 +120,16 @@ def review_quality_report(
 
 
 def star_schema_integrity(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, star_dir: str | None = None
 ) -> DataFrame:
-    """Store the records' star schema, and check the keys and references of what was written."""
-    reviews, businesses = read_tables(spark, tables_dir, *_INPUTS)
-    folder = output_dir or new_folder(spark, "star")
-    tables = write_star_schema(typed_reviews(reviews), typed_businesses(businesses), folder)
-    return check_star_schema(tables)
+    """Check the keys and references of a stored star schema, which is only read.
+
+    It is the one that a load wrote to ``star_dir``, or else the four ``stored_`` input tables.
+    """
+    if star_dir:
+        return check_star_schema(read_star_schema(spark, star_dir))
+    names = [f"stored_{name}" for name in StarSchema._fields]
+    return check_star_schema(StarSchema(*read_tables(spark, tables_dir, *names)))
 
 
 def fact_join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

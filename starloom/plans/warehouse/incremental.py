@@ -19,7 +19,7 @@ from starloom.session import run_together
 from starloom.sources import landing
 from starloom.sources.batch_tables import BATCH_NO, BatchTable
 from starloom.sources.scratch import cleared_afterwards, materialize, new_folder
-from starloom.sources.tables import read_table, read_tables
+from starloom.sources.tables import STAR_SCHEMAS, read_table, read_tables
 
 _IS_WAITING = "business_sk IS NULL AND gmap_id IS NOT NULL"
 # Loads take even batch numbers and repairs odd ones, so neither adopts what the other left undone.
@@ -32,8 +32,8 @@ class GrowingStar:
     A run counts from the moment its entry in ``loaded_files`` is written, which happens last. A
     stopped run thus leaves nothing to be seen and is simply repeated.
 
-    Facts whose business is unknown are also noted in ``waiting``. A repair reads those alone and
-    never touches a fact that has its business.
+    Each fact is stored once: in ``waiting`` while its business is unknown, and else in ``facts``. A
+    repair moves facts from the one to the other, and never touches a fact that has its business.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,17 +44,18 @@ class GrowingStar:
         self.loaded_files = BatchTable(
             spark, f"{folder}/loaded_files", "file_name string, load_date date"
         )
-        self.users = table("dim_user", star.STAR_SCHEMAS["dim_user"])
-        self.dates = table("dim_date", star.STAR_SCHEMAS["dim_date"])
-        self.businesses = table("dim_business", star.STAR_SCHEMAS["dim_business"])
-        fact_schema = f"{star.STAR_SCHEMAS['fact_review']}, gmap_id string"
+        self.users = table("dim_user", STAR_SCHEMAS["dim_user"])
+        self.dates = table("dim_date", STAR_SCHEMAS["dim_date"])
+        self.businesses = table("dim_business", STAR_SCHEMAS["dim_business"])
+        fact_schema = f"{STAR_SCHEMAS['fact_review']}, gmap_id string"
         self.facts = table("fact_review", fact_schema)
         self.waiting = table("waiting_facts", fact_schema)
+        self.arrived_waiting = table("arrived_waiting", "count bigint")
         self.skipped_lines = table("skipped_lines", SKIPPED_SCHEMA)
 
     def tables(self) -> star.StarSchema:
         """The star schema as it stands."""
-        facts = self.facts.read().where(f"NOT ({_IS_WAITING})").unionByName(self.waiting.read())
+        facts = self.facts.read().unionByName(self.waiting.read())
         dimensions = (self.users.read(), self.dates.read(), self.businesses.read())
         return star.StarSchema(*dimensions, facts.drop("gmap_id"))
 
@@ -71,7 +72,7 @@ class GrowingStar:
 
         def read(files: DataFrame) -> DataFrame:
             names = [row.file_name for row in files.toLocalIterator()]
-            return landing.read_deliveries(self.spark, landing_dir, names)
+            return landing.read_deliveries(self.spark, landing_dir, F.col("file_name").isin(names))
 
         self._load_new_files(landing.list_files(self.spark, landing_dir), read)
 
@@ -114,8 +115,10 @@ class GrowingStar:
         def add_businesses_and_facts() -> None:
             new = self._add_businesses(businesses, batch_no)
             dimension = self.businesses.read().unionByName(new)
-            facts = self.facts.write(star.review_facts(reviews, dimension, "gmap_id"), batch_no)
-            self.waiting.write(facts.where(_IS_WAITING), batch_no)
+            facts = star.review_facts(reviews, dimension, "gmap_id")
+            self.facts.write(facts.where(f"NOT ({_IS_WAITING})"), batch_no)
+            waiting = self.waiting.write(facts.where(_IS_WAITING), batch_no)
+            self.arrived_waiting.write(waiting.groupBy().count(), batch_no)
 
         run_together(self.spark, add_businesses_and_facts, add_users, add_dates, add_skipped_lines)
         self._commit(batch_no, files)
@@ -129,9 +132,13 @@ class GrowingStar:
         waiting = self.waiting.read().drop("business_sk")
         delivered = decode_businesses(lines, *DELIVERY_ORDER)
         latest = latest_per_key(delivered, ["gmap_id"], DELIVERY_ORDER)
-        awaited = latest.join(waiting.select("gmap_id").distinct(), "gmap_id", "left_semi")
-        added = self._add_businesses(awaited, batch_no)
-        late = added.withColumnRenamed("business_gmap_id", "gmap_id")
+        awaited = materialize(latest.join(waiting.select("gmap_id").distinct(), "gmap_id", "semi"))
+        # An ordinary load may have stored that version already.
+        dimension = self.businesses.read().unionByName(self._add_businesses(awaited, batch_no))
+        versions = dimension.withColumnRenamed("business_gmap_id", "gmap_id")
+        is_same = [versions[name].eqNullSafe(awaited[name]) for name in star.BUSINESS_ATTRIBUTES]
+        late = versions.join(awaited, [versions.gmap_id == awaited.gmap_id, *is_same], "semi")
+        late = materialize(late.select("gmap_id", "business_sk", "business_name", "state"))
 
         keyed = lookup(waiting, late.select("gmap_id", "business_sk"), ["gmap_id"])
         resolved, unresolved = run_together(
@@ -165,6 +172,8 @@ class GrowingStar:
         }
         labelled = [rows.selectExpr(BATCH_NO, f"'{name}' AS kind") for name, rows in added.items()]
         counts = reduce(DataFrame.unionByName, labelled).groupBy(BATCH_NO, "kind").count()
+        also_as = "explode(array('new_facts', 'orphan_facts')) AS kind"
+        counts = counts.unionByName(self.arrived_waiting.read_numbered().selectExpr("*", also_as))
         return (
             counts.join(files.select(BATCH_NO, "load_date").distinct(), BATCH_NO)
             .groupBy("load_date")

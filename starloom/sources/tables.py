@@ -4,6 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+STAR_SCHEMAS = {
+    "dim_user": "user_sk bigint, user_id string, reviewer_name string",
+    "dim_date": """
+        date_id bigint, full_timestamp timestamp_ntz, review_date date, week_of_year int,
+        year int, month int, day_of_month int, day_of_week_name string, hour int""",
+    "dim_business": """
+        business_gmap_id string, business_name string, description string, address string,
+        url string, longitude double, latitude double, category string, price string,
+        hours array<array<string>>, state string, business_sk bigint""",
+    "fact_review": """
+        user_id string, business_sk bigint, date_id bigint, rating double, has_response boolean,
+        has_picture boolean, review_text string""",
+}
+
 SCHEMAS = {
     "raw_lines": "file_name string, line_no bigint, landed_at timestamp_ntz, line_text string",
     "review_records": """
@@ -29,6 +43,7 @@ SCHEMAS = {
         created_at timestamp_ntz""",
     "delete_requests": """
         request_id bigint, user_id bigint, product_id bigint, requested_at timestamp_ntz""",
+    **{f"stored_{name}": schema for name, schema in STAR_SCHEMAS.items()},
 }
 
 

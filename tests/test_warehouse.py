@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 
 from starloom import catalog
 from starloom.plans.ingest.listings import EmptyManifestError
-from starloom.plans.warehouse import daily_run, full_load, incremental, star, upserts
+from starloom.plans.warehouse import audits, daily_run, full_load, incremental, star, upserts
 from starloom.plans.warehouse.history import business_history
 from starloom.plans.warehouse.publishing import published_reviews
 from starloom.plans.warehouse.state_folders import state_folder_reload
-from starloom.sources.tables import read_table
+from starloom.session import session_settings
+from starloom.sources.tables import STAR_SCHEMAS, read_table
+from tests.awkward import link, listing_page
 from tests.support import (
     assert_same_rows,
     failing,
     frame,
     read_rows,
-    session_settings,
     sql_rows,
     tuples,
     write_gzip,
+    write_tables,
 )
 
 
@@ -85,7 +87,7 @@ def expected_daily_totals(tables):
                (SELECT count(*) FROM d), count(*), count(*) - count(d.gmap_id)
         FROM r LEFT JOIN d ON r.gmap_id = d.gmap_id"""),
     )
-    names = ["skipped_lines", "reviews", "businesses", *star.STAR_SCHEMAS, "orphan_reviews"]
+    names = ["skipped_lines", "reviews", "businesses", *STAR_SCHEMAS, "orphan_reviews"]
     return [("listed_files", 6), ("missing_files", 2), *zip(names, totals)]
 
 
@@ -180,6 +182,62 @@ def test_a_repair_sets_keys_and_changes_nothing_else(spark, awkward_tables, tmp_
     assert_same_rows(again, [row for row in outcome if not row.is_resolved])
 
 
+def test_a_repair_finds_a_business_that_a_later_load_stored(spark, tmp_path):
+    landed = [
+        ("review-Ohio.json.gz", 1, datetime(2024, 1, 1), '{"gmap_id":"a"}'),
+        ("meta-Ohio.json.gz", 1, datetime(2024, 1, 2), '{"gmap_id":"a","name":"Old inn"}'),
+        ("meta-Ohio.json.gz", 2, datetime(2024, 1, 2), '{"gmap_id":"a","name":"New inn"}'),
+    ]
+    lines = frame(spark, landed, "raw_lines")
+    warehouse = incremental.GrowingStar(spark, str(tmp_path))
+    warehouse.load_new_lines(lines)
+    assert [warehouse.facts.read().count(), warehouse.waiting.read().count()] == [0, 1]
+    [outcome] = warehouse.repair(lines).collect()
+    assert outcome.business_name == "New inn" and warehouse.businesses.read().count() == 2
+    assert tuples(warehouse.tables().fact_review.select("business_sk")) == [(outcome.business_sk,)]
+    assert spark.read.parquet(f"{tmp_path}/fact_review/*").count() == 1
+    assert_same_rows(warehouse.load_history().select("new_facts", "orphan_facts"), [(1, 1), (0, 0)])
+
+
+def test_a_broken_star_fails_its_checks(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        stored_dim_user=[(1, "a"), (1, "b"), (None, "b"), (2, "b")],
+        stored_dim_date=[(5,), (5,), (None,)],
+        stored_dim_business=[{"business_sk": 7, "business_gmap_id": "x"}] * 4,
+        stored_fact_review=[("a", 7, 5), ("c", 8, 6), ("c", 8, 5), ("c", None, None)],
+    )
+    found = audits.star_schema_integrity(spark, tables).collect()
+    assert {row[:3]: row.failed_rows for row in found} == {
+        ("dim_user", "unique", "user_sk"): 2,
+        ("dim_user", "unique", "user_id"): 3,
+        ("dim_date", "unique", "date_id"): 2,
+        ("dim_date", "not_null", "review_date"): 3,
+        ("dim_business", "unique", "business_sk"): 4,
+        ("dim_business", "unique", "business_gmap_id"): 4,
+        ("fact_review", "not_null", "business_sk"): 1,
+        ("fact_review", "foreign_key", "business_sk"): 2,
+        ("fact_review", "foreign_key", "user_id"): 3,
+        ("fact_review", "foreign_key", "date_id"): 1,
+    }
+
+
+def test_the_published_tables_are_measured_together(spark, tmp_path):
+    page = listing_page(("Alaska", link("review-Alaska.json.gz"), link("meta-Alaska.json.gz")))
+    reviews = [
+        '{"gmap_id":"a","user_id":"u","name":"U","time":1,"rating":4,"text":"né","pics":[1]}',
+        '{"gmap_id":"a","user_id":"u","name":"V","time":2,"resp":{"text":"thanks"}}',
+        '{"gmap_id":"unknown","text":"lost"}',
+    ]
+    landed = datetime(2024, 1, 1)
+    lines = [("review-Alaska.json.gz", n, landed, text) for n, text in enumerate(reviews, 1)]
+    lines.append(("meta-Alaska.json.gz", 1, landed, '{"gmap_id":"a"}'))
+    pages = [(1, "https://example.org/", landed, page)]
+    tables = write_tables(tmp_path, listing_pages=pages, raw_lines=lines)
+    expected = [("Alaska", 1970, 2, 1, 2, 1, 1, 1, 2), (None, None, 1, 0, 0, 0, 0, 0, 4)]
+    assert_same_rows(daily_run.listing_to_database_run(spark, tables), expected)
+
+
 @pytest.mark.parametrize("merge", [upserts.review_upsert, upserts.business_upsert])
 def test_merging_a_delivery_again_changes_nothing(spark, awkward_tables, tmp_path, merge):
     first = tuples(merge(spark, awkward_tables, str(tmp_path)))
