@@ -7,6 +7,7 @@ import pytest
 
 from starloom import catalog
 from starloom.plans.shop import deletes, loads, sales
+from starloom.plans.shop.feeds import AlteredFeedError
 from starloom.sources.batch_tables import BatchTable
 from starloom.sources.database import Database
 from starloom.sources.tables import read_table
@@ -38,23 +39,40 @@ def test_a_stopped_or_repeated_load_stores_each_row_once(spark, awkward_tables,
     assert_same_rows(stored, existing.union(accepted))
     offered = read_table(spark, awkward_tables, f"{kind}_inserts")
     refused = offered.join(verdicts.select("insert_no", "status"), "insert_no")
-    quarantined = spark.read.parquet(f"{folder}/{name}_quarantine/*").drop("batch_no")
+    quarantined = spark.read.parquet(f"{folder}/{name}_quarantine/*").drop("batch_no", "feed")
     assert_same_rows(quarantined, refused.where("status <> 'accepted'"))
 
 
 def test_a_later_feed_continues_the_ids_and_respects_earlier_emails(spark, tmp_path):
     # Made-up people.
     monday = [(1, None, "a@example.org", None), (2, "Al", "a@example.org", None)]
-    tuesday = [(3, "Al", "a@example.org", None), (4, "Bo", "A@example.org", None)]
-    for day, feed in enumerate([monday, tuesday], 1):
+    tuesday = [(1, "Al", "a@example.org", None), (2, "Bo", "A@example.org", None)]
+
+    def load(day, feed):
         tables = write_tables(tmp_path / f"day{day}", user_inserts=feed)
         verdicts = loads.shop_users_load(spark, tables, str(tmp_path / "shop"), f"2024-01-0{day}")
-    assert sorted(tuples(verdicts.drop("name", "email"))) == [
-        (1, "null_name", None, None),
-        (2, "accepted", 1, datetime(2024, 1, 1)),
-        (3, "duplicate_email", None, None),
-        (4, "accepted", 2, datetime(2024, 1, 2)),
-    ]
+        return sorted(tuples(verdicts.drop("name", "email")))
+
+    first = [(1, "null_name", None, None), (2, "accepted", 1, datetime(2024, 1, 1))]
+    second = [(1, "duplicate_email", None, None), (2, "accepted", 2, datetime(2024, 1, 2))]
+    assert [load(1, monday), load(2, tuesday), load(3, monday)] == [first, second, first]
+
+
+def test_a_named_feed_may_grow_but_not_change(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("report"))
+
+    def sold(feed, *quantities):
+        tables = write_tables(
+            tmp_path_factory.mktemp("feed"),
+            shop_products=[(1, "Desk", Decimal(1), 0)],
+            order_inserts=[(n, None, 1, quantity) for n, quantity in enumerate(quantities, 1)],
+        )
+        report = sales.sales_report_incremental(spark, tables, folder, feed=feed)
+        return report.first().total_order_quantity
+
+    assert [sold("web", 1), sold("web", 1, 10), sold("phone", 1)] == [1, 11, 12]
+    with pytest.raises(AlteredFeedError):
+        sold("web", 1, 20)
 
 
 def test_a_new_shop_from_its_first_inserts_to_its_report(spark, tmp_path):
