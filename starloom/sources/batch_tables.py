@@ -20,6 +20,8 @@ from starloom.sources.tables import replace_table
 BATCH_NO = "batch_no"
 # So many batches of changes may pile up before they are folded into a snapshot.
 MAX_BATCHES = 16
+# So many keys are looked for one by one; for more, a scan is as cheap.
+MAX_SOUGHT_KEYS = 500
 _FOLDER_NAME = re.compile(r"(\d+)-(batch|snapshot)")
 
 
@@ -110,6 +112,23 @@ class BatchTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+class SortedTable(BatchTable):
+    """An append-only table whose files are sorted by ``key``, so that Parquet can skip to a key."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str):
+        super().__init__(spark, path, schema)
+        self.key = key
+
+    def read_around(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """At least those numbered rows whose key is in ``wanted``; for few keys, little else."""
+        keys = [row[0] for row in wanted.select(self.key).distinct().take(MAX_SOUGHT_KEYS + 1)]
+        rows = self.read_numbered(before)
+        return rows if len(keys) > MAX_SOUGHT_KEYS else rows.where(F.col(self.key).isin(keys))
+
+    def _write(self, rows: DataFrame, batch_no: int, kind: str) -> DataFrame:
+        return super()._write(rows.sortWithinPartitions(self.key), batch_no, kind)
+
+
 class KeyedTable(BatchTable):
     """A table with one row per key: the one from the newest batch that holds the key.
 

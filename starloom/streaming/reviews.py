@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,17 +45,21 @@ def append_facts(
 def append_new_versions(reviews: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Store each version of a review once, however much later it comes again.
 
-    This is an aggregate and not ``dropDuplicates``, which would send all copies of a version to one
-    task. A version is new while the first batch that held it is also the last.
+    The state holds one SHA-256 per version and no text. Copies are thinned out before the shuffle,
+    so a much-repeated review overloads no task.
     """
-    sightings = (
-        reviews.select(*_VERSION, F.current_timestamp().alias("batch_time"))
-        .groupBy(*_VERSION)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    new_versions = sightings.where("is_new").drop("is_new")
-    table = BatchTable(reviews.sparkSession, f"{folder}/versions", new_versions.schema)
-    run_stream(new_versions, table.write, folder, "update", interval)
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    versions = reviews.select(*_VERSION)
+    # Adding zero makes -0.0 and 0.0 one value.
+    encoded = F.to_json(F.struct(*_VERSION).withField("rating", F.col("rating") + 0.0))
+    hashed = versions.withColumn("digest", F.unhex(F.sha2(encoded, 256)))
+    new_versions = hashed.mapInArrow(first_copies, hashed.schema).dropDuplicates(["digest"])
+    table = BatchTable(reviews.sparkSession, f"{folder}/versions", versions.schema)
+    run_stream(new_versions, table.write, folder, interval=interval)
     return table.read()
 
 

@@ -1,8 +1,8 @@
 """Writing sessions that late reviews may still extend or unite.
 
 Spark's ``session_window`` emits a session only once a watermark has passed it, and drops what comes
-later. Here each batch instead rebuilds the sessions of the users it touches, from a stored table of
-*visits*: reviews counted per user, business and half hour.
+later. Here each batch instead rebuilds the sessions that lie near its own reviews, from a stored
+table of *visits*: reviews counted per user, business and half hour.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions import epoch
 from starloom.operators.joins import hot_keys, is_hot, lookup
-from starloom.sources.batch_tables import BATCH_NO, BatchTable
-from starloom.sources.scratch import new_folder
+from starloom.sources.batch_tables import BATCH_NO, SortedTable
+from starloom.sources.scratch import materialize, new_folder
 from starloom.sources.tables import read_table
 from starloom.streaming.runner import replay, run_stream
 
@@ -40,16 +40,27 @@ def count_visits(reviews: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
-def sessions_of(visits: DataFrame, users: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """The sessions of ``users`` and of all very busy users, each with its visits' last batch.
+def periods_to_rebuild(new_visits: DataFrame, sessions: DataFrame, gap_ms: int) -> DataFrame:
+    """Per user, the time (since, until) over the new visits and all sessions that they may join."""
+
+    def hull(spans: DataFrame) -> DataFrame:
+        return spans.groupBy("user_id").agg(F.expr("min(since) since"), F.expr("max(until) until"))
+
+    new = hull(new_visits.selectExpr("user_id", "first_time AS since", "last_time AS until"))
+    is_near = f"end_time >= since - {gap_ms} AND start_time <= until + {gap_ms}"
+    near = lookup(sessions, new, ["user_id"], "inner").where(is_near)
+    return hull(new.union(near.select("user_id", "start_time", "end_time")))
+
+
+def sessions_of(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """The sessions that the visits form, each with its visits' last batch.
 
     A busy user's visits never meet in one task: their window has one row per slot, and the visits
     then look up their slot's session.
     """
     busy_users = hot_keys(visits, ["user_id"])
     is_busy = is_hot(["user_id"], busy_users)
-    ordinary = visits.where(~is_busy).join(users, "user_id", "left_semi")
-    sessions = _summed_up(_with_start_time(ordinary, gap_ms))
+    sessions = _summed_up(_with_start_time(visits.where(~is_busy), gap_ms))
     if not busy_users:
         return sessions
     busy, slot = visits.where(is_busy), ["user_id", "slot"]
@@ -90,13 +101,16 @@ def keep_sessions(
     reviews: DataFrame, folder: str, gap_ms: int = SESSION_GAP_MS, interval: str | None = None
 ) -> DataFrame:
     """Keep every user's sessions in a stored table, those still open included."""
-    visits = BatchTable(reviews.sparkSession, f"{folder}/visits", _VISIT_SCHEMA)
-    sessions = BatchTable(reviews.sparkSession, f"{folder}/sessions", _SESSION_SCHEMA)
+    visits = SortedTable(reviews.sparkSession, f"{folder}/visits", _VISIT_SCHEMA, "user_id")
+    sessions = SortedTable(reviews.sparkSession, f"{folder}/sessions", _SESSION_SCHEMA, "user_id")
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        touched = visits.add(count_visits(batch, gap_ms), batch_no).select("user_id").distinct()
-        rebuilt = sessions_of(visits.read_numbered(before=batch_no + 1), touched, gap_ms)
-        grown = rebuilt.where(F.col(BATCH_NO) == batch_no).drop(BATCH_NO)
+        new = materialize(count_visits(batch, gap_ms))
+        visits.add(new, batch_no)
+        periods = periods_to_rebuild(new, sessions.read_around(new, batch_no), gap_ms)
+        known = lookup(visits.read_around(new, batch_no + 1), periods, ["user_id"], "inner")
+        near = materialize(known.where("first_time BETWEEN since AND until"))
+        grown = sessions_of(near, gap_ms).where(F.col(BATCH_NO) == batch_no).drop(BATCH_NO)
         sessions.add(grown, batch_no, lambda old, new: without_outgrown(old.unionByName(new)))
 
     run_stream(reviews.select(*_REVIEW_COLUMNS), write_batch, folder, interval=interval)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.joins import lookup
 from starloom.plans.shop import sales
 from starloom.session import run_together
-from starloom.sources.batch_tables import BatchTable, KeyedTable
+from starloom.sources.batch_tables import BATCH_NO, BatchTable, KeyedTable, SortedTable
 from starloom.sources.scratch import materialize, new_folder
 from starloom.sources.tables import read_table
 from starloom.streaming.runner import replay, run_stream
@@ -42,23 +42,26 @@ def append_first_day_orders(
 
     Either side may come any time later, so a join of the two streams would keep every order in its
     state for good, a busy user's all in one partition. A user signs up only once, however. An order
-    therefore waits only until its user is known, and is then matched or forgotten.
+    therefore waits only until its user is known, and is then matched or forgotten. A batch looks up
+    only its own users and appends only what it adds; settled orders go at the next snapshot.
     """
     spark = orders.sparkSession
-    sign_ups = BatchTable(spark, f"{folder}/sign_ups", _SIGN_UP_SCHEMA)
-    waiting = BatchTable(spark, f"{folder}/waiting_orders", _ORDER_SCHEMA)
+    sign_ups, waiting = _stored_sides(spark, folder)
     matches = BatchTable(spark, f"{folder}/first_day_orders", _MATCH_SCHEMA)
 
     def write_batch(events: DataFrame, batch_no: int) -> None:
-        sign_ups.add(events.where("order_id IS NULL"), batch_no)
+        def still_waiting(earlier: DataFrame, new: DataFrame) -> DataFrame:
+            return _without_known_users(earlier, sign_ups.read(batch_no + 1)).unionByName(new)
+
+        new_users = sign_ups.add(events.where("order_id IS NULL"), batch_no)
         arrived = events.where("order_id IS NOT NULL").drop("signed_up_at")
-        undecided = arrived.unionByName(waiting.read(before=batch_no))
-        known = sign_ups.read(before=batch_no + 1).selectExpr("*", "true AS is_known")
-        met = lookup(undecided, known, ["user_id"])
+        known = sign_ups.read_around(arrived, before=batch_no + 1)
+        met = materialize(lookup(arrived, known, ["user_id"]))
+        woken = lookup(waiting.read_around(new_users, batch_no), new_users, ["user_id"], "inner")
         run_together(
             events.sparkSession,
-            lambda: matches.write(met.where(_ON_FIRST_DAY), batch_no),
-            lambda: waiting.write_snapshot(met.where("is_known IS NULL"), batch_no),
+            lambda: matches.write(met.unionByName(woken).where(_ON_FIRST_DAY), batch_no),
+            lambda: waiting.add(met.where(f"{BATCH_NO} IS NULL"), batch_no, still_waiting),
         )
 
     placed = orders.where("user_id IS NOT NULL AND created_at IS NOT NULL").selectExpr(
@@ -70,6 +73,21 @@ def append_first_day_orders(
     return matches.read()
 
 
+def waiting_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders whose user has not yet reached :func:`append_first_day_orders` in ``folder``."""
+    sign_ups, waiting = _stored_sides(spark, folder)
+    return _without_known_users(waiting.read(), sign_ups.read())
+
+
+def _stored_sides(spark: SparkSession, folder: str) -> tuple[SortedTable, SortedTable]:
+    sign_ups = SortedTable(spark, f"{folder}/sign_ups", _SIGN_UP_SCHEMA, "user_id")
+    return sign_ups, SortedTable(spark, f"{folder}/waiting_orders", _ORDER_SCHEMA, "user_id")
+
+
+def _without_known_users(orders: DataFrame, sign_ups: DataFrame) -> DataFrame:
+    return lookup(orders, sign_ups, ["user_id"], "left_anti")
+
+
 def stream_sales_report(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from starloom import catalog
 from starloom.functions.epoch import MINUTE_MS
-from starloom.sources.batch_tables import BatchTable
+from starloom.sources.batch_tables import BatchTable, SortedTable
 from starloom.sources.tables import SCHEMAS
 from starloom.streaming.ingest import IngestedTables
 from starloom.streaming.runner import REPLAY_BATCHES
 from starloom.streaming.sessions import keep_sessions
-from starloom.streaming.shop import append_first_day_orders
+from starloom.streaming.shop import append_first_day_orders, waiting_orders
 from tests.support import assert_same_rows, failing, frame, sql_rows, tuples, write_gzip
 
 STREAMS = {name: job for name, job in catalog.jobs().items() if name.startswith("stream_")}
@@ -59,7 +59,7 @@ def test_an_order_waits_only_until_its_user_is_known(spark, tmp_path):
             frame(spark, tables.get(name, []), name).write.mode("append").parquet(folder)
             streams.append(spark.readStream.schema(SCHEMAS[name]).parquet(folder))
         matches = append_first_day_orders(*streams, str(tmp_path))
-        waiting = BatchTable(spark, f"{tmp_path}/waiting_orders", "order_id bigint").read()
+        waiting = waiting_orders(spark, str(tmp_path))
         return [sorted(row.order_id for row in rows.collect()) for rows in (matches, waiting)]
 
     monday, tuesday, wednesday = (datetime(2024, 1, day) for day in (1, 2, 3))
@@ -69,6 +69,22 @@ def test_an_order_waits_only_until_its_user_is_known(spark, tmp_path):
     assert arrive(shop_users=[{"id": 8}], shop_orders=[(4, 7, 1, 1, monday)]) == [[1, 4], []]
 
 
+def test_a_small_batch_reads_little_of_the_history(spark, tmp_path):
+    history = SortedTable(spark, str(tmp_path), "user_id bigint", "user_id")
+    history.write(spark.range(0, 500_000, 1, 1).selectExpr("id * 7919 % 500000 AS user_id"), 0)
+    found = history.read_around(frame(spark, [(5,), (400_000,)], "user_id bigint"))
+    assert sorted(row.user_id for row in found.collect()) == [5, 400_000]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+def test_the_state_of_seen_versions_holds_no_text(spark, small_tables, tmp_path):
+    STREAMS["stream_review_dedup"](spark, small_tables, str(tmp_path))
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
+    assert state.select("key.*").dtypes == [("digest", "binary")]
+    assert "string" not in state.schema.simpleString()
+
+
 def test_files_are_picked_up_once_as_they_land(spark, tmp_path):
     landing_dir = tmp_path / "landing"
     tables = IngestedTables(spark, str(tmp_path / "tables"))
