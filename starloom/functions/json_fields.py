@@ -9,11 +9,16 @@ its own hash is put at its end, where the parser finds it only if the line is ex
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+REPEATED_FIELDS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,8 +33,14 @@ _FALSY_TEXT = "('false', '0', '0.0', '-0.0', '[]', '{}')"
 
 
 def let_last_repeated_field_win(spark: SparkSession) -> None:
-    """Make the session's JSON parser keep the last of a repeated field, not refuse the line."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Make the session's JSON parser keep the last of a repeated field, not refuse the line.
+
+    The package's own sessions start that way. Any other is changed, with a warning, because Spark
+    reads the setting only when the plan runs.
+    """
+    if spark.conf.get(REPEATED_FIELDS_SETTING) != "true":
+        log.warning("Turning on %s for this session", REPEATED_FIELDS_SETTING)
+        spark.conf.set(REPEATED_FIELDS_SETTING, "true")
 
 
 def parse_sealed_value(line: str) -> Column:

@@ -11,10 +11,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from starloom.functions.json_fields import REPEATED_FIELDS_SETTING
+
 T = TypeVar("T")
 
-# These only tune speed and display: every job gives the same rows in any session.
 DEFAULT_SETTINGS = {
+    # Of a repeated JSON field the last counts. The other settings only tune speed and display.
+    REPEATED_FIELDS_SETTING: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
