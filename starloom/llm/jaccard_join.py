@@ -99,10 +99,9 @@ def _possible_partners(distinct: DataFrame, shingled: ShingleSets) -> DataFrame:
 
 def _classes_of_sets(distinct: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """(set_id, first, copies) for the sets whose class has more than one row."""
-    linked = nodes.join(labels, "node")
+    linked = materialize(nodes.join(labels, "node"))
     merged = linked.groupBy("label").agg(F.expr("min(key) first"), F.expr("sum(copies) copies"))
-    members = linked.select("set_id", "label")
-    of_linked = lookup(members, materialize(merged), ["label"], like=labels).drop("label")
+    of_linked = lookup(linked.select("set_id", "label"), merged, ["label"]).drop("label")
     of_copies = distinct.where("copies > 1").selectExpr("set_id", "key AS first", "copies")
     either = of_copies.unionByName(of_linked).groupBy("set_id")
     return either.agg(F.expr("min(first) first"), F.expr("max(copies) copies"))
@@ -113,10 +112,9 @@ def _label_components(sets: DataFrame, threshold: Threshold) -> DataFrame:
     postings = _post_rarest_segments(sets, threshold)
     followers = materialize(_follow_leaders(postings, sets))
     verified = materialize(_verify(_leader_tiles(followers), sets, threshold))
-    groups = materialize(_groups(followers, verified))
-    remainder = _verify(_open_tile_pairs(postings, groups), sets, threshold)
+    remainder = _verify(_open_tile_pairs(postings, _parties(followers, verified)), sets, threshold)
     edges = materialize(verified.union(remainder).where("node <> root").select("node", "root"))
-    release(sets, postings, followers, verified, groups)
+    release(sets, postings, followers, verified)
     return connected_components(edges)
 
 
@@ -169,7 +167,8 @@ def _follow_leaders(postings: DataFrame, sets: DataFrame) -> DataFrame:
 def _with_tiles(nodes: DataFrame, group: str) -> DataFrame:
     load = F.sum(F.col("n_shingles") + _SHINGLES_PER_NODE)
     tiles = F.least(F.ceil(load / TILE_SHINGLES), F.count("*")).alias("tiles")
-    return lookup(nodes, materialize(nodes.groupBy(group).agg(tiles)), [group], "inner")
+    crowded = nodes.groupBy(group).agg(tiles).where("tiles > 1")
+    return lookup(nodes, crowded, [group]).fillna({"tiles": 1})
 
 
 def _own_tile(group: str) -> Column:
@@ -183,7 +182,7 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
     return members.withColumn("side", F.lit(0)).union(leaders.withColumn("side", F.lit(-1)))
 
 
-def _groups(followers: DataFrame, verified: DataFrame) -> DataFrame:
+def _parties(followers: DataFrame, verified: DataFrame) -> DataFrame:
     """(node, party, tiles). Within a party of even number no pair needs another look.
 
     That holds for followers who shared one tile, and for those who were connected to their leader.
@@ -196,9 +195,9 @@ def _groups(followers: DataFrame, verified: DataFrame) -> DataFrame:
     return _with_tiles(materialize(parties), "party").drop("n_shingles")
 
 
-def _open_tile_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_tile_pairs(postings: DataFrame, parties: DataFrame) -> DataFrame:
     """(meeting, node, side): each node with every tile of the parties that it still has to meet."""
-    posted = materialize(postings.drop("rank").join(groups, "node"))
+    posted = materialize(postings.drop("rank").join(parties, "node"))
     present = posted.selectExpr("segment", "party AS other", "tiles AS other_tiles").distinct()
     met = lookup(posted, materialize(present), ["segment"], "inner")
     due = met.where("party <> other OR party % 2 = 1").drop("segment").distinct()

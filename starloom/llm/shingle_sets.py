@@ -23,7 +23,7 @@ from starloom.llm.word_hashes import shingle_set, word_sequences
 from starloom.operators.joins import lookup
 from starloom.operators.sizing import task_count
 
-BUCKET_SHINGLES = 2_000_000
+BUCKET_SHINGLES = 3_000_000
 
 _PORTION_BYTES = 8 << 20
 _SKETCHES = pa.list_(pa.struct({"sketch_id": "int64", "spare": "int64"}))
@@ -72,7 +72,7 @@ class ShingleSets:
         """(sketch_id, n_shared): how many of a sketch's segments another set has as well."""
         width, threshold = self.width, self.threshold
         tasks = task_count(self.docs.sparkSession)
-        buckets = total_shingles // BUCKET_SHINGLES + 1
+        buckets = tasks * (total_shingles // (tasks * BUCKET_SHINGLES) + 1)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -84,7 +84,7 @@ class ShingleSets:
 
         texts = spread(self.docs.select("text"))
         packed = texts.mapInArrow(deal, "bucket int, tags binary, sketch_ids binary")
-        by_bucket = packed.repartitionById(min(tasks, buckets), "bucket").groupBy("bucket")
+        by_bucket = packed.repartitionById(tasks, "bucket").groupBy("bucket")
         counts = by_bucket.applyInArrow(_count_shared, "sketch_id long, n_shared long")
         return counts.groupBy("sketch_id").agg(F.sum("n_shared").alias("n_shared"))
 
