@@ -69,8 +69,11 @@ class QualityRules:
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are kept, with all their columns."""
-        judged = self._judge(docs, F.struct("*").alias("row"))
-        return judged.where("kept").select("row.*")
+        # A verdict depends on nothing else, so texts need not be stored along with their measures.
+        content = F.unhex(F.md5(F.to_json(F.struct("text", "lang", "source")))).alias("content")
+        rejected = self._judge(docs, content).where("NOT kept").select("content").distinct()
+        rows = docs.select(F.struct("*").alias("row"), content)
+        return lookup(rows, materialize(rejected), ["content"], "left_anti").select("row.*")
 
     def _judge(self, docs: DataFrame, carried: Column) -> DataFrame:
         peers = F.struct("lang", "source").alias("peers")
