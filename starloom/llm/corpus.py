@@ -22,9 +22,8 @@ COLUMNS = {
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "bigint"},
 }
 
-# The characters that part words: space, tab, line feed, vertical tab, form feed, carriage return.
-BLANKS = r"\x20\x09-\x0D"
-WORD = rf"[^{BLANKS}]+"
+# In the JVM, only space, tab, line feed, vertical tab, form feed and carriage return part words.
+WORD = r"\S+"
 
 _SMALL_TABLE_BYTES = 128 << 20
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import BLANKS, WORD, let, read_corpus_table, spread, words_of
+from starloom.llm.corpus import WORD, let, read_corpus_table, spread, words_of
 from starloom.llm.mix_schedule import Schedule, capped_targets
 from starloom.llm.prefix_sums import PrefixSums
 from starloom.operators.sizing import task_count
@@ -26,7 +26,7 @@ Weights = Mapping[str | None, float]
 
 # Every task holds one row of figures per source.
 MAX_SOURCES = 100_000
-_WORD_WITH_BLANKS = rf"[{BLANKS}]*{WORD}[{BLANKS}]*"
+_WORD_WITH_BLANKS = rf"\s*{WORD}\s*"
 
 
 def cycled_weights(sources: Sequence[str | None], pattern: Sequence[float] = (5, 2, 1)) -> Weights:
@@ -52,7 +52,7 @@ class Mix:
         """(shard, slot, source, n_words, passages): the mix as a trainer reads it."""
         span = F.struct("shard", "slot", "offset", "first_word", "n_words")
         wanted = self.spans.groupBy("row", "key").agg(F.collect_list(span).alias("spans"))
-        passages = self._with_passages(wanted).select("doc_id", "source", F.inline("passages"))
+        passages = self._with_texts(wanted).select("doc_id", "source", F.inline(_passages()))
         passage = F.struct("offset", "doc_id", "first_word", "n_words", "text")
         return passages.groupBy("shard", "slot", "source").agg(
             F.sum("n_words").alias("n_words"),
@@ -75,9 +75,6 @@ class Mix:
         read = self._with_texts(wanted).withColumn("text", text)
         return read.select("doc_id", "text", "lang", "source", n_chars.alias("n_chars"))
 
-    def _with_passages(self, wanted: DataFrame) -> DataFrame:
-        return self._with_texts(wanted).withColumn("passages", _passages())
-
     def _with_texts(self, wanted: DataFrame) -> DataFrame:
         distinct = self.docs.withColumn("key", _row_key()).dropDuplicates(["key"])
         return distinct.join(wanted, "key")

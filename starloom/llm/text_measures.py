@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ WINDOW_WORDS = 5
 # The symbols that mark markup, tables and decoration.
 SYMBOLS = "[#*$%&|<>]"
 
+_POSITION_BITS = 30
+
 
 def text_measures(text: Column) -> Column:
     """A struct of counts over the whole text, all 0 if it is null.
@@ -42,33 +46,62 @@ def text_measures(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts repeat no window, which hashes prove. The others are compared word by word."""
+    """Cheap hashes rule out most texts and most windows. The rest are compared as text."""
     windows = F.size(words) - (WINDOW_WORDS - 1)
-    starts = F.sequence(F.lit(1), windows)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, WINDOW_WORDS)
+    def count(hashes: Column) -> Column:
+        repeated = _repeated_starts(words, _starts_with_equal_hashes(hashes))
+        all_differ = F.size(F.array_distinct(hashes)) == windows
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated), _words_covered))
+
+    of_two = let(F.transform(words, lambda word: F.xxhash64(word)), lambda ones: _paired(ones, 1))
+    of_four = let(of_two, lambda twos: _paired(twos, 2))
+    return F.when(windows < 2, 0).otherwise(let(F.slice(of_four, 1, windows), count))
+
+
+def _paired(hashes: Column, distance: int) -> Column:
+    """Each hash combined with the one ``distance`` further on."""
+    further = F.slice(hashes, 1 + distance, F.size(hashes))
+    return F.zip_with(hashes, further, lambda a, b: F.shiftleft(a, distance).bitwiseXOR(b))
+
 
+def _starts_with_equal_hashes(hashes: Column) -> Column:
+    """Hash and position share one integer, because Spark sorts those far faster than structs."""
+    packed = F.transform(hashes, lambda value, at: F.shiftleft(value, _POSITION_BITS) + at)
+    suspects = _with_equal_neighbour(packed, lambda entry: F.shiftright(entry, _POSITION_BITS))
+    return F.transform(suspects, lambda entry: F.pmod(entry, 1 << _POSITION_BITS).cast("int"))
+
+
+def _repeated_starts(words: Column, starts: Column) -> Column:
     def located(start: Column) -> Column:
-        digest = F.xxhash64(window(start)).alias("digest")
-        return F.struct(F.struct(digest, window(start)).alias("window"), start.alias("start"))
+        window = F.array_join(F.slice(words, start + 1, WINDOW_WORDS), " ")
+        return F.concat(window, F.lit("\n"), start.cast("string"))
+
+    entries = F.transform(starts, located)
+    repeats = _with_equal_neighbour(entries, lambda entry: F.substring_index(entry, "\n", 1))
+    return F.transform(repeats, lambda entry: F.substring_index(entry, "\n", -1).cast("int"))
+
+
+def _with_equal_neighbour(entries: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The entries whose key, which is their leading part, occurs more than once."""
+
+    def repeated(in_order: Column, keys: Column) -> Column:
+        def has_equal(_: Column, at: Column) -> Column:
+            own = F.get(keys, at)
+            return (own == F.get(keys, at - 1)) | (own == F.get(keys, at + 1))
 
-    distinct_hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start))))
-    covered = let(F.sort_array(F.transform(starts, located)), _covered_by_repeats)
-    return F.when(windows < 2, 0).when(F.size(distinct_hashes) == windows, 0).otherwise(covered)
+        return F.filter(in_order, has_equal)
 
+    def from_sorted(in_order: Column) -> Column:
+        return let(F.transform(in_order, key_of), lambda keys: repeated(in_order, keys))
 
-def _covered_by_repeats(in_order: Column) -> Column:
-    """The number of words under those sorted windows that equal a neighbour."""
+    return let(F.sort_array(entries), from_sorted)
 
-    def is_repeated(entry: Column, at: Column) -> Column:
-        before, after = (F.get(in_order, at + step)["window"] for step in (-1, 1))
-        return (entry["window"] == before) | (entry["window"] == after)
 
-    def union_length(starts: Column) -> Column:
-        def own_words(start: Column, at: Column) -> Column:
-            return F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))
+def _words_covered(starts: Column) -> Column:
+    """The length of the union of the windows at these ascending starts."""
 
-        return F.aggregate(F.transform(starts, own_words), F.lit(0), lambda a, b: a + b)
+    def own_words(start: Column, at: Column) -> Column:
+        return F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))
 
-    return let(F.sort_array(F.filter(in_order, is_repeated)["start"]), union_length)
+    return F.aggregate(F.transform(starts, own_words), F.lit(0), lambda a, b: a + b)

@@ -21,7 +21,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 def bytes_matching(word_pattern: str) -> np.ndarray:
     """Which byte values belong to words, for a pattern that excludes only ASCII characters."""
-    return np.array([re.fullmatch(word_pattern, chr(byte)) is not None for byte in range(256)])
+    return np.array([bool(re.match(word_pattern, chr(byte), re.ASCII)) for byte in range(256)])
 
 
 _NOT_BLANK = bytes_matching(WORD)
