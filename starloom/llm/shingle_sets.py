@@ -85,8 +85,8 @@ class ShingleSets:
         texts = spread(self.docs.select("text"))
         packed = texts.mapInArrow(deal, "bucket int, tags binary, sketch_ids binary")
         by_bucket = packed.repartitionById(tasks, "bucket").groupBy("bucket")
-        counts = by_bucket.applyInArrow(_count_shared, "sketch_id long, n_shared long")
-        return counts.groupBy("sketch_id").agg(F.sum("n_shared").alias("n_shared"))
+        shared = by_bucket.applyInArrow(_owners_of_shared, "sketch_id long")
+        return shared.groupBy("sketch_id").agg(F.count("*").alias("n_shared"))
 
     def build(self, chosen: DataFrame) -> DataFrame:
         """(node, n_shingles, tokens) for the documents that ``chosen`` names by ``key``."""
@@ -149,7 +149,8 @@ def _pack_by_bucket(sketches: list[tuple[int, np.ndarray]], buckets: int) -> pa.
     )
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
+def _owners_of_shared(bucket: pa.Table) -> pa.Table:
+    """The ``sketch_id`` of each segment in the bucket that another set has too."""
     tags = flat_bytes(bucket["tags"].combine_chunks())[0].view(np.uint32)
     owner = flat_bytes(bucket["sketch_ids"].combine_chunks())[0].view(np.int64)
     order = np.argsort(tags)
@@ -159,5 +160,4 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
     # Copies of a set in different tasks send the same segments, but do not share them.
     has_two_owners = np.zeros(len(tags), bool)
     has_two_owners[key_number[1:][same_key & (np.diff(owner) != 0)]] = True
-    ids, counts = np.unique(owner[has_two_owners[key_number] | (tags & 1 == 1)], return_counts=True)
-    return pa.table({"sketch_id": ids, "n_shared": counts})
+    return pa.table({"sketch_id": owner[has_two_owners[key_number] | (tags & 1 == 1)]})
