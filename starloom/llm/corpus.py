@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import SaltedRows, hot_keys
 from starloom.operators.sizing import estimated_bytes, use_all_cores
 
 COLUMNS = {
@@ -63,6 +64,11 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(uniform(key) < generous_share).orderBy(uniform(key)).limit(size)
 
 
+def join_verdicts(rows: DataFrame, verdicts: DataFrame, key: str, how: str) -> DataFrame:
+    """Verdicts grow with the corpus, so they are never broadcast. Much-copied rows are salted."""
+    return SaltedRows(rows, [key], hot_keys(rows, [key])).join(verdicts.hint("merge"), how)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out a small table of fewer files than cores. Any other table is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.buffers import bounds_of, flat_bytes
-from starloom.llm.corpus import read_corpus_table
+from starloom.llm.corpus import join_verdicts, read_corpus_table
 from starloom.llm.parity_sketch import Threshold
 from starloom.llm.shingle_sets import ShingleSets, document_key
 from starloom.operators.components import connected_components
@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
     classes = _classify(docs, Threshold(percent), shingle_words).where("copies > 1")
     verdicts = materialize(classes.selectExpr("key", "key = first AS stays").distinct())
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
-    judged = lookup(keyed, verdicts, ["key"])
+    judged = join_verdicts(keyed, verdicts, "key", "left")
     firsts = judged.where("stays").groupBy("key").agg(F.first("row").alias("row"))
     return judged.where("stays IS NULL").select("row").union(firsts.drop("key")).select("row.*")
 

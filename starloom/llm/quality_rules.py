@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import read_corpus_table, spread
+from starloom.llm.corpus import join_verdicts, read_corpus_table, spread
 from starloom.llm.text_measures import text_measures
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
@@ -73,7 +73,7 @@ class QualityRules:
         content = F.unhex(F.md5(F.to_json(F.struct("text", "lang", "source")))).alias("content")
         rejected = self._judge(docs, content).where("NOT kept").select("content").distinct()
         rows = docs.select(F.struct("*").alias("row"), content)
-        return lookup(rows, materialize(rejected), ["content"], "left_anti").select("row.*")
+        return join_verdicts(rows, materialize(rejected), "content", "left_anti").select("row.*")
 
     def _judge(self, docs: DataFrame, carried: Column) -> DataFrame:
         peers = F.struct("lang", "source").alias("peers")
