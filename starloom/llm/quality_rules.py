@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm import quantile_sketch
 from starloom.llm.corpus import join_verdicts, read_corpus_table, spread
 from starloom.llm.text_measures import text_measures
 from starloom.operators.joins import lookup
@@ -61,7 +62,7 @@ class QualityRules:
     signals: Sequence[Signal] = SIGNALS
     tolerance: float = 3.0
     min_peers: int = 30
-    sketch_accuracy: int = 10_000
+    relative_error: float = 0.005
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Per document: doc_id, the measures, base_failed, kept, and the ``outlying`` signals."""
@@ -89,39 +90,28 @@ class QualityRules:
     def quartiles(self, measured: DataFrame) -> DataFrame:
         """The ``quartiles`` of every signal and of the length that apply to each group of peers.
 
-        They come from Greenwald-Khanna sketches, which tasks fill separately and which are merged.
+        Each group is sketched once. The sketches of languages and of the corpus are merged from
+        those, so the result does not depend on how the rows are partitioned.
         """
         values = {signal.name: signal.value for signal in self.signals}
-        values["n_words"] = F.col("n_words")
+        values["n_words"] = F.col("n_words").cast("double")
         columns = [value.alias(name) for name, value in values.items()]
-        usable = measured.where("NOT base_failed").select("peers.*", *columns).distinct()
-        sketched = [
-            F.percentile_approx(name, [0.25, 0.75], self.sketch_accuracy).alias(name)
+        usable = measured.where("NOT base_failed").select("peers", *columns).distinct()
+        observed = usable.unpivot("peers", list(values), "signal", "value")
+        own = quantile_sketch.sketch(observed, ["peers", "signal"], "value", self.relative_error)
+        scoped = materialize(own).withColumn("scope", F.explode(_scopes_of_peers()))
+
+        merged = quantile_sketch.merge(scoped, ["scope", "signal"])
+        found = quantile_sketch.quantiles(merged, ["scope", "signal"], [0.25, 0.75])
+        by_signal = [
+            F.max(F.when(F.col("signal") == name, F.col("quantiles"))).alias(name)
             for name in values
         ]
-        levels = materialize(
-            usable.rollup("lang", "source").agg(
-                F.grouping_id().alias("level"),
-                F.count("*").alias("n_peers"),
-                F.struct(*sketched).alias("quartiles"),
-            )
-        )
-
-        def scope(level: Column, lang: Column, source: Column) -> Column:
-            return F.struct(level.alias("level"), lang.alias("lang"), source.alias("source"))
-
-        lang, source, any_value = F.col("lang"), F.col("source"), F.lit(None)
-        own_then_wider = F.array(
-            scope(F.lit(0b00), lang, source),
-            scope(F.lit(0b01), lang, any_value),
-            scope(F.lit(0b11), any_value, any_value),
-        )
-        options = levels.where("level = 0").select(
-            F.struct(lang, source).alias("peers"), F.explode(own_then_wider).alias("scope")
-        )
-        reliable = levels.where(F.col("n_peers") >= self.min_peers).select(
-            scope(F.col("level").cast("int"), lang, source).alias("scope"), "quartiles"
+        scopes = found.groupBy("scope").agg(
+            F.max("count").alias("n_peers"), F.struct(*by_signal).alias("quartiles")
         )
+        reliable = materialize(scopes.where(F.col("n_peers") >= self.min_peers))
+        options = scoped.select("peers", "scope").distinct()
         narrowest = F.min_by("quartiles", "scope.level").alias("quartiles")
         return lookup(options, reliable, ["scope"], "inner").groupBy("peers").agg(narrowest)
 
@@ -135,6 +125,17 @@ class QualityRules:
         return is_high | (signal.value < lower - margin) if signal.low_is_bad else is_high
 
 
+def _scopes_of_peers() -> Column:
+    """A group of peers itself, its language and the corpus, numbered by ``level``."""
+    lang, source, any_value = F.col("peers.lang"), F.col("peers.source"), F.lit(None)
+    widening = [(lang, source), (lang, any_value), (any_value, any_value)]
+    scopes = [
+        F.struct(F.lit(level).alias("level"), of_lang.alias("lang"), of_source.alias("source"))
+        for level, (of_lang, of_source) in enumerate(widening)
+    ]
+    return F.array(*scopes)
+
+
 def adaptive_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's measures, and whether the base rules and its peers' thresholds keep it."""
     judged = QualityRules().judge(read_corpus_table(spark, tables_dir, "documents"))
