@@ -11,8 +11,9 @@ A folder holds:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from zlib import crc32
 
@@ -25,7 +26,7 @@ from starloom.llm.buffers import binary_cells, bounds_of, equal_runs, flat_bytes
 from starloom.llm.corpus import read_corpus_table
 from starloom.llm.huffman import HuffmanCode, block_sizes, blocks_in, code_lengths
 from starloom.llm.prefix_sums import PrefixSums
-from starloom.llm.tokens import Vocabulary, id_type_for, ids_crc32, tokenize
+from starloom.llm.tokens import Vocabulary, checksums_of, id_type_for, tokenize
 from starloom.operators.sizing import task_count
 from starloom.sources import folders
 from starloom.sources.scratch import materialize, new_folder, release
@@ -78,6 +79,14 @@ class TokenFiles:
 
     def documents(self) -> DataFrame:
         """(doc_id, start, n_tokens, ids), where ``start`` counts the ids of earlier documents."""
+        return self._decode("ids", "binary", lambda packed: packed)
+
+    def checksums(self) -> DataFrame:
+        """The :meth:`documents` with ``ids_crc32`` for their ids, which never leave the decoder."""
+        return self._decode("ids_crc32", "long", partial(checksums_of, id_type=self.id_type))
+
+    def _decode(self, name: str, kind: str, convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
+        """Decode every frame, and ``convert`` each document's packed ids to the column ``name``."""
         uri, lengths, id_type = self._uri, self._lengths, self.id_type
 
         def decode_frames(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,11 +99,11 @@ class TokenFiles:
                         "doc_id": frame.doc_ids,
                         "start": frame.start + bounds[:-1],
                         "n_tokens": frame.n_tokens,
-                        "ids": binary_cells(ids, ids.itemsize * bounds),
+                        name: convert(binary_cells(ids, ids.itemsize * bounds)),
                     }
                 )
 
-        schema = "doc_id long, start long, n_tokens long, ids binary"
+        schema = f"doc_id long, start long, n_tokens long, {name} {kind}"
         return _shared_out(self._index).mapInArrow(decode_frames, schema)
 
     def span(self, start: int, stop: int) -> DataFrame:
@@ -126,9 +135,7 @@ def huffman_token_files(
     folder = output_dir or new_folder(spark, "tokens")
     docs = read_corpus_table(spark, tables_dir, "documents")
     write_token_files(docs, folder, Vocabulary.load(tokenizer_file))
-    files = TokenFiles(spark, folder)
-    checksum = ids_crc32("ids", files.id_type).alias("ids_crc32")
-    return files.documents().select("doc_id", "start", "n_tokens", checksum)
+    return TokenFiles(spark, folder).checksums()
 
 
 @dataclass(frozen=True)
@@ -185,8 +192,8 @@ def _count_ids(tokens: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                 counts += np.bincount(ids, minlength=size)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = tokens.select("ids").mapInArrow(count_in_task, "id long, n long")
-    found = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    by_task = tokens.select("ids").mapInArrow(count_in_task, "id long, n long")
+    found = by_task.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(size, np.int64)
     totals[found["id"].to_numpy()] = found["n"].to_numpy()
     return totals

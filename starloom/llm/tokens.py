@@ -95,14 +95,19 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.selectExpr("doc_id", f"length(ids) div {width} AS n_tokens", "ids")
 
 
+def checksums_of(cells: pa.Array, id_type: str) -> pa.Array:
+    """The CRC-32 of each cell of packed ids, taken as little-endian unsigned 32-bit integers."""
+    data, bounds = flat_bytes(cells)
+    sums = [crc32(data[a:b].view(id_type).astype("<u4")) for a, b in pairwise(bounds.tolist())]
+    return pa.array(sums, pa.int64())
+
+
 def ids_crc32(ids: str, id_type: str) -> Column:
-    """The checksum of packed ids as little-endian unsigned 32-bit integers."""
+    """The :func:`checksums_of` a column of packed ids."""
 
     @F.arrow_udf("long")
     def checksums(cells: pa.Array) -> pa.Array:
-        data, bounds = flat_bytes(cells)
-        sums = [crc32(data[a:b].view(id_type).astype("<u4")) for a, b in pairwise(bounds.tolist())]
-        return pa.array(sums, pa.int64())
+        return checksums_of(cells, id_type)
 
     return checksums(ids)
 

@@ -74,6 +74,8 @@ def test_any_span_can_be_read_and_damage_is_noticed(spark, tmp_path, monkeypatch
     assert sum(file.stat().st_size for file in tmp_path.glob("tokens-*")) < 1.5 * len(stream)
 
     files = TokenFiles(spark, str(tmp_path))
+    stored = sorted(tuples(files.documents().select("start", "ids")))
+    assert np.frombuffer(b"".join(ids for _, ids in stored), "<u2").tolist() == stream
     runs = sorted(tuples(files.span(1234, 9876)))
     assert runs[0][0] == 1234 and len(runs) > 1
     assert np.frombuffer(b"".join(ids for _, ids in runs), "<u2").tolist() == stream[1234:9876]
