@@ -11,6 +11,7 @@ from typing import BinaryIO
 
 _CRLF = b"\r\n"
 _LONGEST_LINE = 1 << 24
+_READ_AT_ONCE_BYTES = 8 << 20
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(;.*)?\r?\n")
 
 
@@ -91,9 +92,20 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             raise MalformedRecord("not_warc")
         fields = _read_fields(stream)
         stated = re.fullmatch("[0-9]{1,10}", fields.get("content-length", ""))
-        if not stated or len(block := stream.read(int(stated[0]))) < int(stated[0]):
+        if not stated:
             raise MalformedRecord("bad_length")
-        yield fields, block
+        yield fields, _read_block(stream, int(stated[0]))
+
+
+def _read_block(stream: BinaryIO, size: int) -> bytes:
+    """Read in steps, because a stream reserves all that is asked of it, even by a damaged size."""
+    parts = []
+    while size:
+        if not (part := stream.read(min(size, _READ_AT_ONCE_BYTES))):
+            raise MalformedRecord("bad_length")
+        parts.append(part)
+        size -= len(part)
+    return b"".join(parts)
 
 
 def _cut(data: bytes, size: int) -> list[bytes]:

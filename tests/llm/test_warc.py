@@ -1,4 +1,6 @@
 import gzip
+import io
+import tracemalloc
 from base64 import b32encode
 from collections import defaultdict
 from hashlib import sha1
@@ -10,6 +12,7 @@ from starloom.llm.warc_records import (
     MalformedRecord,
     http_payload,
     http_response,
+    read_records,
     record,
     segmented,
 )
@@ -114,6 +117,24 @@ def test_damage_is_reported_and_spares_the_rest(spark, tmp_path):
     assert all(row.payload == (None if row.problem else b"0123456789" * 20) for row in read)
 
 
+def test_a_damaged_length_reserves_no_more_memory_than_the_file_fills():
+    stream = io.BufferedReader(io.BytesIO(b"WARC/1.1\r\nContent-Length: 9999999999\r\n\r\nshort"))
+    tracemalloc.start()
+    try:
+        with pytest.raises(MalformedRecord, match="bad_length"):
+            next(read_records(stream))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 32 << 20
+
+
+def test_a_very_long_block_is_read_whole():
+    blocks = [bytes(range(256)) * 80_001, b"", b"next"]
+    stream = io.BytesIO(b"".join(record({}, block) for block in blocks))
+    assert [block for _, block in read_records(stream)] == blocks
+
+
 def test_chunk_extensions_and_trailers_are_skipped():
     body = b"3;note=1\r\nabc\r\nA \r\n01234\r\n789\r\n0\r\nExpires: never\r\n\r\n"
     assert http_payload(CHUNKED + body) == b"abc01234\r\n789"
