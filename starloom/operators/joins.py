@@ -71,7 +71,8 @@ class SaltedRows:
     """The left side of a join, with the rows of its ``hot`` keys dealt over all tasks.
 
     Rows are dealt by the integer ``spread_by``. Its default, the input partition, separates even
-    identical rows and does not depend on the order in which a retried task meets them.
+    identical rows and does not depend on the order in which a retried task meets them. There is one
+    salt per task, or ``min_salts``: more of them even out the salts that hash to the same task.
     """
 
     def __init__(
@@ -80,11 +81,13 @@ class SaltedRows:
         keys: Sequence[str],
         hot: Sequence[int],
         spread_by: Column | None = None,
+        min_salts: int = 1,
     ):
         self.rows, self._on, self._salts = rows, list(keys), None
         if hot:
             typed = [f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
-            self._salts = F.when(is_hot(typed, hot), task_count(rows.sparkSession)).otherwise(1)
+            salts = max(task_count(rows.sparkSession), min_salts)
+            self._salts = F.when(is_hot(typed, hot), salts).otherwise(1)
             spread_by = F.spark_partition_id() if spread_by is None else spread_by
             self.rows = rows.withColumn(_SALT, F.pmod(spread_by, self._salts).cast("int"))
             self._on.append(_SALT)
