@@ -47,26 +47,49 @@ def similar_businesses(links: DataFrame, places: int = 5, min_shared: int = 2) -
 def dense_core(links: DataFrame, min_links: int = 5) -> DataFrame:
     """The largest set of links in which every user and every business keeps ``min_links``.
 
-    Each pass removes the nodes with too few links, and the next works on what is left. Every few
-    passes, whole chains that would fall one node at a time are removed at once.
+    Each pass removes the nodes with too few links and lowers their neighbours' degrees. The links
+    are stored anew only once half of them are gone, so all passes together write them less than
+    once more. Every few passes, whole chains that would fall one node at a time fall at once.
     """
     edges = materialize(links.selectExpr(f"'u' || {USER} AS a", f"'b' || {BUSINESS} AS b"))
+    degrees = materialize(_both_ways(edges).groupBy("node").agg(F.count("*").alias("degree")))
+    stored_ends, is_weak = 0, F.col("degree") < min_links
     for passes in itertools.count(1):
-        nodes = edges.selectExpr("explode(array(a, b)) AS node")
-        degrees = materialize(nodes.groupBy("node").agg(F.count("*").alias("degree")))
-        falling = degrees.where(F.col("degree") < min_links).select("node")
-        if falling.isEmpty():
+        weak_nodes, live_ends = degrees.agg(F.count_if(is_weak), F.sum("degree")).first()
+        if not weak_nodes:
             break
+        stored_ends = stored_ends or live_ends
+        if 2 * live_ends < stored_ends:
+            live = _by_both_ends(edges, degrees.select("node"), "left_semi")
+            before, edges, stored_ends = edges, materialize(live), live_ends
+            release(before)
+        falling = degrees.where(is_weak).select("node")
         if passes % _PASSES_PER_COLLAPSE == 0:
             fragile = degrees.where(F.col("degree") <= min_links).select("node")
             falling = _with_dependants(falling, _by_both_ends(edges, fragile, "left_semi"))
-        before, edges = edges, materialize(_by_both_ends(edges, falling, "left_anti"))
-        release(before, degrees, falling)
+        before, degrees = degrees, _degrees_without(falling, degrees, edges)
+        release(before)
     counted = lookup_all(
         edges, a=degrees.toDF("a", "reviewer_links"), b=degrees.toDF("b", "business_links")
     )
     ids = [f"substr(a, 2) AS {USER}", f"substr(b, 2) AS {BUSINESS}"]
-    return counted.selectExpr(*ids, "reviewer_links", "business_links")
+    in_core = counted.where("reviewer_links IS NOT NULL AND business_links IS NOT NULL")
+    return in_core.selectExpr(*ids, "reviewer_links", "business_links")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+
+
+def _degrees_without(falling: DataFrame, degrees: DataFrame, edges: DataFrame) -> DataFrame:
+    """Once stored, few falling nodes are known to be few, and the links are only scanned."""
+    falling = materialize(falling)
+    cut = lookup(_both_ways(edges), falling.toDF("neighbour"), ["neighbour"], "left_semi")
+    losses = cut.groupBy("node").agg(F.count("*").alias("lost"))
+    standing = degrees.join(falling, "node", "left_anti").join(losses, "node", "left")
+    lowered = materialize(standing.selectExpr("node", "degree - nvl(lost, 0) AS degree"))
+    release(falling)
+    return lowered
 
 
 def _by_both_ends(edges: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
@@ -78,7 +101,7 @@ def _with_dependants(falling: DataFrame, fragile_edges: DataFrame) -> DataFrame:
     """A node with no link to spare falls with any neighbour, and so does all that it connects."""
     labels = connected_components(materialize(fragile_edges))
     struck = materialize(labels.join(falling, "node").select("label").distinct())
-    return materialize(lookup(labels, struck, ["label"], "left_semi").select("node").union(falling))
+    return lookup(labels, struck, ["label"], "left_semi").select("node").union(falling)
 
 
 def business_components(review_records: DataFrame) -> DataFrame:

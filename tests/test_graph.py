@@ -6,6 +6,7 @@ import pytest
 
 from starloom import catalog
 from starloom.plans.analytics import graph
+from starloom.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, sql_rows
 
 
@@ -53,6 +54,22 @@ def test_a_long_tail_falls_without_a_pass_for_each_link(spark):
     assert_same_rows(core, [(*link, 2, 2) for link in square])
 
 
+def test_peeling_a_few_links_does_not_store_the_others_again(spark, monkeypatch):
+    block = [(f"user{u}", str(-b)) for u in range(30) for b in range(30)]
+    tail = [(f"u{n}", str(n + step)) for n in range(2) for step in (0, 1)]
+    stored_links = []
+
+    def counting(rows):
+        step = materialize(rows)
+        stored_links.append(step.count() if step.columns == ["a", "b"] else 0)
+        return step
+
+    monkeypatch.setattr(graph, "materialize", counting)
+    core = graph.dense_core(frame(spark, block + tail, "user_id string, gmap_id string"), 2)
+    assert_same_rows(core, [(*link, 30, 30) for link in block])
+    assert sum(stored_links) == len(block + tail)
+
+
 def test_two_users_of_the_same_many_businesses_give_the_exact_top_five(spark):
     """Their five billion pairs would never finish."""
     users = "array_compact(array('x', 'y', if(id IN (0, 70000), 'z', NULL)))"
