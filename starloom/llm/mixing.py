@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.corpus import WORD, let, read_corpus_table, spread, words_of
 from starloom.llm.mix_schedule import Schedule, capped_targets
-from starloom.llm.prefix_sums import PrefixSums
+from starloom.llm.prefix_sums import PrefixSums, numbered
+from starloom.operators.joins import SaltedRows, hot_keys
 from starloom.operators.sizing import task_count
 from starloom.sources.scratch import materialize
 
@@ -26,6 +27,7 @@ Weights = Mapping[str | None, float]
 
 # Every task holds one row of figures per source.
 MAX_SOURCES = 100_000
+_MIN_SALTS = 64
 _WORD_WITH_BLANKS = rf"\s*{WORD}\s*"
 
 
@@ -77,7 +79,9 @@ class Mix:
 
     def _with_texts(self, wanted: DataFrame) -> DataFrame:
         distinct = self.docs.withColumn("key", _row_key()).dropDuplicates(["key"])
-        return distinct.join(wanted, "key")
+        much_repeated = hot_keys(self.layout, ["key"])
+        salted = SaltedRows(wanted, ["key"], much_repeated, F.col("row"), _MIN_SALTS)
+        return salted.join(distinct, "inner")
 
 
 def mix_sources(
@@ -101,7 +105,8 @@ def mix_sources(
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text", "lang", "source", "n_chars")
     size = F.size(words_of(F.col("text"))).cast("long")
-    measured = spread(docs).select("doc_id", "source", _row_key().alias("key"), size.alias("size"))
+    order = numbered(_row_key())
+    measured = spread(docs).select("doc_id", "source", order.alias("key"), size.alias("size"))
     sizes = materialize(measured).withColumns({"rows": F.lit(1), "source_key": F.col("key")[0]})
 
     sources = _sources_with_targets(sizes, weights, budget, max_epochs)
@@ -109,7 +114,8 @@ def mix_sources(
     figures = F.broadcast(spark.createDataFrame(sources))
     layout = materialize(
         placed.join(figures, "source_key").selectExpr(
-            *["doc_id", "source", "source_key", "key", "size", "source_size", "target"],
+            *["doc_id", "source", "source_key", "size", "source_size", "target"],
+            "slice(key, 1, size(key) - 1) AS key",
             "rows_before AS row",
             "size_before - source_start AS start",
         )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import let, read_corpus_table
-from starloom.llm.prefix_sums import PrefixSums
+from starloom.llm.prefix_sums import PrefixSums, numbered
 from starloom.llm.tokens import Vocabulary, ids_crc32, tokenize
 from starloom.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def decompose(
     counts = {f"of_{length}": F.expr(f"n_tokens div {length} % 2") for length in lengths}
     counts[f"of_{max_length}"] = F.expr(f"n_tokens div {max_length}")
 
-    order = F.array(F.xxhash64(F.lit(seed), "doc_id", "ids"), "doc_id")
+    order = numbered(F.array(F.xxhash64(F.lit(seed), "doc_id", "ids"), "doc_id"))
     tokens = materialize(tokenize(docs, vocabulary).withColumn("key", order), compression="zstd")
     counted = tokens.withColumns(counts)
     sums = PrefixSums(counted, ["n_tokens", *counts])

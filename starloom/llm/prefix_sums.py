@@ -24,7 +24,8 @@ class PrefixSums:
     """Sums of the integer columns ``amounts`` in the order of ``key``, an array of integers.
 
     ``measured`` is a stored table with those columns. Partitions hold about equal shares of the
-    first amount. Rows with equal keys must have equal amounts; they follow each other in any order.
+    first amount. Rows with equal keys must have equal amounts. They follow each other in any order
+    and in one task, so a key that may come very often should be :func:`numbered`.
     """
 
     def __init__(self, measured: DataFrame, amounts: Sequence[str]):
@@ -70,6 +71,14 @@ class PrefixSums:
         return F.aggregate(F.array(*steps), F.lit(0), advance)
 
 
+def numbered(key: Column) -> Column:
+    """The key followed by a number for the row, so that cuts can fall among the repeats of a row.
+
+    The numbers hold only once they are stored.
+    """
+    return F.concat(key, F.array(F.monotonically_increasing_id()))
+
+
 def integer_array(values: Sequence[int]) -> Column:
     """A constant array that takes one node of the plan, however long it is."""
     return F.from_json(F.lit(json.dumps(values)), "array<bigint>")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import read_corpus_table
-from starloom.llm.prefix_sums import PrefixSums, integer_array
+from starloom.llm.prefix_sums import PrefixSums, integer_array, numbered
+from starloom.operators.joins import hot_keys, is_hot
 from starloom.sources.scratch import materialize, new_folder
 
 # What a document takes besides its text: its 64-bit id.
@@ -29,7 +30,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ID_BYTES).alias("size"),
         F.lit(1).alias("rows"),
     )
-    sizes = materialize(sized.drop("document"))
+    sized, sizes = _with_repeats_numbered(sized, materialize(sized.drop("document")))
     sums = PrefixSums(sizes, ["size", "rows"])
     twice_middle = "CAST(2 * size_before + size AS decimal(20))"
     shard = F.expr(f"int({twice_middle} * {shards} div {2 * max(sums.total('size'), 1)})")
@@ -41,6 +42,17 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     return sums.add_to(sized).select("document", "size", shard.alias("shard"), slot.alias("slot"))
 
 
+def _with_repeats_numbered(sized: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give a much-repeated row the same numbers in both tables. Only such rows store their text."""
+    hot = hot_keys(sizes, ["key"])
+    if not hot:
+        return sized, sizes
+    is_repeat = is_hot(["key"], hot)
+    repeats = materialize(sized.where(is_repeat).withColumn("key", numbered(F.col("key"))))
+    repeat_sizes = repeats.drop("document")
+    return sized.where(~is_repeat).union(repeats), sizes.where(~is_repeat).union(repeat_sizes)
+
+
 def write_shards(docs: DataFrame, folder: str, shards: int) -> DataFrame:
     """Store :func:`assign_shards` in a new folder, one subfolder per shard, and return it."""
     assigned = assign_shards(docs, shards).sortWithinPartitions("shard", "slot")

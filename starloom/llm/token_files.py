@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starloom.llm.buffers import binary_cells, bounds_of, equal_runs, flat_bytes, portions
 from starloom.llm.corpus import read_corpus_table
 from starloom.llm.huffman import HuffmanCode, block_sizes, blocks_in, code_lengths
-from starloom.llm.prefix_sums import PrefixSums
+from starloom.llm.prefix_sums import PrefixSums, numbered
 from starloom.llm.tokens import Vocabulary, checksums_of, id_type_for, tokenize
 from starloom.operators.sizing import task_count
 from starloom.sources import folders
@@ -52,7 +52,7 @@ def write_token_files(
     is stored as the end id alone. Documents are coded before they are shuffled into order.
     """
     target = folders.create_empty(docs.sparkSession, folder)
-    order = F.array("doc_id", F.xxhash64("ids"))
+    order = numbered(F.array("doc_id", F.xxhash64("ids")))
     tokens = materialize(tokenize(docs, vocabulary).withColumn("key", order), compression="zstd")
     lengths = code_lengths(_count_ids(tokens, vocabulary), max_code_bits)
     with written_whole(target, _CODE_FILE) as stream:
