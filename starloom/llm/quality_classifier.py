@@ -66,6 +66,26 @@ class QualityClassifier:
         machine = FactorizationMachine.fit(unpacked, [row["target"] for row in rows], N_FEATURES)
         return cls(machine, metadata)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as a Parquet table of one row, in a folder that must not exist yet."""
+        model = {
+            "bias": [float(self.machine.bias)],
+            "weights": [self.machine.weights],
+            "factors": [self.machine.factors.ravel()],
+            "metadata": pa.array([self.metadata], pa.list_(pa.string())),
+        }
+        spark.createDataFrame(pa.table(model)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityClassifier:
+        """The model that :meth:`save` stored. One for another number of features is refused."""
+        [model] = spark.read.parquet(folder).toArrow().to_pylist()
+        if len(model["weights"]) != N_FEATURES:
+            raise ValueError(f"The model in {folder} was fitted on other features.")
+        weights, factors = (np.array(model[name], np.float32) for name in ("weights", "factors"))
+        machine = FactorizationMachine(model["bias"], weights, factors.reshape(N_FEATURES, -1))
+        return cls(machine, tuple(model["metadata"]))
+
     def score(self) -> Column:
         """The probability that a row's ``text`` is of good quality."""
         machine = self.machine

@@ -77,3 +77,20 @@ def test_metadata_can_decide_and_filtering_keeps_all_columns(spark):
 def test_without_labels_every_score_is_a_half(spark, odd_corpus, empty_corpus):
     assert {row.score for row in quality_scores(spark, odd_corpus).collect()} == {0.5}
     assert quality_scores(spark, empty_corpus).count() == 0
+
+
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path):
+    docs = documents_frame(spark, odd_documents())
+    labels = docs.selectExpr("doc_id", "int(source = 's1') AS quality")
+    fitted = QualityClassifier.train(docs, labels, metadata=["source"])
+    fitted.save(spark, str(tmp_path / "model"))
+    loaded = QualityClassifier.load(spark, str(tmp_path / "model"))
+    before, after = zip(*docs.select(fitted.score(), loaded.score()).collect())
+    assert before == after and min(before) < 0.5 < max(before)
+
+
+def test_a_stored_model_of_other_features_is_refused(spark, tmp_path):
+    other = QualityClassifier(FactorizationMachine.fit([], [], n_features=3), metadata=())
+    other.save(spark, str(tmp_path / "model"))
+    with pytest.raises(ValueError, match="other features"):
+        QualityClassifier.load(spark, str(tmp_path / "model"))
