@@ -1,14 +1,18 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of input tables. Its result
-is written as Parquet and read back as the next stage's ``docs``, so a failure costs one stage at
-most. All stages but the last return the columns of ``documents`` and leave out any others. An empty
-table passes through all of them.
+is written as Parquet and read back as the next stage's ``docs``, so a stopped run can be resumed.
+All stages but the last return the columns of ``documents`` and leave out any others. An empty table
+passes through all of them.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm.corpus import declared_columns, read_corpus_table
 from starloom.llm.jaccard_join import drop_near_duplicates
@@ -17,6 +21,8 @@ from starloom.llm.packing import decompose, describe_sequences
 from starloom.llm.quality_classifier import train_on_tables
 from starloom.llm.quality_rules import QualityRules
 from starloom.llm.tokens import Vocabulary
+from starloom.session import build_session
+from starloom.sources.batch_tables import BatchTable
 from starloom.sources.scratch import cleared_afterwards, new_folder
 from starloom.sources.tables import replace_table
 
@@ -59,11 +65,51 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, each into its own subfolder, and return the sequences."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply all stages to ``documents``, each into its own subfolder, and return the sequences.
+
+    With ``resume``, the stages that the folder's last run finished are not run again. Their results
+    are taken as they are, so the input tables should not have changed since.
+    """
     folder = output_dir or new_folder(spark, "corpus")
+    log = _stage_log(spark, folder)
+    if not resume:
+        log.write_snapshot(log.read(before=0), log.next_batch_no())
+    finished = log.read().count()
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for stage_no, (name, stage) in enumerate(STAGES, 1):
+        if stage_no <= finished:
+            docs = spark.read.parquet(f"{folder}/{name}")
+            continue
         with cleared_afterwards(spark):
             docs = replace_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        entry = docs.select(F.lit(stage_no), F.lit(name), F.count("*")).toDF(*log.schema.names)
+        log.write(entry, log.next_batch_no())
     return docs
+
+
+def progress(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(stage_no, stage, n_rows) for each stage that the folder's last run has finished."""
+    return _stage_log(spark, output_dir).read().orderBy("stage_no")
+
+
+def _stage_log(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/progress", "stage_no int, stage string, n_rows bigint")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="go on where the last run stopped")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus pipeline", args.master)
+    run(spark, args.tables, args.output, args.resume)
+    progress(spark, args.output).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from starloom.llm.corpus import COLUMNS
 from tests.llm.samples import (
@@ -12,6 +14,7 @@ from tests.llm.samples import (
     words,
     write_corpus,
 )
+from tests.support import tuples
 
 
 def test_every_stage_works_on_what_the_one_before_kept(spark, tmp_path):
@@ -54,3 +57,37 @@ def test_every_stage_takes_odd_rows_and_extra_columns(spark, odd_corpus):
 
 def test_an_empty_table_passes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0
+
+
+def test_a_resumed_run_keeps_only_what_the_stopped_run_finished(
+    spark, odd_corpus, tmp_path, monkeypatch
+):
+    folder, calls = str(tmp_path), []
+
+    def use_stages(**conditions):
+        def stage_for(name):
+            def stage(spark, docs, sf_dir):
+                calls.append(name)
+                if conditions[name] is None:
+                    raise OSError("stopped by the test")
+                return docs.where(conditions[name])
+
+            return stage
+
+        calls.clear()
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, stage_for(n)) for n in conditions])
+
+    use_stages(first="doc_id = 1", second="true")
+    corpus_pipeline.run(spark, odd_corpus, folder, resume=True)
+    assert calls == ["first", "second"]
+
+    use_stages(first="doc_id IN (9, 10)", second=None)
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, odd_corpus, folder)
+    assert tuples(corpus_pipeline.progress(spark, folder)) == [(1, "first", 5)]
+
+    use_stages(first=None, second="doc_id = 9")
+    corpus_pipeline.main(["--tables", odd_corpus, "--output", folder, "--resume"])
+    assert tuples(corpus_pipeline.progress(spark, folder)) == [(1, "first", 5), (2, "second", 3)]
+    assert corpus_pipeline.run(spark, odd_corpus, folder, resume=True).count() == 3
+    assert calls == ["second"]
