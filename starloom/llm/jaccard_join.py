@@ -2,9 +2,11 @@
 
 1. Documents with equal sets become one node, and nodes that can have no partner are set aside.
 2. Within each size band, a node is posted under just enough of its rarest sketch segments that, by
-   the pigeonhole principle, it meets every similar node under one of them.
+   the pigeonhole principle, it meets every similar node under one of them. Of segments that the
+   same nodes hold, one stands for all.
 3. Each node goes to the most typical node that it meets, its leader. Tiles of a leader's followers
    are verified together with the leader, which connects a group of near copies in linear time.
+   Leaders that this connects with each other pool their followers.
 4. What that leaves open, nodes that met but were neither compared nor connected, is verified tile
    against tile. No pair is ever written out: a tile gives at most one edge per node.
 """
@@ -15,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.buffers import bounds_of, flat_bytes
 from starloom.llm.corpus import join_verdicts, read_corpus_table
 from starloom.llm.parity_sketch import Threshold
-from starloom.llm.shingle_sets import ShingleSets, document_key
+from starloom.llm.shingle_sets import ShingleSets, document_key, segments_per_band
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
 from starloom.operators.sizing import task_count
@@ -73,7 +76,7 @@ def _classify(docs: DataFrame, threshold: Threshold, shingle_words: int) -> Data
         profiles = materialize(shingled.profiles())
         distinct = materialize(_distinct_sets(profiles))
         nodes = materialize(_possible_partners(distinct, shingled))
-        labels = _label_components(materialize(shingled.build(nodes)), threshold)
+        labels = _label_components(shingled.build(nodes), threshold)
         classes = materialize(_classes_of_sets(distinct, nodes, labels))
     return lookup(profiles, classes, ["set_id"]).selectExpr(
         "key", "n_shingles", "coalesce(first, key) AS first", "coalesce(copies, 1) AS copies"
@@ -90,7 +93,8 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
 
 def _possible_partners(distinct: DataFrame, shingled: ShingleSets) -> DataFrame:
     """The sets that share more segments than they can spare, numbered as ``node``."""
-    shared = shingled.shared_segments(distinct.agg(F.sum("n_shingles")).first()[0] or 0)
+    total_shingles = distinct.agg(F.expr("sum(copies * n_shingles)")).first()[0] or 0
+    shared = shingled.shared_segments(total_shingles, segments_per_band(distinct))
     sketches = distinct.select("set_id", "key", "copies", F.inline("sketches"))
     passed = sketches.join(shared, "sketch_id").where("n_shared > spare")
     sets = passed.select("set_id", "key", "copies").distinct()
@@ -109,13 +113,24 @@ def _classes_of_sets(distinct: DataFrame, nodes: DataFrame, labels: DataFrame) -
 
 def _label_components(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """(node, label) for the sets that are similar to another."""
+    # Unlike a written table, persisted sets stay partitioned by node, so no join has to move them.
+    sets = sets.persist(StorageLevel.DISK_ONLY)
+    try:
+        edges = _find_edges(sets, threshold)
+    finally:
+        sets.unpersist()
+    return connected_components(edges)
+
+
+def _find_edges(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """(node, root): enough edges to connect all similar sets."""
     postings = _post_rarest_segments(sets, threshold)
     followers = materialize(_follow_leaders(postings, sets))
     verified = materialize(_verify(_leader_tiles(followers), sets, threshold))
     remainder = _verify(_open_tile_pairs(postings, _parties(followers, verified)), sets, threshold)
     edges = materialize(verified.union(remainder).where("node <> root").select("node", "root"))
-    release(sets, postings, followers, verified)
-    return connected_components(edges)
+    release(postings, followers, verified)
+    return edges
 
 
 def _post_rarest_segments(sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -142,19 +157,35 @@ def _post_rarest_segments(sets: DataFrame, threshold: Threshold) -> DataFrame:
     segments = sketches.selectExpr(
         "node", "band", "spare", "size(segments) AS n_segments", "explode(segments) AS segment"
     )
-    frequencies = materialize(segments.groupBy("segment").count().where("count > 1"))
+    frequencies = materialize(_representative_segments(segments))
     shared = lookup(segments, frequencies, ["segment"], "inner")
 
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("count"), "segment")
     sketch = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rarity = 1 - F.sum(1 - 1 / F.col("count")).over(sketch) / F.col("n_segments")
+    rarity = 1 - F.expr("sum(weight * (1 - 1 / count))").over(sketch) / F.col("n_segments")
     rank = F.shiftleft((255 * rarity).cast("long"), _NODE_BITS) + F.col("node")
-    ranked = shared.withColumns({"place": F.row_number().over(commonest_first), "rank": rank})
+    so_far = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = shared.withColumns({"place": F.sum("weight").over(so_far), "rank": rank})
     postings = materialize(ranked.where("place > spare").select("segment", "node", "rank"))
     release(sketches, frequencies)
     return postings
 
 
+def _representative_segments(segments: DataFrame) -> DataFrame:
+    """(segment, count, weight): one of the ``weight`` segments that the same ``count`` nodes hold.
+
+    Two near copies share hundreds of segments, and need to meet under only one of them.
+    """
+    holders = segments.groupBy("segment").agg(
+        F.count("*").alias("count"),
+        F.min("node").alias("first_holder"),
+        F.bit_xor(F.xxhash64("node", "band")).alias("holders_hash"),
+    )
+    alike = holders.where("count > 1").groupBy("count", "first_holder", "holders_hash")
+    merged = alike.agg(F.min("segment").alias("segment"), F.count("*").alias("weight"))
+    return merged.select("segment", "count", "weight")
+
+
 def _follow_leaders(postings: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, n_shingles, leader, tiles), with the tiles that a leader's followers fill."""
     best = postings.groupBy("segment").agg(F.min("rank").alias("best"), F.count("*").alias("n"))
@@ -185,16 +216,29 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
 def _parties(followers: DataFrame, verified: DataFrame) -> DataFrame:
     """(node, party, tiles). Within a party of even number no pair needs another look.
 
-    That holds for followers who shared one tile, and for those who were connected to their leader.
+    That holds for followers who shared one tile, and for those who were connected to their leader,
+    whether it is the same leader or one of the same family.
     """
     stray = verified.where("root <> meeting[0]").selectExpr("node", "true AS is_stray")
-    is_open = "int(tiles > 1 AND is_stray IS NOT NULL)"
-    parties = followers.join(stray, "node", "left").selectExpr(
-        "node", "n_shingles", f"2 * leader + {is_open} AS party"
+    related = lookup(followers, _families(verified), ["leader"])
+    is_open = "int((tiles > 1 OR family IS NOT NULL) AND is_stray IS NOT NULL)"
+    parties = related.join(stray, "node", "left").selectExpr(
+        "node", "n_shingles", f"2 * coalesce(family, leader) + {is_open} AS party"
     )
     return _with_tiles(materialize(parties), "party").drop("n_shingles")
 
 
+def _families(verified: DataFrame) -> DataFrame:
+    """(leader, family) for the leaders that were connected with each other.
+
+    The larger a crowd of near copies, the more leaders it has. If each had a party of its own, all
+    members would be sent to all those parties, only to find links that change no component.
+    """
+    leaders = verified.where("node = meeting[0]").select("node")
+    links = verified.where("root = meeting[0] AND node <> root").select("node", "root")
+    return connected_components(links.join(leaders, "node", "left_semi")).toDF("leader", "family")
+
+
 def _open_tile_pairs(postings: DataFrame, parties: DataFrame) -> DataFrame:
     """(meeting, node, side): each node with every tile of the parties that it still has to meet."""
     posted = materialize(postings.drop("rank").join(parties, "node"))

@@ -7,7 +7,7 @@ Only the sets that pass are built in full. The count can err upwards but never d
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -26,7 +26,8 @@ from starloom.operators.sizing import task_count
 BUCKET_SHINGLES = 3_000_000
 
 _PORTION_BYTES = 8 << 20
-_SKETCHES = pa.list_(pa.struct({"sketch_id": "int64", "spare": "int64"}))
+_BANDS = 64
+_SKETCHES = pa.list_(pa.struct({"sketch_id": "int64", "n_segments": "int64", "spare": "int64"}))
 
 
 def document_key() -> Column:
@@ -53,7 +54,9 @@ class ShingleSets:
                     sizes.append(len(tokens))
                     set_ids.append(set_id)
                     own = _sketches(set_id, tokens, threshold)
-                    sketches.append([(i, threshold.spare_segments(tokens, s)) for i, s in own])
+                    sketches.append(
+                        [(i, len(s), threshold.spare_segments(tokens, s)) for i, s in own]
+                    )
                 yield pa.record_batch(
                     {
                         "key": batch["key"],
@@ -65,11 +68,14 @@ class ShingleSets:
 
         texts = spread(self._keyed_texts())
         schema = f"""{texts.drop("text").schema.toDDL()}, n_shingles long, set_id binary,
-            sketches array<struct<sketch_id: long, spare: long>>"""
+            sketches array<struct<sketch_id: long, n_segments: long, spare: long>>"""
         return texts.mapInArrow(profile, schema)
 
-    def shared_segments(self, total_shingles: int) -> DataFrame:
-        """(sketch_id, n_shared): how many of a sketch's segments another set has as well."""
+    def shared_segments(self, total_shingles: int, band_sizes: Mapping[int, int]) -> DataFrame:
+        """(sketch_id, n_shared): how many of a sketch's segments another set has as well.
+
+        ``band_sizes`` come from :func:`segments_per_band`, and only steer where segments go.
+        """
         width, threshold = self.width, self.threshold
         tasks = task_count(self.docs.sparkSession)
         buckets = tasks * (total_shingles // (tasks * BUCKET_SHINGLES) + 1)
@@ -80,7 +86,7 @@ class ShingleSets:
                     distinct = dict(_sets(batch["text"][portion], width))
                     sketches = [s for item in distinct.items() for s in _sketches(*item, threshold)]
                     if sketches:
-                        yield _pack_by_bucket(sketches, buckets)
+                        yield _pack_by_bucket(sketches, buckets, band_sizes)
 
         texts = spread(self.docs.select("text"))
         packed = texts.mapInArrow(deal, "bucket int, tags binary, sketch_ids binary")
@@ -89,7 +95,10 @@ class ShingleSets:
         return shared.groupBy("sketch_id").agg(F.count("*").alias("n_shared"))
 
     def build(self, chosen: DataFrame) -> DataFrame:
-        """(node, n_shingles, tokens) for the documents that ``chosen`` names by ``key``."""
+        """(node, n_shingles, tokens) for the documents that ``chosen`` names by ``key``.
+
+        The result is partitioned by ``node``.
+        """
         width = self.width
 
         def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +108,21 @@ class ShingleSets:
                 yield pa.record_batch({"node": batch["node"], "tokens": tokens})
 
         wanted = lookup(self._keyed_texts(), chosen.select("key", "node"), ["key"], "inner")
-        texts = wanted.select("node", "text").dropDuplicates(["node"])
-        sets = texts.mapInArrow(shingle, "node long, tokens binary")
+        shingled = wanted.select("node", "text").mapInArrow(shingle, "node long, tokens binary")
+        sets = shingled.dropDuplicates(["node"])
         return sets.selectExpr("node", "length(tokens) div 8 AS n_shingles", "tokens")
 
     def _keyed_texts(self) -> DataFrame:
         return self.docs.select(document_key().alias("key"), "text")
 
 
+def segments_per_band(sets: DataFrame) -> dict[int, int]:
+    """How many segments each size band has, from the ``sketches`` and ``copies`` of each set."""
+    sketches = sets.select("copies", F.inline("sketches"))
+    by_band = sketches.groupBy(F.col("sketch_id") % _BANDS)
+    return dict(by_band.agg(F.sum(F.col("copies") * F.col("n_segments"))).collect())
+
+
 def _sets(texts: pa.Array, width: int) -> Iterator[tuple[bytes | None, np.ndarray]]:
     for words in word_sequences(texts):
         tokens = shingle_set(words, width)
@@ -118,10 +134,27 @@ def _sketches(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """An id and the segment keys for each band of the set."""
     for band in threshold.bands(len(tokens)):
-        yield int.from_bytes(set_id[:7], "big") << 6 | band, threshold.segments(tokens, band)
+        yield int.from_bytes(set_id[:7], "big") * _BANDS + band, threshold.segments(tokens, band)
+
+
+def _bucket_in_band(
+    keys: np.ndarray, bands: np.ndarray, buckets: int, band_sizes: Mapping[int, int]
+) -> np.ndarray:
+    """Each key's bucket, within the range of buckets that its band fills.
+
+    Only sketches of one band can share a segment. A sketch's id is sent to every bucket that it
+    reaches and a count comes back from there, so it should reach as few as possible.
+    """
+    sizes = np.array([band_sizes.get(band, 0) for band in range(_BANDS)])
+    widths = sizes * (buckets / sizes.sum())
+    starts = np.cumsum(widths) - widths
+    place = (keys >> 32) / 2**32 * widths[bands] + starts[bands]
+    return place.astype(np.min_scalar_type(buckets))
 
 
-def _pack_by_bucket(sketches: list[tuple[int, np.ndarray]], buckets: int) -> pa.RecordBatch:
+def _pack_by_bucket(
+    sketches: list[tuple[int, np.ndarray]], buckets: int, band_sizes: Mapping[int, int]
+) -> pa.RecordBatch:
     """Deal segments to buckets by their key, as 31 further bits of it and a bit for "shared".
 
     A key that occurs several times here is known to be shared. Only one occurrence goes to its
@@ -129,6 +162,7 @@ def _pack_by_bucket(sketches: list[tuple[int, np.ndarray]], buckets: int) -> pa.
     """
     ids, segments = zip(*sketches)
     keys, owner = np.concatenate(segments), np.repeat(ids, list(map(len, segments)))
+    bucket = _bucket_in_band(keys, (owner % _BANDS).astype(np.uint8), buckets, band_sizes)
     order = np.argsort(keys)
     repeats = np.flatnonzero(np.diff(keys[order]) == 0)
     earlier, later = order[repeats], order[repeats + 1]
@@ -136,8 +170,7 @@ def _pack_by_bucket(sketches: list[tuple[int, np.ndarray]], buckets: int) -> pa.
     tags = keys.astype(np.uint32) << 1
     tags[earlier] |= 1
     tags[later] = 1
-    keys[later] = scramble(owner[later].view(np.uint64))
-    bucket = ((keys >> 32) % buckets).astype(np.min_scalar_type(buckets))
+    bucket[later] = scramble(owner[later].view(np.uint64)) % buckets
     order = np.argsort(bucket, kind="stable")
     used, counts = np.unique(bucket[order], return_counts=True)
     return pa.record_batch(

@@ -23,7 +23,7 @@ from tests.llm.samples import (
     with_clashing_columns,
     words,
 )
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, frame, read_rows
 
 
 def shingles_of(text, width):
@@ -110,6 +110,53 @@ def test_hard_cases_match_brute_force_in_small_tiles(spark, at_scale, monkeypatc
     assert_same_rows(similarity_classes(docs, percent, width), expected)
 
 
+@pytest.fixture
+def verifications(monkeypatch):
+    """For each round of verification: how often each node attends, and the plan."""
+    verify, seen = jaccard_join._verify, []
+
+    def watched(meetings, sets, threshold):
+        verified = verify(meetings, sets, threshold)
+        plan = verified._jdf.queryExecution().executedPlan().toString()
+        seen.append((Counter(row.node for row in meetings.collect()), plan))
+        return verified
+
+    monkeypatch.setattr(jaccard_join, "_verify", watched)
+    return seen
+
+
+def test_the_sets_of_a_crowd_move_only_to_a_few_meetings(spark, at_scale, verifications):
+    # Made-up variants of one text, of which some are just too far from all others.
+    rng, text = random.Random(3), prose(1, 400)
+    crowd = [document(1000 + n, edited(text, rng.randint(0, 16), rng)) for n in range(300)]
+    documents = [*odd_documents(), *crowd, *crowd[:5], document(None, crowd[6][1])]
+    assert_same_rows(similarity_classes(documents_frame(spark, documents)), brute_force(documents))
+    assert [max(attendance.values()) for attendance, _ in verifications] == [2, 2]
+    for _, plan in verifications:
+        # Of the two sides of the join, only the list of meetings is shuffled.
+        assert plan.partition("InMemoryTableScan")[0].count("Exchange hashpartitioning(node") == 1
+
+
+def test_two_near_copies_meet_under_one_segment(spark):
+    tokens = np.sort(np.random.default_rng(1).integers(0, 2**64, 300, "u8"))
+    rows = [(1, tokens.tobytes()), (2, tokens[5:].tobytes())]
+    sets = frame(spark, rows, "node long, tokens binary")
+    postings = jaccard_join._post_rarest_segments(sets, Threshold(80)).collect()
+    assert sorted(row.node for row in postings) == [1, 2]
+    assert postings[0].segment == postings[1].segment
+
+
+def test_a_sketch_reaches_only_the_buckets_of_its_band():
+    keys = np.random.default_rng(1).integers(0, 2**64, 1000, "u8")
+    keys[:2] = 0, 2**64 - 1
+
+    def reached(band):
+        packed = shingle_sets._pack_by_bucket([(band, keys)], 20, {6: 100, 7: 600, 9: 300})
+        return packed["bucket"].to_pylist()
+
+    assert [reached(6), reached(7), reached(9)] == [[0, 1], [*range(2, 14)], [*range(14, 20)]]
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     staying = [
