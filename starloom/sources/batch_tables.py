Stop stream_reviewer_sessions rereading each batch

Symptom: stream_reviewer_sessions read 18.8 million rows in 33 scans and 57 stages to process 1.25 million reviews.
Evidence: Every batch wrote its new visits twice, listed their users twice, searched for busy users three times, and stored and reshuffled the visits to rebuild.
Fix: Share that work within a batch: reuse the visits as stored, peek once at their users, search once when nobody is busy, and rebuild sessions in the join's partitions. BatchTable.add now returns only the added rows at a snapshot too, which also stops stream_signup_orders matching an order twice there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 749 -> 665 s, shuffle 4.47 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.47 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 612 -> 650 MB; at 6 GB of input CPU 2352 -> 1905 s, shuffle 25.37 -> 19.33 GB, spill 0.00 -> 0.00 GB, read 32.21 -> 20.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 1309 -> 914 MB; with hot keys, at 1 GB of input CPU 792 -> 736 s, shuffle 4.56 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 5.60 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 461 -> 377 MB.

@@ -22,6 +22,8 @@ BATCH_NO = "batch_no"
 MAX_BATCHES = 16
 # So many keys are looked for one by one; for more, a scan is as cheap.
 MAX_SOUGHT_KEYS = 500
+# The first rows of a frame mostly tell whether it has more keys than that.
+_PEEKED_ROWS = 8 * MAX_SOUGHT_KEYS
 _FOLDER_NAME = re.compile(r"(\d+)-(batch|snapshot)")
 
 
@@ -69,11 +71,14 @@ class BatchTable:
     ) -> DataFrame:
         """Like :meth:`write`, for a table that is read often and must not splinter.
 
-        Once ``max_batches`` have piled up, a snapshot of ``fold(content, rows)`` is written.
+        Once ``max_batches`` have piled up, a snapshot of ``fold(content, rows)`` is written. Either
+        way, only the added rows are returned.
         """
         if len(self._live_folders(batch_no)) < self.max_batches:
             return self.write(rows, batch_no)
-        return self.write_snapshot(fold(self.read(batch_no), rows.to(self.schema)), batch_no)
+        added = rows.to(self.schema)
+        self.write_snapshot(fold(self.read(batch_no), added), batch_no)
+        return added
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content, or its content as it was before the given batch."""
@@ -119,9 +124,20 @@ class SortedTable(BatchTable):
         super().__init__(spark, path, schema)
         self.key = key
 
-    def read_around(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """At least those numbered rows whose key is in ``wanted``; for few keys, little else."""
-        keys = [row[0] for row in wanted.select(self.key).distinct().take(MAX_SOUGHT_KEYS + 1)]
+    def keys_to_seek(self, wanted: DataFrame) -> list:
+        """The distinct keys of ``wanted``, or enough of them to show that a scan is as cheap."""
+        keys = wanted.select(self.key)
+        found = keys.take(_PEEKED_ROWS)
+        if len(found) == _PEEKED_ROWS and len(set(found)) <= MAX_SOUGHT_KEYS:
+            found = keys.distinct().take(MAX_SOUGHT_KEYS + 1)
+        return list({row[0] for row in found})
+
+    def read_around(self, wanted: DataFrame | list, before: int | None = None) -> DataFrame:
+        """At least those numbered rows whose key is in ``wanted``; for few keys, little else.
+
+        For several reads, ``wanted`` may be the answer of :meth:`keys_to_seek`.
+        """
+        keys = self.keys_to_seek(wanted) if isinstance(wanted, DataFrame) else wanted
         rows = self.read_numbered(before)
         return rows if len(keys) > MAX_SOUGHT_KEYS else rows.where(F.col(self.key).isin(keys))
 

@@ -7,7 +7,9 @@ table of *visits*: reviews counted per user, business and half hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import epoch
@@ -40,27 +42,38 @@ def count_visits(reviews: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
-def periods_to_rebuild(new_visits: DataFrame, sessions: DataFrame, gap_ms: int) -> DataFrame:
-    """Per user, the time (since, until) over the new visits and all sessions that they may join."""
+def periods_to_rebuild(
+    new_visits: DataFrame, sessions: DataFrame, gap_ms: int, like: DataFrame | None = None
+) -> DataFrame:
+    """Per user, the time (since, until) over the new visits and all sessions that they may join.
+
+    ``like`` is a cheaper frame with the same hot users as ``sessions``.
+    """
 
     def hull(spans: DataFrame) -> DataFrame:
         return spans.groupBy("user_id").agg(F.expr("min(since) since"), F.expr("max(until) until"))
 
-    new = hull(new_visits.selectExpr("user_id", "first_time AS since", "last_time AS until"))
+    # The join would add this filter to its side only, and the two uses could not share a scan.
+    of_users = new_visits.where("user_id IS NOT NULL")
+    new = hull(of_users.selectExpr("user_id", "first_time AS since", "last_time AS until"))
     is_near = f"end_time >= since - {gap_ms} AND start_time <= until + {gap_ms}"
-    near = lookup(sessions, new, ["user_id"], "inner").where(is_near)
+    near = lookup(sessions, new, ["user_id"], "inner", like=like).where(is_near)
     return hull(new.union(near.select("user_id", "start_time", "end_time")))
 
 
-def sessions_of(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def sessions_of(
+    visits: DataFrame, gap_ms: int = SESSION_GAP_MS, busy_users: Sequence[int] | None = None
+) -> DataFrame:
     """The sessions that the visits form, each with its visits' last batch.
 
     A busy user's visits never meet in one task: their window has one row per slot, and the visits
-    then look up their slot's session.
+    then look up their slot's session. ``busy_users`` are found by :func:`hot_keys` unless given.
     """
-    busy_users = hot_keys(visits, ["user_id"])
+    if busy_users is None:
+        busy_users = hot_keys(visits, ["user_id"])
     is_busy = is_hot(["user_id"], busy_users)
-    sessions = _summed_up(_with_start_time(visits.where(~is_busy), gap_ms))
+    ordinary = _with_start_time(visits.where(~is_busy), gap_ms)
+    sessions = _summed_up(_naming_each_business_once(ordinary), F.count("gmap_id"))
     if not busy_users:
         return sessions
     busy, slot = visits.where(is_busy), ["user_id", "slot"]
@@ -68,7 +81,8 @@ def sessions_of(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
     )
     starts = _with_start_time(spans, gap_ms).select(*slot, "start_time")
-    return sessions.unionByName(_summed_up(lookup(busy, starts, slot, "inner")))
+    started = lookup(busy, starts, slot, "inner")
+    return sessions.unionByName(_summed_up(started, F.count_distinct("gmap_id")))
 
 
 def _with_start_time(spans: DataFrame, gap_ms: int) -> DataFrame:
@@ -79,11 +93,17 @@ def _with_start_time(spans: DataFrame, gap_ms: int) -> DataFrame:
     return openings.withColumn("start_time", F.max("opening").over(in_time))
 
 
-def _summed_up(visits: DataFrame) -> DataFrame:
+def _naming_each_business_once(visits: DataFrame) -> DataFrame:
+    """Clear ``gmap_id`` where a session repeats it, in less memory than a distinct count needs."""
+    repeats = Window.partitionBy("user_id", "start_time", "gmap_id").orderBy("first_time")
+    return visits.withColumn("gmap_id", F.when(F.row_number().over(repeats) == 1, F.col("gmap_id")))
+
+
+def _summed_up(visits: DataFrame, business_count: Column) -> DataFrame:
     return visits.groupBy("user_id", "start_time").agg(
         F.max("last_time").alias("end_time"),
         F.sum("reviews").alias("review_count"),
-        F.count_distinct("gmap_id").alias("business_count"),
+        business_count.alias("business_count"),
         F.max(BATCH_NO).alias(BATCH_NO),
     )
 
@@ -105,12 +125,19 @@ def keep_sessions(
     sessions = SortedTable(reviews.sparkSession, f"{folder}/sessions", _SESSION_SCHEMA, "user_id")
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        new = materialize(count_visits(batch, gap_ms))
-        visits.add(new, batch_no)
-        periods = periods_to_rebuild(new, sessions.read_around(new, batch_no), gap_ms)
-        known = lookup(visits.read_around(new, batch_no + 1), periods, ["user_id"], "inner")
-        near = materialize(known.where("first_time BETWEEN since AND until"))
-        grown = sessions_of(near, gap_ms).where(F.col(BATCH_NO) == batch_no).drop(BATCH_NO)
+        new = visits.add(count_visits(batch, gap_ms), batch_no)
+        users = visits.keys_to_seek(new)
+        known = visits.read_around(users, batch_no + 1)
+        earlier = sessions.read_around(users, batch_no)
+        busy_users = hot_keys(known, ["user_id"])
+        # Nobody has more sessions than visits, so without busy users neither join has a hot key.
+        like = None if busy_users else known.limit(0)
+        periods = materialize(periods_to_rebuild(new, earlier, gap_ms, like))
+        touched = lookup(known, periods, ["user_id"], "inner", like=like)
+        near = touched.where("first_time BETWEEN since AND until")
+        # Only for busy users are these visits read more than once.
+        rebuilt = sessions_of(materialize(near) if busy_users else near, gap_ms, busy_users)
+        grown = rebuilt.where(F.col(BATCH_NO) == batch_no).drop(BATCH_NO)
         sessions.add(grown, batch_no, lambda old, new: without_outgrown(old.unionByName(new)))
 
     run_stream(reviews.select(*_REVIEW_COLUMNS), write_batch, folder, interval=interval)

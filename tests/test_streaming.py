@@ -1,13 +1,16 @@
 """Streams that are stopped and resumed, and rows that arrive late."""
 
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom import catalog
 from starloom.functions.epoch import MINUTE_MS
-from starloom.sources.batch_tables import BatchTable, SortedTable
+from starloom.operators.joins import hot_keys
+from starloom.sources.batch_tables import MAX_SOUGHT_KEYS, BatchTable, SortedTable
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import SCHEMAS
 from starloom.streaming.ingest import IngestedTables
 from starloom.streaming.runner import REPLAY_BATCHES
@@ -51,7 +54,29 @@ def test_a_late_review_unites_two_sessions(spark, tmp_path, monkeypatch, batches
     assert arrive((-30, "a"), (-30, "a")) == [(-30, 60, 5, 2), (91, 91, 1, 0)]
 
 
-def test_an_order_waits_only_until_its_user_is_known(spark, tmp_path):
+def test_a_batch_of_reviews_is_searched_once_and_not_copied(spark, at_scale, tmp_path, monkeypatch):
+    search, store = mock.Mock(wraps=hot_keys), mock.Mock(wraps=materialize)
+    monkeypatch.setattr("starloom.operators.joins.hot_keys", search)
+    monkeypatch.setattr("starloom.streaming.sessions.hot_keys", search)
+    monkeypatch.setattr("starloom.streaming.sessions.materialize", store)
+    schema = "user_id string, gmap_id string, review_time bigint"
+    rows = [("u", "a", -1), ("u", "a", 1), ("u", None, 2), ("", None, 0), ("", None, 0)]
+    left_out = [(None, "a", 0), ("u", "b", None), ("u", "b", 2**62)]
+    for _ in range(2):
+        frame(spark, rows + left_out, schema).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+        sessions = keep_sessions(stream, str(tmp_path))
+    assert_same_rows(sessions, [("u", -1, 2, 6, 1), ("", 0, 0, 4, 0)])
+    assert search.call_count == 2
+    assert not any("gmap_id" in call.args[0].columns for call in store.call_args_list)
+
+
+@pytest.mark.parametrize("batches_per_snapshot", [2, 16])
+def test_an_order_waits_only_until_its_user_is_known(
+    spark, tmp_path, monkeypatch, batches_per_snapshot
+):
+    monkeypatch.setattr("starloom.sources.batch_tables.MAX_BATCHES", batches_per_snapshot)
+
     def arrive(**tables):
         streams = []
         for name in ("shop_users", "shop_orders"):
@@ -78,6 +103,16 @@ def test_a_small_batch_reads_little_of_the_history(spark, tmp_path):
     assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
 
 
+def test_keys_are_read_only_until_they_prove_too_many_to_seek(spark, tmp_path):
+    history = SortedTable(spark, str(tmp_path), "user_id bigint", "user_id")
+    rows = spark.range(0, 100_000, 1, 4)
+    many = rows.selectExpr("if(id < 50000, id, raise_error('read too far')) AS user_id")
+    assert len(history.keys_to_seek(many)) > MAX_SOUGHT_KEYS
+    few = rows.selectExpr("nullif(id div 40000, 1) AS user_id")
+    assert set(history.keys_to_seek(few)) == {0, None, 2}
+    assert history.keys_to_seek(few.limit(0)) == []
+
+
 def test_the_state_of_seen_versions_holds_no_text(spark, small_tables, tmp_path):
     STREAMS["stream_review_dedup"](spark, small_tables, str(tmp_path))
     state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
