@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 
 def with_merge_action(delivered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``action`` to each delivered row: inserted, unchanged or updated.
+    """Each key's delivered row, or else its stored one, with ``action``.
 
-    Both sides hold each key once, so the join has no hot key. Nulls equal each other in values.
+    That is inserted, unchanged or updated for a delivered row, and kept for a stored one. Both
+    sides hold each key once, so the join has no hot key. Nulls equal each other in values.
     """
     values = F.struct(*[name for name in delivered.columns if name not in keys])
     before = stored.select(*keys, values.alias("_stored"))
+    after = delivered.select(*keys, values.alias("_delivered"))
     action = (
         F.when(F.col("_stored").isNull(), "inserted")
-        .when(F.col("_stored") == values, "unchanged")
+        .when(F.col("_delivered").isNull(), "kept")
+        .when(F.col("_stored") == F.col("_delivered"), "unchanged")
         .otherwise("updated")
     )
-    return delivered.join(before, list(keys), "left").withColumn("action", action).drop("_stored")
+    both = after.join(before, list(keys), "full")
+    merged = both.withColumn("_current", F.coalesce("_delivered", "_stored"))
+    return merged.select(*keys, "_current.*", action.alias("action"))

@@ -13,7 +13,7 @@ from starloom.plans.ingest.decode import DELIVERY_ORDER, decode_businesses, deco
 from starloom.plans.warehouse.records import typed_businesses, typed_reviews
 from starloom.plans.warehouse.star import BUSINESS_ATTRIBUTES
 from starloom.session import run_together
-from starloom.sources.batch_tables import BATCH_NO, BatchTable, KeyedTable
+from starloom.sources.batch_tables import BatchTable, KeyedTable
 from starloom.sources.scratch import materialize, new_folder
 from starloom.sources.tables import read_tables
 
@@ -60,9 +60,7 @@ def _merge(
     """
     spark, columns = initial.sparkSession, [*keys, *values]
     identified = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    first_rows = latest_per_key(initial.where(identified), keys, initial_order).select(
-        *columns, F.lit("kept").alias("action")
-    )
+    first_rows = latest_per_key(initial.where(identified), keys, initial_order).select(*columns)
     table = KeyedTable(spark, f"{folder}/current", first_rows.schema, keys)
     batch_no = max(table.next_batch_no(), 1)
 
@@ -80,9 +78,8 @@ def _merge(
     BatchTable(spark, f"{folder}/quarantine", decoded.schema).write(unidentified, batch_no)
 
     latest = latest_per_key(decoded.where(identified), keys, DELIVERY_ORDER).select(*columns)
-    table.upsert(with_merge_action(latest, table.read(), keys), batch_no)
-    action = F.when(F.col(BATCH_NO) == batch_no, F.col("action")).otherwise("kept")
-    return table.read_numbered().select(*columns, action.alias("action"))
+    upserted = table.upsert(latest, batch_no)
+    return with_merge_action(upserted, table.read(before=batch_no), keys)
 
 
 def review_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -163,9 +163,12 @@ class KeyedTable(BatchTable):
         super().__init__(spark, path, schema, committed_by, max_batches)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Insert or replace ``rows``, which hold no key twice. Null is a key like any other."""
-        self.add(rows, batch_no, self._overlay)
+    def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Insert or replace ``rows``, which hold no key twice, and return them.
+
+        Null is a key like any other.
+        """
+        return self.add(rows, batch_no, self._overlay)
 
     def read_numbered(self, before: int | None = None) -> DataFrame:
         paths = list(self._live_folders(before).values())

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from starloom.plans.warehouse.history import business_history
 from starloom.plans.warehouse.publishing import published_reviews
 from starloom.plans.warehouse.state_folders import state_folder_reload
 from starloom.session import session_settings
-from starloom.sources.tables import STAR_SCHEMAS, read_table
+from starloom.sources.batch_tables import KeyedTable
+from starloom.sources.tables import STAR_SCHEMAS, read_table, replace_table
 from tests.awkward import link, listing_page
 from tests.support import (
     assert_same_rows,
@@ -249,6 +251,30 @@ def test_merging_a_delivery_again_changes_nothing(spark, awkward_tables, tmp_pat
     assert {row.file_name is None for row in quarantined.collect()} == {True, False}
 
 
+def test_a_merge_scans_each_stored_batch_once(spark, awkward_tables, tmp_path):
+    with mock.patch("starloom.sources.batch_tables.replace_table", wraps=replace_table) as write:
+        merged = upserts.review_upsert(spark, awkward_tables, str(tmp_path))
+    read_to_write = [file for call in write.call_args_list for file in call.args[0].inputFiles()]
+    assert read_to_write and not any("/current/" in file for file in read_to_write)
+    assert merged._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+    assert_same_rows(merged, sql_rows(awkward_tables, catalog.expected_sql("review_upsert")))
+
+
+@pytest.mark.parametrize("batches_per_snapshot", [1, 16])
+def test_a_merge_returns_what_its_table_holds(
+    spark, awkward_tables, empty_tables, tmp_path, monkeypatch, batches_per_snapshot
+):
+    monkeypatch.setattr("starloom.sources.batch_tables.MAX_BATCHES", batches_per_snapshot)
+    expected = sql_rows(awkward_tables, catalog.expected_sql("review_upsert"))
+    merged = upserts.review_upsert(spark, awkward_tables, str(tmp_path))
+    assert_same_rows(merged, expected)
+    reviews = merged.drop("action")
+    table = KeyedTable(spark, f"{tmp_path}/current", reviews.schema, upserts.REVIEW_IDENTITY)
+    assert_same_rows(table.read(), reviews)
+    without_delivery = upserts.review_upsert(spark, empty_tables, str(tmp_path))
+    assert_same_rows(without_delivery, [(*row[:-1], "kept") for row in expected])
+
+
 def test_reloading_states_leaves_the_other_folders_untouched(spark, awkward_tables, tmp_path):
     def files(state):
         return {(p.name, p.stat().st_mtime_ns) for p in tmp_path.glob(f"*/state={state}/*.parquet")}
